@@ -13,6 +13,13 @@ ROLES = (COURIER, CUSTOMER)
 # App types a sender can write from.
 APP_TYPES = ("Customer iOS", "Customer Android", "Courier iOS", "Courier Android")
 
+# Valid three-letter city codes, alphabetical.
+CITY_CODES = (
+    "AGP", "ALC", "BCN", "BIO", "GRO", "GRX", "IBZ", "LCG", "LEI", "LPA", "MAD",
+    "MAH", "MJV", "ODB", "OVD", "PMI", "PNA", "QGJ", "REU", "SCQ", "SDR", "SLM",
+    "TFN", "TFS", "VGO", "VIT", "VLC", "VLL", "XRY", "YJD", "ZAZ",
+)
+
 # Delivery stages in the order an order passes through them, ranked 1 to 3.
 STAGES = ("PICKING_UP", "DELIVERING", "DELIVERED")
 
@@ -46,4 +53,4 @@ def stage_rank(stage: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """Text that is empty or only white space, no-break space included; NULL for NULL."""
-    return _col(c).cast("string").rlike(r"^[\s\u00A0]*$")
+    return _col(c).cast("string").rlike(r"^[ \t\n\x0B\f\r\u00A0]*$")

@@ -1,0 +1,167 @@
+"""Ordered scans within groups that stay balanced when one group is huge.
+
+A window ``partitionBy(group).orderBy(...)`` sends every row of a group to one
+task; a single hot order or courier can then hold a large share of all rows.
+These scans instead range-partition on (group, sort keys), so a hot group is
+spread over many contiguous partitions, compute within each partition with an
+Arrow-batched ``mapInPandas``, and repair the partition boundaries from a table
+with one or two rows per partition (bounded by the partition count, never by
+the data), which is broadcast back.
+"""
+
+from __future__ import annotations
+
+from typing import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+_PID = "_scan_pid"
+_KIND = "_scan_kind"
+_ROW, _TAIL = 0, 1
+
+
+def _ranged(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+            .withColumn(_PID, F.spark_partition_id()))
+
+
+def with_previous(df: DataFrame, group: str, order: list[str], carry: list[str],
+                  partitions: int | None = None) -> DataFrame:
+    """Adds ``prev_<c>`` for each ``carry`` column: its value on the previous row of the
+    same group in ``order`` order, NULL on a group's first row; plus ``has_prev``.
+
+    Rows whose sort keys tie keep an arbitrary but consistent order among themselves.
+    """
+    keys = [group] + order
+    ranged = _ranged(df, keys, partitions)
+    base = ranged.schema
+    prev_fields = [StructField(f"prev_{c}", base[c].dataType, True) for c in carry]
+    out_schema = StructType(list(base.fields) + prev_fields + [
+        StructField("has_prev", BooleanType(), True), StructField(_KIND, LongType(), False)])
+    cols = [f.name for f in base.fields]
+
+    # The per-partition functions reference nothing from this package, so Python
+    # workers need only pandas.
+    def lag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None  # previous row of this partition, as a one-row frame
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            g = pdf[group]
+            prev_g = g.shift(1)
+            if last is not None:
+                prev_g.iloc[0] = last[group]
+            same = ((g == prev_g) & g.notna()) | (g.isna() & prev_g.isna())
+            if last is None:
+                same.iloc[0] = False
+            for c in carry:
+                p = pdf[c].shift(1)
+                if last is not None:
+                    p = p.astype(object)
+                    p.iloc[0] = last[c]
+                pdf[f"prev_{c}"] = p.where(same, None)
+            has_prev = same.astype(object)
+            if last is None:
+                has_prev.iloc[0] = None  # first row of the partition: decided later
+            pdf["has_prev"] = has_prev
+            pdf[_KIND] = _ROW
+            last = pdf.iloc[-1][cols].to_dict()
+            yield pdf[cols + [f"prev_{c}" for c in carry] + ["has_prev", _KIND]]
+        if last is not None:
+            tail = {k: [v] for k, v in last.items()}
+            tail.update({f"prev_{c}": [None] for c in carry})
+            tail.update({"has_prev": [None], _KIND: [_TAIL]})
+            yield pd.DataFrame(tail)[cols + [f"prev_{c}" for c in carry] + ["has_prev", _KIND]]
+
+    scanned = ranged.mapInPandas(lag, out_schema)
+    rows = scanned.where(F.col(_KIND) == _ROW)
+    # Each partition's last row, handed to the first row of the next non-empty partition.
+    tails = (scanned.where(F.col(_KIND) == _TAIL)
+             .select(F.col(_PID).alias("_tail_pid"), F.col(group).alias("_tail_group"),
+                     *[F.col(c).alias(f"_tail_{c}") for c in carry]))
+    w = Window.orderBy("_tail_pid")
+    fix = tails.withColumn(_PID, F.lead("_tail_pid").over(w)).where(F.col(_PID).isNotNull())
+    joined = rows.join(F.broadcast(fix), _PID, "left")
+    head = F.col("has_prev").isNull()
+    same = joined[group].eqNullSafe(F.col("_tail_group")) & F.col("_tail_pid").isNotNull()
+    out = joined.select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(head, F.when(same, F.col(f"_tail_{c}"))).otherwise(F.col(f"prev_{c}"))
+          .alias(f"prev_{c}") for c in carry],
+        F.when(head, F.coalesce(same, F.lit(False))).otherwise(F.col("has_prev")).alias("has_prev"))
+    return out
+
+
+def running_count(df: DataFrame, group: str | None, order: list[str], value: str,
+                  partitions: int | None = None, output: str = "running") -> DataFrame:
+    """Adds ``output``: the inclusive running sum of integer ``value`` within ``group``
+    in ``order`` order (over all rows when ``group`` is None). With ``value`` 1 this is
+    a row number; over +1 / -1 events it is the number of open intervals."""
+    src = df if group else df.withColumn("_scan_all", F.lit(0))
+    g = group or "_scan_all"
+    ranged = _ranged(src, [g] + order, partitions)
+    base = ranged.schema
+    cols = [f.name for f in base.fields]
+    extra = ["_local", "_head", _KIND]
+    out_schema = StructType(list(base.fields) + [
+        StructField("_local", LongType(), True), StructField("_head", BooleanType(), True),
+        StructField(_KIND, LongType(), False)])
+
+    def cumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        started, in_head, last_key, carry, last_row = False, True, None, 0, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            key = pdf[g].astype(object).where(pdf[g].notna(), "__null__")
+            vals = pdf[value].fillna(0).astype("int64")
+            block = (key != key.shift(1))
+            if started:
+                block.iloc[0] = key.iloc[0] != last_key
+            bid = block.cumsum()
+            run = vals.groupby(bid).cumsum()
+            first_block = bid == bid.iloc[0]
+            continuing = started and not bool(block.iloc[0])
+            if continuing:
+                run = run.where(~first_block, run + carry)
+            # Rows of the partition's first group block get the earlier partitions' total.
+            if in_head and (not started or continuing):
+                head = first_block
+                in_head = bool(first_block.all())
+            else:
+                head = pd.Series(False, index=pdf.index)
+                in_head = False
+            pdf["_local"] = run
+            pdf["_head"] = head
+            pdf[_KIND] = _ROW
+            started, last_key, carry = True, key.iloc[-1], int(run.iloc[-1])
+            last_row = pdf.iloc[-1]
+            yield pdf[cols + extra]
+        if started:
+            tail = {c: [last_row[c]] for c in cols}
+            tail.update({"_local": [carry], "_head": [False], _KIND: [_TAIL]})
+            yield pd.DataFrame(tail)[cols + extra]
+
+    scanned = ranged.mapInPandas(cumulate, out_schema)
+    rows = scanned.where(F.col(_KIND) == _ROW)
+    tails = scanned.where(F.col(_KIND) == _TAIL).select(
+        F.col(_PID).alias("_seg_pid"), F.col(g).alias("_seg_group"),
+        F.col("_local").alias("_seg_total"))
+    # A group's segments are contiguous across partitions, so the running total at a
+    # partition's tail carries into the head block of the next non-empty partition.
+    upto = Window.partitionBy("_seg_group").orderBy("_seg_pid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    nxt = (tails.withColumn("_offset", F.sum("_seg_total").over(upto))
+           .withColumn(_PID, F.lead("_seg_pid").over(Window.orderBy("_seg_pid")))
+           .where(F.col(_PID).isNotNull())
+           .select(_PID, F.col("_seg_group").alias("_prev_group"), "_offset"))
+    joined = rows.join(F.broadcast(nxt), _PID, "left")
+    carried = F.col("_head") & F.col("_offset").isNotNull() & joined[g].eqNullSafe(F.col("_prev_group"))
+    res = joined.withColumn(output, F.when(carried, F.col("_local") + F.col("_offset"))
+                            .otherwise(F.col("_local")))
+    return res.select(*[F.col(c) for c in df.columns], F.col(output))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parley.operators import normalize, report
+from parley.operators import normalize, quality, report
 from parley.sources import tables
 
 
@@ -30,3 +30,26 @@ def normalize_orders(spark: SparkSession, folder: str) -> DataFrame:
 def messages_with_city(spark: SparkSession, folder: str) -> DataFrame:
     return report.attach_city(normalize.normalize_messages(tables.chat_messages(spark, folder)),
                               tables.delivery_orders(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Quality suites
+
+
+def messages_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows checked and failed per declared rule of the message source."""
+    return quality.messages_quality_report(tables.chat_messages(spark, folder),
+                                           tables.order_stages(spark, folder))
+
+
+def orders_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows checked and failed per declared rule of the order source."""
+    return quality.orders_quality_report(tables.delivery_orders(spark, folder),
+                                         tables.city_codes(spark, folder))
+
+
+def report_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows checked and failed per declared rule of the conversation report."""
+    return quality.report_quality_report(conversation_report(spark, folder),
+                                         tables.city_codes(spark, folder),
+                                         tables.order_stages(spark, folder))
