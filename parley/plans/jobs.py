@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parley.operators import normalize, quality, report
-from parley.sources import tables
+from parley.operators import audits, normalize, quality, report, sequences, stats
+from parley.sources import drops, tables
+
 
 
 def conversation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +54,200 @@ def report_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.report_quality_report(conversation_report(spark, folder),
                                          tables.city_codes(spark, folder),
                                          tables.order_stages(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Audits of the landed tables
+
+
+def _m(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.chat_messages(spark, folder)
+
+
+def _o(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.delivery_orders(spark, folder)
+
+
+def parse_sent_time_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.parse_sent_time_audit(_m(spark, folder))
+
+
+def sender_role_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.sender_role_catalog(_m(spark, folder))
+
+
+def orphan_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.orphan_messages(_m(spark, folder), _o(spark, folder))
+
+
+def orders_without_chat(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.orders_without_chat(_m(spark, folder), _o(spark, folder))
+
+
+def duplicate_order_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_order_keys(_o(spark, folder))
+
+
+def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_messages(_m(spark, folder))
+
+
+def chat_start_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.chat_start_flag_audit(_m(spark, folder))
+
+
+def participant_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.participant_consistency_audit(_m(spark, folder))
+
+
+def conversation_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.conversation_length_histogram(_m(spark, folder))
+
+
+def customer_courier_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.customer_courier_pairs(_m(spark, folder))
+
+
+def city_code_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.city_code_cleanup(_o(spark, folder), tables.city_codes(spark, folder))
+
+
+def drop_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.drop_file_stats(_m(spark, folder), _o(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Sequences in time order
+
+
+def stage_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    return sequences.stage_regressions(_m(spark, folder), tables.order_stages(spark, folder))
+
+
+def stage_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return sequences.stage_transition_counts(_m(spark, folder), tables.order_stages(spark, folder))
+
+
+def reply_turns(spark: SparkSession, folder: str) -> DataFrame:
+    return sequences.reply_turns(_m(spark, folder))
+
+
+def message_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return sequences.message_gap_stats(_m(spark, folder))
+
+
+def courier_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    return sequences.courier_peak_concurrency(_m(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Figures over the report and the messages
+
+
+def city_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.city_daily_stats(conversation_report(spark, folder))
+
+
+def hourly_message_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.hourly_message_volume(_m(spark, folder))
+
+
+def response_delay_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.response_delay_by_city(conversation_report(spark, folder))
+
+
+def conversation_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.conversation_duration_stats(conversation_report(spark, folder))
+
+
+def opener_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.opener_share_by_city(conversation_report(spark, folder))
+
+
+def unanswered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.unanswered_conversations(conversation_report(spark, folder))
+
+
+def rolling_weekly_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.rolling_weekly_conversations(conversation_report(spark, folder))
+
+
+def customer_repeat_rate_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.customer_repeat_rate_by_city(_m(spark, folder), _o(spark, folder))
+
+
+def platform_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.platform_mix(_m(spark, folder), _o(spark, folder))
+
+
+def courier_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.courier_workload(_m(spark, folder))
+
+
+def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.customer_activity(_m(spark, folder))
+
+
+def top_slowest_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.top_slowest_responses(conversation_report(spark, folder))
+
+
+def top_couriers_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.top_couriers_per_city(_m(spark, folder), _o(spark, folder))
+
+
+def hot_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.hot_orders(_m(spark, folder))
+
+
+def report_rollup_city_stage(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.report_rollup_city_stage(conversation_report(spark, folder))
+
+
+def report_invariant_check(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.report_invariant_check(conversation_report(spark, folder))
+
+
+def courier_delay_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.courier_delay_ranking(_m(spark, folder), conversation_report(spark, folder))
+
+
+def late_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.late_arrival_lag(drops.landed_messages(_m(spark, folder),
+                                                        tables.landing_records(spark, folder)))
+
+
+def orders_arriving_after_messages(spark: SparkSession, folder: str) -> DataFrame:
+    landing = tables.landing_records(spark, folder)
+    return stats.orders_arriving_after_messages(drops.landed_messages(_m(spark, folder), landing),
+                                                drops.landed_orders(_o(spark, folder), landing))
+
+
+# ---------------------------------------------------------------------------
+# Landed drop records
+
+
+def read_message_drops(spark: SparkSession, folder: str) -> DataFrame:
+    return drops.read_message_drops(tables.landing_records(spark, folder))
+
+
+def read_order_drops(spark: SparkSession, folder: str) -> DataFrame:
+    return drops.read_order_drops(tables.landing_records(spark, folder))
+
+
+def infer_drop_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return drops.infer_drop_schema(tables.landing_records(spark, folder))
+
+
+def corrupt_records(spark: SparkSession, folder: str) -> DataFrame:
+    return drops.corrupt_records(tables.landing_records(spark, folder))
+
+
+def landing_type_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.landing_type_audit(drops.field_kinds(tables.landing_records(spark, folder)))
+
+
+def conversation_report_file_order(spark: SparkSession, folder: str) -> DataFrame:
+    landing = tables.landing_records(spark, folder)
+    return report.conversation_report_file_order(drops.read_message_drops(landing),
+                                                 drops.read_order_drops(landing))
