@@ -18,6 +18,13 @@ from parley.functions.text import COURIER, CUSTOMER, sender_type, stage_rank
 from parley.functions.time import parse_sent_time, seconds_apart
 from parley.operators.normalize import normalize_orders
 from parley.schemas import REPORT_COLUMNS
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+
+# Tie-break key of a message: (t, stage rank, sender type, orderStage).
+KEY_TYPE = StructType([
+    StructField("t", TimestampType()), StructField("rank", IntegerType()),
+    StructField("sender_type", StringType()), StructField("order_stage", StringType()),
+])
 
 STATE_COLUMNS = (
     "order_id", "first_courier", "first_customer", "n_courier", "n_customer",
@@ -25,7 +32,7 @@ STATE_COLUMNS = (
 )
 
 
-def message_keys(messages: DataFrame) -> DataFrame:
+def message_keys(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per message: order_id, time t, sender type, stage and the tie-break key.
 
     The key orders messages by (t, stage rank, sender type, orderStage) with NULLs
@@ -35,22 +42,31 @@ def message_keys(messages: DataFrame) -> DataFrame:
     st = sender_type("senderAppType")
     base = messages.select(
         F.col("orderId").alias("order_id"), t.alias("t"), st.alias("sender_type"),
-        F.col("orderStage").alias("order_stage"))
+        F.col("orderStage").alias("order_stage"), *keep)
     key = F.when(F.col("t").isNotNull(), F.struct(
         F.col("t"), stage_rank("order_stage").alias("rank"),
         F.col("sender_type"), F.col("order_stage")))
     return base.withColumn("key", key)
 
 
-def state_aggregates() -> list[Column]:
-    """Aggregates of ``message_keys`` rows into one state row per order."""
+def state_aggregates(weight: str | None = None) -> list[Column]:
+    """Aggregates of ``message_keys`` rows into one state row per order.
+
+    With ``weight``, a row stands for that many identical messages.
+    """
     is_courier = F.col("sender_type") == COURIER
     is_customer = F.col("sender_type") == CUSTOMER
+    if weight is None:
+        n_courier, n_customer = F.count_if(is_courier), F.count_if(is_customer)
+    else:
+        w = F.col(weight).cast("bigint")
+        n_courier = F.coalesce(F.sum(F.when(is_courier, w)), F.lit(0)).cast("bigint")
+        n_customer = F.coalesce(F.sum(F.when(is_customer, w)), F.lit(0)).cast("bigint")
     return [
         F.min(F.when(is_courier, F.col("t"))).alias("first_courier"),
         F.min(F.when(is_customer, F.col("t"))).alias("first_customer"),
-        F.count_if(is_courier).alias("n_courier"),
-        F.count_if(is_customer).alias("n_customer"),
+        n_courier.alias("n_courier"),
+        n_customer.alias("n_customer"),
         F.min("t").alias("started_at"),
         F.max("t").alias("last_at"),
         F.min("key").alias("first_key"),
@@ -72,10 +88,11 @@ def merge_aggregates() -> list[Column]:
     ]
 
 
-def message_state(messages: DataFrame) -> DataFrame:
+def message_state(messages: DataFrame, weight: str | None = None) -> DataFrame:
     """Mergeable per-order state of raw message rows (non-null order ids only)."""
-    keyed = message_keys(messages).where(F.col("order_id").isNotNull())
-    return keyed.groupBy("order_id").agg(*state_aggregates())
+    keep = (weight,) if weight else ()
+    keyed = message_keys(messages, keep).where(F.col("order_id").isNotNull())
+    return keyed.groupBy("order_id").agg(*state_aggregates(weight))
 
 
 def merge_states(states: DataFrame) -> DataFrame:
@@ -110,9 +127,13 @@ def report_from_states(msg_state: DataFrame, ord_state: DataFrame) -> DataFrame:
     )
 
 
-def conversation_report(messages: DataFrame, orders: DataFrame) -> DataFrame:
-    """Raw message rows and order rows → one report row per order having both."""
-    return report_from_states(message_state(messages), order_state(orders))
+def conversation_report(messages: DataFrame, orders: DataFrame,
+                        weight: str | None = None) -> DataFrame:
+    """Raw message rows and order rows → one report row per order having both.
+
+    ``weight`` names a column giving how many identical copies a message row stands for.
+    """
+    return report_from_states(message_state(messages, weight), order_state(orders))
 
 
 def summarize_by_order(normalized: DataFrame) -> DataFrame:

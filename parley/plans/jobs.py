@@ -7,10 +7,17 @@ leaves the plan to Catalyst; nothing is collected to the driver unless stated.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parley.operators import audits, normalize, quality, report, sequences, stats
-from parley.sources import drops, tables
+from parley.functions.time import parse_sent_time, utc_date
+from parley.plans import batch, incremental, layers
+from parley.schemas import MESSAGE_FIELDS, ORDER_FIELDS
+from parley.session import scratch_dir
+from parley.sources import drops, sinks, tables
 
 
 
@@ -251,3 +258,130 @@ def conversation_report_file_order(spark: SparkSession, folder: str) -> DataFram
     landing = tables.landing_records(spark, folder)
     return report.conversation_report_file_order(drops.read_message_drops(landing),
                                                  drops.read_order_drops(landing))
+
+
+# ---------------------------------------------------------------------------
+# Late data and incremental refresh
+
+
+def _all_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return drops.landed_messages(_m(spark, folder), tables.landing_records(spark, folder))
+
+
+def _all_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return drops.landed_orders(_o(spark, folder), tables.landing_records(spark, folder))
+
+
+def speed_layer(spark: SparkSession, folder: str, as_of: dt.datetime = layers.DEFAULT_AS_OF,
+                hours: int = 24) -> DataFrame:
+    """Message rows that arrived in the ``hours`` before ``as_of``."""
+    return layers.speed_layer(_m(spark, folder), tables.landing_records(spark, folder), as_of, hours)
+
+
+def merge_layers(spark: SparkSession, folder: str, as_of: dt.datetime = layers.DEFAULT_AS_OF,
+                 hours: int = 24) -> DataFrame:
+    """Batch and speed layers merged as multisets, with copies per distinct message."""
+    m = _m(spark, folder)
+    return layers.merge_layers(layers.batch_layer(m, as_of, hours),
+                               layers.speed_layer(m, tables.landing_records(spark, folder), as_of, hours))
+
+
+def late_aware_report(spark: SparkSession, folder: str, as_of: dt.datetime = layers.DEFAULT_AS_OF,
+                      hours: int = 24) -> DataFrame:
+    """The report over the merged batch and speed layers."""
+    return layers.late_aware_report(_m(spark, folder), _o(spark, folder),
+                                    tables.landing_records(spark, folder), as_of, hours)
+
+
+def report_as_of(spark: SparkSession, folder: str,
+                 as_of: dt.datetime = layers.DEFAULT_AS_OF) -> DataFrame:
+    """The report from the rows that had arrived by ``as_of``."""
+    return layers.report_as_of(_m(spark, folder), _o(spark, folder),
+                               tables.landing_records(spark, folder), as_of)
+
+
+def _old_and_new_reports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    old = conversation_report(spark, folder)
+    new = report.conversation_report(_all_messages(spark, folder), _all_orders(spark, folder))
+    return old, new
+
+
+def report_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts and updates that turn the landed-data report into the full report."""
+    old, new = _old_and_new_reports(spark, folder)
+    return incremental.report_changes(old, new)
+
+
+def late_data_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per start date: orders, inserted and updated report rows, and late messages."""
+    old, new = _old_and_new_reports(spark, folder)
+    changes = incremental.report_changes(old, new).select("order_id", "action")
+    dated = (new.select("order_id", utc_date("conversation_started_at").alias("conversation_date"))
+             .join(changes, "order_id", "left"))
+    per_date = dated.groupBy("conversation_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("action") == "insert").alias("inserted"),
+        F.count_if(F.col("action") == "update").alias("updated"))
+    late = (drops.read_message_drops(tables.landing_records(spark, folder))
+            .groupBy(utc_date(parse_sent_time("messageSentTime")).alias("_d"))
+            .agg(F.count(F.lit(1)).alias("late_messages")))
+    joined = per_date.join(late, per_date["conversation_date"].eqNullSafe(late["_d"]), "left")
+    return joined.select("conversation_date", "orders", "inserted", "updated",
+                         F.coalesce(F.col("late_messages"), F.lit(0)).alias("late_messages"))
+
+
+def hourly_report_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bootstrap state from the landed tables, fold in each arrival hour, return the
+    upserted report."""
+    root = root or scratch_dir(spark, "hourly-report")
+    return incremental.hourly_report_refresh(spark, root, _m(spark, folder), _o(spark, folder),
+                                             tables.landing_records(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Writers
+
+
+def partitioned_report_store(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Write the report partitioned by UTC start date (whole replace) and read it back."""
+    dest = dest or scratch_dir(spark, "report-by-date")
+    sinks.write_partitioned(conversation_report(spark, folder), dest)
+    return spark.read.parquet(dest)
+
+
+def report_for_date_range(spark: SparkSession, folder: str, from_date: str = "2024-01-08",
+                          to_date: str = "2024-01-14", dest: str | None = None) -> DataFrame:
+    """Store the report by date, then read only the partitions in [from_date, to_date]."""
+    dest = dest or scratch_dir(spark, "report-by-date")
+    sinks.write_partitioned(conversation_report(spark, folder), dest)
+    return sinks.read_date_range(spark, dest, from_date, to_date)
+
+
+def write_json_drops(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Write both landed tables back out as JSON array drop files, one per source file."""
+    dest = dest or scratch_dir(spark, "drops")
+    m = drops.write_json_drops(_m(spark, folder), list(MESSAGE_FIELDS), dest)
+    o = drops.write_json_drops(_o(spark, folder), list(ORDER_FIELDS), dest)
+    return (m.select("file_name", F.lit("messages").alias("kind"), "records")
+            .unionByName(o.select("file_name", F.lit("orders").alias("kind"), "records")))
+
+
+def write_report_csv_local_zone(spark: SparkSession, folder: str, zone: str = "+01:00",
+                                dest: str | None = None) -> DataFrame:
+    """Write the report as CSV with zoned millisecond timestamps; return the text rows."""
+    dest = dest or scratch_dir(spark, "report-csv")
+    path = sinks.write_csv(conversation_report(spark, folder), dest, zone)
+    return sinks.read_csv_text(spark, path)
+
+
+def checked_conversation_report(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """All 59 rule results; the report is written only when every rule passes."""
+    dest = dest or scratch_dir(spark, "checked-report")
+    return batch.run_checked(_m(spark, folder), _o(spark, folder), tables.city_codes(spark, folder),
+                             tables.order_stages(spark, folder), dest)
+
+
+def quarantine_bad_messages(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Quarantined messages with the rules they fail; accepted rows are stored beside them."""
+    dest = dest or scratch_dir(spark, "quarantine")
+    return batch.quarantine_messages(_m(spark, folder), tables.order_stages(spark, folder), dest)

@@ -1,0 +1,65 @@
+"""Append-only, replay-safe outputs of repeated runs (hourly refreshes, micro-batches).
+
+Each attempt of a run writes one folder ``<root>/run=<n>/attempt=<id>``; once that
+write succeeds, an empty marker file ``<root>/_commits/<n>.<id>`` commits it.
+Readers use only the first committed attempt of each run, so a crashed attempt is
+ignored, a replayed run is recognised and skipped, and nothing is ever overwritten
+or deleted. The commit markers are read once and then tracked in memory.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_COMMITS = "_commits"
+
+
+class RunLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._committed: dict[int, str] | None = None
+
+    def committed(self) -> dict[int, str]:
+        """run → its first committed attempt (markers sorted by modification time)."""
+        if self._committed is None:
+            marks: dict[int, tuple[int, str]] = {}
+            path = self._Path(f"{self.root}/{_COMMITS}")
+            if self._fs.exists(path):
+                for st in self._fs.listStatus(path):
+                    run_s, attempt = st.getPath().getName().split(".", 1)
+                    run, stamp = int(run_s), st.getModificationTime()
+                    if run not in marks or (stamp, attempt) < marks[run]:
+                        marks[run] = (stamp, attempt)
+            self._committed = {run: attempt for run, (_, attempt) in marks.items()}
+        return self._committed
+
+    def is_committed(self, run: int) -> bool:
+        return run in self.committed()
+
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex
+
+    def path(self, run: int, attempt: str) -> str:
+        return f"{self.root}/run={run}/attempt={attempt}"
+
+    def write(self, df: DataFrame, run: int, attempt: str) -> None:
+        df.write.mode("errorifexists").parquet(self.path(run, attempt))
+
+    def commit(self, run: int, attempt: str) -> None:
+        self._fs.create(self._Path(f"{self.root}/{_COMMITS}/{run}.{attempt}"), False).close()
+        committed = self.committed()
+        committed.setdefault(run, attempt)
+
+    def read(self, schema: StructType) -> DataFrame | None:
+        """Rows of all committed attempts, or None before the first commit."""
+        paths = [self.path(run, attempt) for run, attempt in sorted(self.committed().items())]
+        if not paths:
+            return None
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -118,30 +118,41 @@ def _json_elements(df: DataFrame, fields: list[str]) -> Column:
     return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"})
 
 
-def write_json_drops(table: DataFrame, fields: list[str], dest: str,
-                     file_column: str = "source_file") -> DataFrame:
-    """Write each ``file_column`` value's rows as one JSON array file of that name.
+def write_drop_files(df: DataFrame, text: Column, dest: str, file_column: str,
+                     order: list[str] | None = None) -> None:
+    """Write each ``file_column`` value's records (``text``, one JSON value each) as one
+    JSON array file of that name under ``dest``, in ``order`` order.
 
     Rows are shuffled by file so one task writes each file; each element line carries
-    the array framing, and the partition folders Spark writes are renamed to the
-    file names afterwards. Returns one row per file with its record count.
+    the array framing, and the partition folders Spark writes are renamed to the file
+    names afterwards (metadata-only moves). Drop files stay bounded because each one
+    holds one hour of one source.
     """
-    spark = table.sparkSession
-    pos_table = table.withColumn("_pos", F.monotonically_increasing_id())
-    w = Window.partitionBy(file_column).orderBy("_pos")
-    lines = pos_table.select(
-        F.col(file_column).alias("_file"),
-        F.row_number().over(w).alias("_n"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-        _json_elements(pos_table, fields).alias("_json"))
-    text = F.concat(F.when(F.col("_n") == 1, F.lit("[\n")).otherwise(F.lit("")),
-                    F.col("_json"),
-                    F.when(F.col("_last"), F.lit("\n]")).otherwise(F.lit(",")))
+    spark = df.sparkSession
+    if not order:
+        df = df.withColumn("_pos", F.monotonically_increasing_id())
+        order = ["_pos"]
+    w = Window.partitionBy(file_column).orderBy(*order)
+    lines = df.select(F.col(file_column).alias("_file"),
+                      F.row_number().over(w).alias("_n"),
+                      F.lead(F.lit(1)).over(w).isNull().alias("_last"),
+                      text.alias("_json"))
+    framed = F.concat(F.when(F.col("_n") == 1, F.lit("[\n")).otherwise(F.lit("")),
+                      F.col("_json"),
+                      F.when(F.col("_last"), F.lit("\n]")).otherwise(F.lit(",")))
     staging = f"{dest.rstrip('/')}/_staging"
-    (lines.select("_file", "_n", text.alias("value"))
+    (lines.select("_file", "_n", framed.alias("value"))
      .repartition("_file").sortWithinPartitions("_file", "_n")
-     .drop("_n").write.mode("overwrite").partitionBy("_file").text(staging))
+     .drop("_n").write.mode("errorifexists").partitionBy("_file").text(staging))
     _promote_partition_files(spark, staging, dest)
+
+
+def write_json_drops(table: DataFrame, fields: list[str], dest: str,
+                     file_column: str = "source_file") -> DataFrame:
+    """Write a landed table back out as drop files named by ``file_column``, each one
+    JSON array of the rows' ``fields`` (nulls written as JSON null). Returns one row
+    per file with its record count."""
+    write_drop_files(table, _json_elements(table, fields), dest, file_column)
     return (table.groupBy(F.col(file_column).alias("file_name"))
             .agg(F.count(F.lit(1)).alias("records")))
 
