@@ -200,8 +200,7 @@ def catch_up(store: "ReportStore", messages: DataFrame, orders: DataFrame,
     attempts = {run: store.log.new_attempt() for run in runs}
     attempt_of = F.element_at(F.create_map(*[x for run, a in attempts.items()
                                              for x in (F.lit(run), F.lit(a))]), F.col("run"))
-    # One writer per run keeps each run folder to a few files.
-    (out.withColumn("attempt", attempt_of).repartition("run")
+    (out.withColumn("attempt", attempt_of)
      .write.mode("append").partitionBy("run", "attempt").parquet(store.log.root))
     for run in runs:
         store.log.commit(run, attempts[run])

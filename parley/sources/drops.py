@@ -84,7 +84,7 @@ def read_drop_files(spark: SparkSession, source: str, prefix: str) -> DataFrame:
     ``record`` and ``arrived_at`` (the file's modification time). A file is read
     whole, so drop files must stay bounded in size; many files read in parallel.
     """
-    files = (spark.read.option("wholetext", True).text(f"{source.rstrip('/')}/{prefix}*.json")
+    files = (spark.read.text(f"{source.rstrip('/')}/{prefix}*.json", wholetext=True)
              .select(F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("arrived_at"),
                      F.col("value")))
