@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.operators import audits, normalize, quality, report, sequences, stats
+from parley.operators import approx, audits, model, normalize, quality, report, sequences, stats
 from parley.functions.time import parse_sent_time, utc_date
 from parley.plans import batch, incremental, layers
 from parley.schemas import MESSAGE_FIELDS, ORDER_FIELDS
@@ -385,3 +385,33 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, dest: str | None =
     """Quarantined messages with the rules they fail; accepted rows are stored beside them."""
     dest = dest or scratch_dir(spark, "quarantine")
     return batch.quarantine_messages(_m(spark, folder), tables.order_stages(spark, folder), dest)
+
+
+# ---------------------------------------------------------------------------
+# Approximate answers, sampling and a delay model
+
+
+def approx_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_delay_percentiles(conversation_report(spark, folder))
+
+
+def approx_distinct_customers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_city(_m(spark, folder), _o(spark, folder))
+
+
+def approx_distinct_couriers_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_couriers_by_day(_m(spark, folder))
+
+
+def approx_heavy_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_heavy_orders(_m(spark, folder))
+
+
+def sample_conversations_by_city(spark: SparkSession, folder: str, fraction: float = 0.01,
+                                 seed: int = 42) -> DataFrame:
+    return approx.sample_conversations_by_city(conversation_report(spark, folder), fraction, seed)
+
+
+def response_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of a delay model next to a mean baseline."""
+    return model.response_delay_model(_m(spark, folder), conversation_report(spark, folder))
