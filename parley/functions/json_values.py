@@ -28,10 +28,24 @@ def field_value(obj: Column, name: str) -> Column:
     return F.variant_get(obj, f"$.{name}", "variant")
 
 
-def json_type(obj: Column, name: str) -> Column:
-    """Coarse JSON type of a field: 'absent', 'null', 'string', 'integer', 'number',
-    'boolean', 'object' or 'array'."""
-    t = F.schema_of_variant(field_value(obj, name))
+def variant_type(obj: Column, name: str) -> Column:
+    """Raw VARIANT type name of a field (NULL when absent, 'VOID' for JSON null).
+
+    Select this once per field and derive kinds from the selected column; repeating
+    the whole expression per use bloats generated code."""
+    return F.schema_of_variant(field_value(obj, name))
+
+
+def field_types(obj: Column) -> Column:
+    """Map of every top-level field of an object to its raw VARIANT type name
+    ('VOID' for JSON null); absent fields are missing keys. Computed once per record."""
+    entries = F.try_variant_get(obj, "$", "map<string,variant>")
+    return F.transform_values(entries, lambda _, v: F.schema_of_variant(v))
+
+
+def kind_of_type(t: Column) -> Column:
+    """Coarse JSON type from a raw VARIANT type name: 'absent', 'null', 'string',
+    'integer', 'number', 'boolean', 'object' or 'array'."""
     return (F.when(t.isNull(), "absent")
             .when(t == "VOID", "null")
             .when(t == "STRING", "string")
@@ -43,10 +57,16 @@ def json_type(obj: Column, name: str) -> Column:
             .otherwise("other"))
 
 
-def typed_field(obj: Column, name: str, data_type: DataType) -> Column:
+def json_type(obj: Column, name: str) -> Column:
+    """Coarse JSON type of a field (see ``kind_of_type``)."""
+    return kind_of_type(variant_type(obj, name))
+
+
+def typed_field(obj: Column, name: str, data_type: DataType, kind: Column | None = None) -> Column:
     """Field value under its declared type; a value of another JSON type is NULL,
-    except that numbers and booleans in text fields keep their JSON text."""
-    kind = json_type(obj, name)
+    except that numbers and booleans in text fields keep their JSON text.
+    ``kind`` is the field's already computed coarse type, when available."""
+    kind = json_type(obj, name) if kind is None else kind
     value = field_value(obj, name)
     if isinstance(data_type, LongType):
         return F.when(kind == "integer", F.try_variant_get(obj, f"$.{name}", "bigint"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parley.functions import sqltext as sql
 from parley.functions.text import sender_type
 from parley.functions.time import parse_sent_time
 
@@ -29,3 +30,20 @@ def normalize_orders(orders: DataFrame) -> DataFrame:
             .groupBy(F.col("orderId").alias("order_id"))
             .agg(F.min("cityCode").alias("city_code"),
                  F.count(F.lit(1)).alias("order_rows")))
+
+
+# Reference SQL (DuckDB) of the two projections.
+NORMALIZE_MESSAGES_SQL = f"""
+SELECT orderId AS order_id, {sql.t()} AS message_sent_time, orderStage AS order_stage,
+       {sql.sender_type()} AS sender_type
+FROM chat_messages"""
+
+NORMALIZE_ORDERS_SQL = """
+SELECT orderId AS order_id, min(cityCode) AS city_code, count(*) AS order_rows
+FROM delivery_orders WHERE orderId IS NOT NULL GROUP BY orderId"""
+
+MESSAGES_WITH_CITY_SQL = f"""
+SELECT m.orderId AS order_id, {sql.t('m.messageSentTime')} AS message_sent_time,
+       m.orderStage AS order_stage, {sql.sender_type('m.senderAppType')} AS sender_type,
+       o.cityCode AS city_code
+FROM chat_messages m JOIN delivery_orders o ON o.orderId = m.orderId"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parley.functions import sqltext as sql
 from parley.functions.text import sender_role, sender_type
 from parley.functions.time import epoch_seconds, parse_sent_time
 from parley.operators.ordered import running_count, with_previous
@@ -112,3 +113,69 @@ def courier_peak_concurrency(messages: DataFrame) -> DataFrame:
                                         best.alias("_best"))
     return per.select("courier_id", "orders", (-F.col("_best.neg_open")).alias("peak_open"),
                       F.col("_best.ts").alias("peak_at"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB), with plain windows per order.
+
+_STAGE_SEQ = f"""
+  SELECT m.orderId AS order_id, {sql.t('m.messageSentTime')} AS t, s.stage_rank AS rank,
+         {sql.sender_type('m.senderAppType')} AS st, m.orderStage AS stage
+  FROM chat_messages m JOIN order_stages s ON s.stage = m.orderStage
+  WHERE m.orderId IS NOT NULL AND {sql.t('m.messageSentTime')} IS NOT NULL"""
+
+_STAGE_PAIRS = f"""
+  SELECT *, lag(rank) OVER w AS prev_rank, lag(stage) OVER w AS prev_stage,
+         row_number() OVER w > 1 AS has_prev
+  FROM ({_STAGE_SEQ})
+  WINDOW w AS (PARTITION BY order_id ORDER BY t, rank, st NULLS FIRST, stage NULLS FIRST)"""
+
+STAGE_REGRESSIONS_SQL = f"""
+SELECT order_id, count(*) FILTER (WHERE prev_rank > rank) AS regressions, count(*) AS messages
+FROM ({_STAGE_PAIRS}) GROUP BY order_id HAVING count(*) FILTER (WHERE prev_rank > rank) > 0"""
+
+STAGE_TRANSITION_COUNTS_SQL = f"""
+SELECT prev_stage AS from_stage, stage AS to_stage, count(*) AS pairs
+FROM ({_STAGE_PAIRS}) WHERE has_prev GROUP BY ALL"""
+
+REPLY_TURNS_SQL = f"""
+WITH r AS (
+  SELECT orderId AS order_id, {sql.t()} AS t, {sql.role()} AS role FROM chat_messages
+  WHERE orderId IS NOT NULL
+), p AS (
+  SELECT *, lag(role) OVER (PARTITION BY order_id ORDER BY t, role) AS prev_role
+  FROM r WHERE t IS NOT NULL AND role IS NOT NULL
+)
+SELECT order_id, count(*) AS messages,
+       count(*) FILTER (WHERE prev_role IS NOT NULL AND prev_role <> role) AS turns,
+       count(*) FILTER (WHERE role = 'Courier' AND (prev_role IS NULL OR prev_role <> role)) AS courier_runs,
+       count(*) FILTER (WHERE role = 'Customer' AND (prev_role IS NULL OR prev_role <> role)) AS customer_runs
+FROM p GROUP BY order_id"""
+
+MESSAGE_GAP_STATS_SQL = f"""
+WITH r AS (
+  SELECT orderId AS order_id, {sql.epoch(sql.t())} AS s FROM chat_messages WHERE orderId IS NOT NULL
+), p AS (
+  SELECT *, s - lag(s) OVER (PARTITION BY order_id ORDER BY s) AS gap FROM r WHERE s IS NOT NULL
+)
+SELECT order_id, count(*) AS timed_messages,
+       CASE WHEN count(*) > 1 THEN (max(s) - min(s)) / (count(*) - 1) END AS mean_gap_seconds,
+       CASE WHEN count(*) > 1 THEN max(gap) END AS max_gap_seconds
+FROM p GROUP BY order_id"""
+
+COURIER_PEAK_CONCURRENCY_SQL = f"""
+WITH iv AS (
+  SELECT orderId, min(courierId) AS courier_id, min({sql.t()}) AS s, max({sql.t()}) AS e
+  FROM chat_messages WHERE orderId IS NOT NULL GROUP BY orderId
+), ev AS (
+  SELECT courier_id, s AS ts, 1 AS delta FROM iv WHERE courier_id IS NOT NULL AND s IS NOT NULL
+  UNION ALL
+  SELECT courier_id, e, -1 FROM iv WHERE courier_id IS NOT NULL AND s IS NOT NULL
+), run AS (
+  SELECT *, sum(delta) OVER (PARTITION BY courier_id ORDER BY ts, -delta
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open
+  FROM ev
+)
+SELECT courier_id, count(*) FILTER (WHERE delta = 1) AS orders, max(open) AS peak_open,
+       arg_min(ts, struct_pack(o := -open, t := ts)) AS peak_at
+FROM run GROUP BY courier_id"""

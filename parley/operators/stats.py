@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parley.functions import sqltext as sql
 from parley.functions.text import APP_TYPES, COURIER, CUSTOMER, sender_role
 from parley.functions.time import epoch_seconds, parse_sent_time, utc_date, utc_hour
 from parley.operators.normalize import normalize_orders
@@ -287,3 +288,187 @@ def orders_arriving_after_messages(all_messages: DataFrame, all_orders: DataFram
     return j.select("order_id", "first_message_arrival", "order_arrival",
                     (epoch_seconds("order_arrival") - epoch_seconds("first_message_arrival"))
                     .alias("wait_seconds"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the figures above; ``sql.REPORT`` is the report subquery.
+
+CITY_DAILY_STATS_SQL = f"""
+SELECT city_code, {sql.utc_date('conversation_started_at')} AS conversation_date,
+       count(*) AS conversations, sum(num_messages_courier) AS courier_messages,
+       sum(num_messages_customer) AS customer_messages,
+       count(*) FILTER (WHERE first_message_by = 'Courier') AS courier_opened,
+       avg(first_response_time_delay_seconds) AS mean_delay_seconds
+FROM {sql.REPORT} GROUP BY ALL"""
+
+HOURLY_MESSAGE_VOLUME_SQL = f"""
+SELECT {sql.utc_hour('t')} AS hour, count(*) AS messages,
+       count(*) FILTER (WHERE role = 'Courier') AS courier_messages,
+       count(*) FILTER (WHERE role = 'Customer') AS customer_messages,
+       count(DISTINCT orderId) AS orders
+FROM (SELECT {sql.t()} AS t, {sql.role()} AS role, orderId FROM chat_messages)
+WHERE t IS NOT NULL GROUP BY ALL"""
+
+RESPONSE_DELAY_BY_CITY_SQL = f"""
+SELECT city_code, count(*) AS orders, avg(d) AS mean_seconds,
+       quantile_disc(d, 0.5) AS p50_seconds, quantile_disc(d, 0.9) AS p90_seconds,
+       max(d) AS max_seconds
+FROM (SELECT city_code, first_response_time_delay_seconds AS d FROM {sql.REPORT})
+WHERE d IS NOT NULL GROUP BY city_code"""
+
+CONVERSATION_DURATION_STATS_SQL = f"""
+SELECT last_message_order_stage, count(*) AS conversations, avg(d) AS mean_seconds,
+       max(d) AS max_seconds, count(*) FILTER (WHERE d = 0) AS single_message
+FROM (SELECT last_message_order_stage,
+             {sql.epoch('last_message_time')} - {sql.epoch('conversation_started_at')} AS d
+      FROM {sql.REPORT})
+WHERE d IS NOT NULL GROUP BY last_message_order_stage"""
+
+OPENER_SHARE_BY_CITY_SQL = f"""
+SELECT city_code, count(*) AS conversations,
+       count(*) FILTER (WHERE first_message_by = 'Courier') AS courier_opened,
+       count(*) FILTER (WHERE first_message_by = 'Customer') AS customer_opened,
+       count(*) FILTER (WHERE first_message_by IS NULL
+                        OR first_message_by NOT IN ('Courier', 'Customer')) AS other_opened,
+       (count(*) FILTER (WHERE first_message_by = 'Courier')) / count(*) AS courier_share
+FROM {sql.REPORT} GROUP BY city_code"""
+
+UNANSWERED_CONVERSATIONS_SQL = f"""
+SELECT order_id, city_code,
+       CASE WHEN num_messages_courier = 0 AND num_messages_customer = 0 THEN 'both'
+            WHEN num_messages_courier = 0 THEN 'Courier' ELSE 'Customer' END AS silent_side,
+       num_messages_courier + num_messages_customer AS messages,
+       conversation_started_at, last_message_time
+FROM {sql.REPORT} WHERE num_messages_courier = 0 OR num_messages_customer = 0"""
+
+ROLLING_WEEKLY_CONVERSATIONS_SQL = f"""
+WITH d AS (
+  SELECT city_code, {sql.utc_date('conversation_started_at')} AS start_date, count(*) AS conversations
+  FROM {sql.REPORT} WHERE conversation_started_at IS NOT NULL AND city_code IS NOT NULL
+  GROUP BY ALL
+)
+SELECT a.city_code, a.start_date, a.conversations,
+       (SELECT sum(b.conversations) FROM d b WHERE b.city_code = a.city_code
+          AND b.start_date BETWEEN a.start_date - INTERVAL 6 DAY AND a.start_date) AS last_7_days
+FROM d a"""
+
+CUSTOMER_REPEAT_RATE_BY_CITY_SQL = """
+WITH c AS (
+  SELECT orderId AS order_id, min(customerId) AS customer_id
+  FROM chat_messages WHERE orderId IS NOT NULL GROUP BY orderId
+), o AS (
+  SELECT orderId AS order_id, min(cityCode) AS city_code FROM delivery_orders
+  WHERE orderId IS NOT NULL GROUP BY orderId
+), per AS (
+  SELECT o.city_code, c.customer_id, count(*) AS n
+  FROM c JOIN o USING (order_id) WHERE c.customer_id IS NOT NULL GROUP BY ALL
+)
+SELECT city_code, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       (count(*) FILTER (WHERE n >= 2)) / count(*) AS repeat_share
+FROM per GROUP BY city_code"""
+
+PLATFORM_MIX_SQL = """
+WITH o AS (
+  SELECT orderId AS order_id, min(cityCode) AS city_code FROM delivery_orders
+  WHERE orderId IS NOT NULL GROUP BY orderId
+)
+SELECT o.city_code, split_part(m.senderAppType, ' ', 1) AS role,
+       split_part(m.senderAppType, ' ', 2) AS platform, count(*) AS messages,
+       count(DISTINCT m.orderId) AS orders
+FROM chat_messages m JOIN o ON o.order_id = m.orderId
+WHERE m.senderAppType IN ('Customer iOS', 'Customer Android', 'Courier iOS', 'Courier Android')
+GROUP BY ALL"""
+
+COURIER_WORKLOAD_SQL = f"""
+SELECT courierId AS courier_id, count(DISTINCT orderId) AS orders, count(*) AS messages,
+       count(*) FILTER (WHERE {sql.role()} = 'Courier') AS courier_messages,
+       count(DISTINCT {sql.utc_date(sql.t())}) AS active_days
+FROM chat_messages WHERE courierId IS NOT NULL GROUP BY courierId"""
+
+CUSTOMER_ACTIVITY_SQL = f"""
+SELECT customerId AS customer_id, count(DISTINCT orderId) AS orders, count(*) AS messages,
+       count(*) FILTER (WHERE {sql.role()} = 'Customer') AS customer_messages,
+       min({sql.t()}) AS first_message_at, max({sql.t()}) AS last_message_at
+FROM chat_messages WHERE customerId IS NOT NULL GROUP BY customerId"""
+
+TOP_SLOWEST_RESPONSES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY first_response_time_delay_seconds DESC, order_id) AS INTEGER) AS rank,
+       order_id, city_code, first_response_time_delay_seconds, first_message_by
+FROM {sql.REPORT} WHERE first_response_time_delay_seconds IS NOT NULL
+ORDER BY first_response_time_delay_seconds DESC, order_id LIMIT 100"""
+
+TOP_COURIERS_PER_CITY_SQL = """
+WITH o AS (
+  SELECT orderId AS order_id, min(cityCode) AS city_code FROM delivery_orders
+  WHERE orderId IS NOT NULL GROUP BY orderId
+), c AS (
+  SELECT o.city_code, m.courierId AS courier_id, count(DISTINCT m.orderId) AS orders
+  FROM chat_messages m JOIN o ON o.order_id = m.orderId
+  WHERE m.courierId IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY city_code ORDER BY orders DESC, courier_id) AS rank FROM c
+)
+SELECT city_code, CAST(rank AS INTEGER) AS rank, courier_id, orders FROM r WHERE rank <= 5"""
+
+HOT_ORDERS_SQL = """
+WITH per AS (SELECT orderId AS order_id, count(*) AS messages FROM chat_messages
+             WHERE orderId IS NOT NULL GROUP BY orderId)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, order_id) AS INTEGER) AS rank, order_id, messages,
+       messages / (SELECT count(*) FROM chat_messages) AS share
+FROM per ORDER BY messages DESC, order_id LIMIT 20"""
+
+REPORT_ROLLUP_CITY_STAGE_SQL = f"""
+SELECT CASE grouping(city_code, last_message_order_stage) WHEN 0 THEN 'city_stage'
+            WHEN 1 THEN 'city' ELSE 'total' END AS level,
+       city_code, last_message_order_stage, count(*) AS conversations,
+       sum(num_messages_courier) + sum(num_messages_customer) AS messages
+FROM {sql.REPORT} GROUP BY ROLLUP (city_code, last_message_order_stage)"""
+
+REPORT_INVARIANT_CHECK_SQL = f"""
+WITH r AS (SELECT * FROM {sql.REPORT}),
+laws AS (
+  SELECT
+    count(*) FILTER (WHERE NOT coalesce(conversation_started_at <= last_message_time, false)) AS start_before_end,
+    count(*) FILTER (WHERE least(first_courier_message, first_customer_message) IS NOT NULL
+        AND NOT coalesce(conversation_started_at = least(first_courier_message, first_customer_message), false))
+      AS start_is_first,
+    count(*) FILTER (WHERE (num_messages_courier = 0) <> (first_courier_message IS NULL)
+        OR (num_messages_customer = 0) <> (first_customer_message IS NULL)) AS zero_iff_null,
+    count(*) FILTER (WHERE CASE WHEN first_courier_message IS NULL OR first_customer_message IS NULL
+        THEN first_response_time_delay_seconds IS NOT NULL
+        ELSE NOT coalesce(first_response_time_delay_seconds =
+            abs({sql.epoch('first_courier_message')} - {sql.epoch('first_customer_message')}), false) END)
+      AS delay_matches
+  FROM r
+)
+SELECT law, violations FROM (UNPIVOT laws ON COLUMNS(*) INTO NAME law VALUE violations)"""
+
+COURIER_DELAY_RANKING_SQL = f"""
+WITH c AS (
+  SELECT orderId AS order_id, min(courierId) AS courier_id FROM chat_messages
+  WHERE orderId IS NOT NULL GROUP BY orderId
+), per AS (
+  SELECT c.courier_id, count(*) AS orders, quantile_disc(r.first_response_time_delay_seconds, 0.5) AS median_seconds
+  FROM {sql.REPORT} r JOIN c USING (order_id)
+  WHERE r.first_response_time_delay_seconds IS NOT NULL AND c.courier_id IS NOT NULL
+  GROUP BY c.courier_id HAVING count(*) >= 20
+)
+SELECT CAST(row_number() OVER (ORDER BY median_seconds, courier_id) AS INTEGER) AS rank,
+       courier_id, orders, median_seconds FROM per"""
+
+LATE_ARRIVAL_LAG_SQL = f"""
+SELECT {sql.utc_date('t')} AS sent_date, count(*) AS messages,
+       count(*) FILTER (WHERE lag > 3600) AS late_1h, count(*) FILTER (WHERE lag > 86400) AS late_24h,
+       max(lag) AS max_lag_seconds
+FROM (SELECT {sql.t()} AS t, {sql.epoch('arrived_at')} - {sql.epoch(sql.t())} AS lag
+      FROM {sql.ALL_MESSAGES})
+WHERE t IS NOT NULL GROUP BY ALL"""
+
+ORDERS_ARRIVING_AFTER_MESSAGES_SQL = f"""
+WITH m AS (SELECT orderId AS order_id, min(arrived_at) AS first_message_arrival
+           FROM {sql.ALL_MESSAGES} WHERE orderId IS NOT NULL GROUP BY orderId),
+o AS (SELECT orderId AS order_id, min(arrived_at) AS order_arrival
+      FROM {sql.ALL_ORDERS} WHERE orderId IS NOT NULL GROUP BY orderId)
+SELECT order_id, first_message_arrival, order_arrival,
+       {sql.epoch('order_arrival')} - {sql.epoch('first_message_arrival')} AS wait_seconds
+FROM m JOIN o USING (order_id) WHERE order_arrival > first_message_arrival"""

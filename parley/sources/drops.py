@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from parley.functions import sqltext as sql
 from parley.functions.json_values import (
-    declared_kind, json_type, parse_object, typed_field,
+    declared_kind, field_types, kind_of_type, parse_object, typed_field,
 )
 from parley.schemas import (
     MESSAGE_PREFIX, MESSAGE_SCHEMA, ORDER_PREFIX, ORDER_SCHEMA,
@@ -40,8 +41,14 @@ def parse_records(landing: DataFrame, schema: StructType) -> DataFrame:
     obj = landing.select("file_name", "record_no", "arrived_at",
                          parse_object(F.col("record")).alias("_obj"))
     obj = obj.where(F.col("_obj").isNotNull())
-    fields = [typed_field(F.col("_obj"), f.name, f.dataType).alias(f.name) for f in schema.fields]
-    return obj.select(*fields, "file_name", "record_no", "arrived_at")
+    o = F.col("_obj")
+    # Field types are computed once per record, then used to pick or null each value.
+    typed = obj.select("*", field_types(o).alias("_types"))
+    kinds = typed.select("*", *[kind_of_type(F.element_at("_types", F.lit(f.name))).alias(f"_k_{f.name}")
+                                for f in schema.fields])
+    fields = [typed_field(o, f.name, f.dataType, F.col(f"_k_{f.name}")).alias(f.name)
+              for f in schema.fields]
+    return kinds.select(*fields, "file_name", "record_no", "arrived_at")
 
 
 def read_message_drops(landing: DataFrame) -> DataFrame:
@@ -200,7 +207,9 @@ def field_kinds(landing: DataFrame) -> DataFrame:
                           parse_object(F.col("record")).alias("_obj"))
     recs = recs.where(F.col("kind").isNotNull())
     names = sorted(set(MESSAGE_SCHEMA.fieldNames()) | set(ORDER_SCHEMA.fieldNames()))
-    return recs.select("*", *[json_type(F.col("_obj"), n).alias(f"_t_{n}") for n in names])
+    raw = recs.select("*", field_types(F.col("_obj")).alias("_types"))
+    return raw.select(*recs.columns, *[kind_of_type(F.element_at("_types", F.lit(n))).alias(f"_t_{n}")
+                                       for n in names])
 
 
 def _faults(kind: str) -> tuple[Column, Column]:
@@ -268,3 +277,114 @@ def infer_drop_schema(landing: DataFrame) -> DataFrame:
                 .when(F.col("_bools") == values, "boolean")
                 .otherwise("string"))
     return agg.select("kind", "field", "records_with_field", inferred.alias("inferred_type"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the record readers and audits
+
+READ_MESSAGE_DROPS_SQL = f"SELECT * FROM {sql.MESSAGE_RECORDS}"
+READ_ORDER_DROPS_SQL = f"SELECT * FROM {sql.ORDER_RECORDS}"
+
+_MESSAGE_KINDS = {"senderAppType": "s", "customerId": "i", "fromId": "i", "toId": "i",
+                  "chatStartedByMessage": "b", "orderId": "i", "orderStage": "s",
+                  "courierId": "i", "messageSentTime": "s"}
+_ORDER_KINDS = {"orderId": "i", "cityCode": "s"}
+_DUCK_TYPES = {"i": "('BIGINT', 'UBIGINT')", "b": "('BOOLEAN')", "s": "('VARCHAR')"}
+
+
+def _missing_sql(kinds: dict[str, str]) -> str:
+    return " OR ".join(f"json_type(record, '$.{f}') IS NULL" for f in kinds)
+
+
+def _wrong_sql(kinds: dict[str, str]) -> str:
+    return " OR ".join(f"json_type(record, '$.{f}') NOT IN {_DUCK_TYPES[k]} "
+                       f"AND json_type(record, '$.{f}') <> 'NULL'" for f, k in kinds.items())
+
+
+_FAULTS_SQL = f"""
+  SELECT file_name, record_no, record, arrived_at, is_obj,
+    starts_with(file_name, 'customer_courier_chat_messages_') AS is_msg,
+    CASE WHEN NOT is_obj THEN false
+         WHEN starts_with(file_name, 'customer_courier_chat_messages_') THEN {_missing_sql(_MESSAGE_KINDS)}
+         ELSE {_missing_sql(_ORDER_KINDS)} END AS missing_field,
+    CASE WHEN NOT is_obj THEN false
+         WHEN starts_with(file_name, 'customer_courier_chat_messages_') THEN coalesce({_wrong_sql(_MESSAGE_KINDS)}, false)
+         ELSE coalesce({_wrong_sql(_ORDER_KINDS)}, false) END AS wrong_type
+  FROM {sql.LANDED}
+  WHERE starts_with(file_name, 'customer_courier_chat_messages_') OR starts_with(file_name, 'orders_')"""
+
+CORRUPT_RECORDS_SQL = f"""
+SELECT file_name, record_no, record,
+       CASE WHEN NOT is_obj THEN 'not_json' WHEN missing_field THEN 'missing_field'
+            ELSE 'wrong_type' END AS reason
+FROM ({_FAULTS_SQL}) WHERE NOT is_obj OR missing_field OR wrong_type"""
+
+
+def _type_rules_sql(kind: str, prefix: str, rules: list[tuple[str, str]]) -> str:
+    parts = []
+    for field, rule in rules:
+        jt = f"json_type(record, '$.{field}')"
+        if rule == "not_null":
+            bad = f"{jt} IS NULL OR {jt} = 'NULL'"
+        elif rule == "is_string":
+            bad = f"{jt} NOT IN ('VARCHAR', 'NULL')"
+        else:
+            bad = f"{jt} NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')"
+        parts.append(f"SELECT '{kind}' AS kind, '{field}' AS field, '{rule}' AS rule, count(*) AS rows_checked, "
+                     f"count(*) FILTER (WHERE {bad}) AS rows_failed "
+                     f"FROM {sql.LANDED} WHERE is_obj AND starts_with(file_name, '{prefix}')")
+    return "\nUNION ALL ".join(parts)
+
+
+LANDING_TYPE_AUDIT_SQL = _type_rules_sql("messages", "customer_courier_chat_messages_", [
+    ("senderAppType", "not_null"), ("senderAppType", "is_string"),
+    ("customerId", "not_null"), ("customerId", "numeric"), ("fromId", "not_null"), ("fromId", "numeric"),
+    ("toId", "not_null"), ("toId", "numeric"), ("orderId", "not_null"), ("orderId", "numeric"),
+    ("orderStage", "not_null"), ("orderStage", "is_string"),
+    ("courierId", "not_null"), ("courierId", "numeric"), ("messageSentTime", "not_null"),
+]) + "\nUNION ALL " + _type_rules_sql("orders", "orders_", [
+    ("cityCode", "not_null"), ("cityCode", "is_string"), ("orderId", "not_null"), ("orderId", "numeric"),
+])
+
+INFER_DROP_SCHEMA_SQL = f"""
+WITH r AS (
+  SELECT CASE WHEN starts_with(file_name, 'customer_courier_chat_messages_') THEN 'messages'
+              ELSE 'orders' END AS kind, record
+  FROM {sql.LANDED}
+  WHERE is_obj AND (starts_with(file_name, 'customer_courier_chat_messages_') OR starts_with(file_name, 'orders_'))
+), e AS (
+  SELECT kind, k AS field, json_type(record, '$."' || k || '"') AS jt
+  FROM (SELECT kind, record, unnest(json_keys(record)) AS k FROM r)
+), a AS (
+  SELECT kind, field, count(*) AS records_with_field,
+         count(*) FILTER (WHERE jt <> 'NULL') AS vals,
+         count(*) FILTER (WHERE jt IN ('BIGINT', 'UBIGINT')) AS ints,
+         count(*) FILTER (WHERE jt IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS nums,
+         count(*) FILTER (WHERE jt = 'BOOLEAN') AS bools
+  FROM e GROUP BY ALL
+)
+SELECT kind, field, records_with_field,
+       CASE WHEN vals = 0 THEN 'string' WHEN ints = vals THEN 'bigint' WHEN nums = vals THEN 'double'
+            WHEN bools = vals THEN 'boolean' ELSE 'string' END AS inferred_type
+FROM a"""
+
+CONVERSATION_REPORT_FILE_ORDER_SQL = f"""
+WITH m AS (SELECT * FROM {sql.MESSAGE_RECORDS} WHERE orderId IS NOT NULL),
+o AS (SELECT * FROM {sql.ORDER_RECORDS} WHERE orderId IS NOT NULL),
+j AS (
+  SELECT m.orderId AS order_id, {sql.t('m.messageSentTime')} AS t, {sql.sender_type('m.senderAppType')} AS st,
+         m.orderStage AS stage, m.file_name AS mf, m.record_no AS mr,
+         o.cityCode AS city, o.file_name AS of_, o.record_no AS orn
+  FROM m JOIN o ON o.orderId = m.orderId
+)
+SELECT order_id, arg_min_null(city, (of_, orn)) AS city_code,
+       min(t) FILTER (WHERE st = 'Courier') AS first_courier_message,
+       min(t) FILTER (WHERE st = 'Customer') AS first_customer_message,
+       count(*) FILTER (WHERE st = 'Courier') AS num_messages_courier,
+       count(*) FILTER (WHERE st = 'Customer') AS num_messages_customer,
+       arg_min_null(st, (mf, mr)) AS first_message_by,
+       min(t) AS conversation_started_at, max(t) AS last_message_time,
+       arg_max_null(stage, (mf, mr)) AS last_message_order_stage,
+       abs({sql.epoch("min(t) FILTER (WHERE st = 'Customer')")} - {sql.epoch("min(t) FILTER (WHERE st = 'Courier')")})
+         AS first_response_time_delay_seconds
+FROM j GROUP BY order_id"""
