@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parley.functions.time import utc_hour
+from parley.functions import sqltext as sql
 from parley.functions.time import seconds_apart
 from parley.operators.report import (
     merge_order_states, merge_states, message_keys, message_state, order_state,
@@ -302,3 +303,38 @@ def apply_changes(report: DataFrame, changes: DataFrame) -> DataFrame:
     """The report with a change set applied by order id."""
     kept = report.join(changes.select("order_id"), "order_id", "left_anti")
     return kept.unionByName(changes.select(*REPORT_COLUMNS))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the report over everything that arrived, and the change
+# set from the landed-data report to it.
+
+FULL_REPORT_SQL = f"SELECT * FROM {sql.FULL_REPORT}"
+
+_CHANGES = f"""(
+  SELECT CASE WHEN o.order_id IS NULL THEN 'insert' ELSE 'update' END AS action, n.*
+  FROM {sql.FULL_REPORT} n LEFT JOIN {sql.REPORT} o ON o.order_id = n.order_id
+  WHERE o.order_id IS NULL
+     OR (n.city_code, n.first_courier_message, n.first_customer_message, n.num_messages_courier,
+         n.num_messages_customer, n.first_message_by, n.conversation_started_at, n.last_message_time,
+         n.last_message_order_stage, n.first_response_time_delay_seconds)
+        IS DISTINCT FROM
+        (o.city_code, o.first_courier_message, o.first_customer_message, o.num_messages_courier,
+         o.num_messages_customer, o.first_message_by, o.conversation_started_at, o.last_message_time,
+         o.last_message_order_stage, o.first_response_time_delay_seconds))"""
+
+REPORT_UPSERT_MERGE_SQL = f"SELECT * FROM {_CHANGES}"
+
+LATE_DATA_IMPACT_SQL = f"""
+WITH n AS (SELECT order_id, {sql.utc_date('conversation_started_at')} AS d FROM {sql.FULL_REPORT}),
+c AS (SELECT order_id, action FROM {_CHANGES}),
+per AS (
+  SELECT n.d AS conversation_date, count(*) AS orders,
+         count(*) FILTER (WHERE c.action = 'insert') AS inserted,
+         count(*) FILTER (WHERE c.action = 'update') AS updated
+  FROM n LEFT JOIN c USING (order_id) GROUP BY n.d
+),
+late AS (SELECT {sql.utc_date(sql.t())} AS d, count(*) AS late_messages
+         FROM {sql.MESSAGE_RECORDS} GROUP BY ALL)
+SELECT per.*, coalesce(late.late_messages, 0) AS late_messages
+FROM per LEFT JOIN late ON late.d IS NOT DISTINCT FROM per.conversation_date"""

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parley.functions import sqltext as sql
 from parley.operators.report import conversation_report
 from parley.schemas import MESSAGE_FIELDS
 from parley.sources.drops import landed_messages, landed_orders, read_order_drops
@@ -76,3 +77,28 @@ def report_as_of(messages: DataFrame, orders: DataFrame, landing: DataFrame,
     m = arrived_between(landed_messages(messages, landing), None, as_of)
     o = arrived_between(landed_orders(orders, landing), None, as_of)
     return conversation_report(m, o)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) at the default moment 2024-01-31 00:00 UTC and 24 hours.
+
+_AS_OF = "TIMESTAMPTZ '2024-01-31 00:00:00+00'"
+_SPEED = (f"(SELECT * FROM {sql.ALL_MESSAGES} WHERE arrived_at > {_AS_OF} - INTERVAL 24 HOUR "
+          f"AND arrived_at <= {_AS_OF})")
+_MERGED = f"""(
+  SELECT {sql.MESSAGE_COLUMNS}, greatest(count(*) FILTER (WHERE layer = 'b'),
+                                         count(*) FILTER (WHERE layer = 's')) AS copies
+  FROM (SELECT {sql.MESSAGE_COLUMNS}, 'b' AS layer FROM chat_messages
+        WHERE ingested_at < {_AS_OF} - INTERVAL 24 HOUR
+        UNION ALL SELECT {sql.MESSAGE_COLUMNS}, 's' FROM {_SPEED})
+  GROUP BY ALL)"""
+
+SPEED_LAYER_SQL = f"SELECT {sql.MESSAGE_COLUMNS}, arrived_at, source_file FROM {_SPEED}"
+MERGE_LAYERS_SQL = f"SELECT * FROM {_MERGED}"
+LATE_AWARE_REPORT_SQL = "SELECT * FROM " + sql.report_over(
+    f"(SELECT {sql.MESSAGE_COLUMNS} FROM {_MERGED}, range(copies))",
+    f"(SELECT orderId, cityCode FROM delivery_orders UNION ALL "
+    f"SELECT orderId, cityCode FROM {sql.ORDER_RECORDS} WHERE arrived_at <= {_AS_OF})")
+REPORT_AS_OF_SQL = "SELECT * FROM " + sql.report_over(
+    f"(SELECT * FROM {sql.ALL_MESSAGES} WHERE arrived_at <= {_AS_OF})",
+    f"(SELECT * FROM {sql.ALL_ORDERS} WHERE arrived_at <= {_AS_OF})")

@@ -388,3 +388,8 @@ SELECT order_id, arg_min_null(city, (of_, orn)) AS city_code,
        abs({sql.epoch("min(t) FILTER (WHERE st = 'Customer')")} - {sql.epoch("min(t) FILTER (WHERE st = 'Courier')")})
          AS first_response_time_delay_seconds
 FROM j GROUP BY order_id"""
+
+WRITE_JSON_DROPS_SQL = """
+SELECT source_file AS file_name, 'messages' AS kind, count(*) AS records FROM chat_messages GROUP BY source_file
+UNION ALL
+SELECT source_file, 'orders', count(*) FROM delivery_orders GROUP BY source_file"""
