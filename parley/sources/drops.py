@@ -28,6 +28,16 @@ _ARRAY_OPEN = r"^\s*\[[ \t]*\n?"
 _ARRAY_CLOSE = r"\n?[ \t]*\]\s*$"
 
 
+def present(value: Column) -> Column:
+    """Generator keeping a row only where ``value`` is not NULL, with that value.
+
+    Used instead of ``where(value IS NOT NULL)`` for expensive values: a filter on a
+    derived column is pushed below the projection that computes it and re-evaluates
+    the whole expression there, while a generator is evaluated once per row.
+    """
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def _records_of_kind(landing: DataFrame, prefix: str) -> DataFrame:
     return landing.where(F.col("file_name").startswith(prefix))
 
@@ -39,8 +49,7 @@ def parse_records(landing: DataFrame, schema: StructType) -> DataFrame:
     type or a JSON null is NULL, extra fields are ignored, text is kept exactly.
     """
     obj = landing.select("file_name", "record_no", "arrived_at",
-                         parse_object(F.col("record")).alias("_obj"))
-    obj = obj.where(F.col("_obj").isNotNull())
+                         present(parse_object(F.col("record"))).alias("_obj"))
     o = F.col("_obj")
     # Field types are computed once per record, then used to pick or null each value.
     typed = obj.select("*", field_types(o).alias("_types"))
@@ -242,8 +251,7 @@ def corrupt_records(landing: DataFrame) -> DataFrame:
     reason = (F.when(F.col("not_json"), "not_json")
               .when(F.col("missing_field"), "missing_field")
               .when(F.col("wrong_type"), "wrong_type"))
-    return (faults.select("file_name", "record_no", "record", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return faults.select("file_name", "record_no", "record", present(reason).alias("reason"))
 
 
 def infer_drop_schema(landing: DataFrame) -> DataFrame:
@@ -255,9 +263,9 @@ def infer_drop_schema(landing: DataFrame) -> DataFrame:
     else 'string' (strings, mixed kinds, or nothing but nulls).
     """
     spark = landing.sparkSession
-    recs = landing.select(kind_of(F.col("file_name")).alias("kind"),
-                          parse_object(F.col("record")).alias("obj"))
-    recs = recs.where(F.col("kind").isNotNull() & F.col("obj").isNotNull())
+    recs = (landing.where(kind_of(F.col("file_name")).isNotNull())
+            .select(kind_of(F.col("file_name")).alias("kind"),
+                    present(parse_object(F.col("record"))).alias("obj")))
     entries = spark.sql(
         "SELECT r.kind, e.key AS field, schema_of_variant(e.value) AS vtype "
         "FROM {recs} AS r, LATERAL variant_explode(r.obj) AS e", recs=recs)
