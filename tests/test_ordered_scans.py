@@ -1,0 +1,54 @@
+"""Skew-safe ordered scans equal a brute-force pandas computation when one group
+holds a large share of the rows."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from parley.operators.ordered import running_count, with_previous
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(2000):
+        g = 1 if rng.random() < 0.4 else rng.choice([None, 2, 3, 4, 5, 6])
+        rows.append((i, g, rng.randint(0, 40), rng.choice(["a", "b", None]), rng.choice([1, -1, 1])))
+    return spark.createDataFrame(rows, "id long, g int, t int, s string, v int")
+
+
+def _expected(df):
+    pdf = df.toPandas().sort_values(["g", "t", "id"], na_position="first")
+    grouped = pdf.groupby("g", dropna=False)
+    pdf["exp_prev_t"] = grouped["t"].shift(1)
+    pdf["exp_prev_s"] = grouped["s"].shift(1)
+    pdf["exp_run"] = grouped["v"].cumsum()
+    return pdf.set_index("id")
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 16])
+def test_with_previous(skewed, partitions):
+    exp = _expected(skewed)
+    got = with_previous(skewed, "g", ["t", "id"], ["t", "s"], partitions=partitions).toPandas().set_index("id")
+    got = got.loc[exp.index]
+    same_t = (got.prev_t == exp.exp_prev_t) | (got.prev_t.isna() & exp.exp_prev_t.isna())
+    same_s = (got.prev_s == exp.exp_prev_s) | (got.prev_s.isna() & exp.exp_prev_s.isna())
+    assert same_t.all() and same_s.all()
+    assert (got.has_prev == exp.exp_prev_t.notna()).all()
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 16])
+def test_running_count_per_group(skewed, partitions):
+    exp = _expected(skewed)
+    got = running_count(skewed, "g", ["t", "id"], "v", partitions=partitions).toPandas().set_index("id")
+    assert (got.loc[exp.index].running == exp.exp_run).all()
+
+
+def test_running_count_as_global_rank(skewed):
+    ranked = running_count(skewed.withColumn("one", F.lit(1)), None, ["t", "id"], "one", partitions=7)
+    got = ranked.toPandas().sort_values(["t", "id"])
+    assert list(got.running) == list(range(1, len(got) + 1))
