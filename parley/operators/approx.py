@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from parley.functions.time import parse_sent_time, utc_date
 from parley.operators.normalize import normalize_orders
+from parley.operators.ordered import running_count
 
 DELAY = "first_response_time_delay_seconds"
 
@@ -102,12 +103,17 @@ def approx_heavy_orders(messages: DataFrame, share: float = 0.01, counters: int
 
 
 def sample_conversations_by_city(report: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """About ``fraction`` of each city's report rows, each kept at most once.
+    """A stratified sample: in each city, the round(``fraction`` × rows) report rows with
+    the smallest seeded hash of their order id, each row at most once.
 
-    Each row is kept by a hash of (seed, order id), so the sample is the same for the
-    same seed and input however the data is partitioned, and within each city the
-    count is binomial around ``fraction`` × rows.
+    The hash makes the choice repeatable for the same seed and input however the data
+    is partitioned; the per-city rank is a skew-safe running count, so a city holding
+    most of the rows is still spread over many tasks.
     """
-    scale = 1 << 30
-    u = F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(scale))
-    return report.where(u < F.lit(int(fraction * scale)))
+    keyed = report.withColumn("_u", F.xxhash64(F.lit(seed), F.col("order_id"))) \
+        .withColumn("_one", F.lit(1))
+    ranked = running_count(keyed, "city_code", ["_u", "order_id"], "_one", output="_rank")
+    sizes = report.groupBy(F.col("city_code").alias("_city")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = ranked.join(sizes, ranked["city_code"].eqNullSafe(sizes["_city"]))
+    kept = joined.where(F.col("_rank") <= F.round(F.col("_n") * F.lit(fraction)))
+    return kept.select(*report.columns)
