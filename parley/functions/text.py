@@ -42,6 +42,12 @@ def sender_role(app_type: Column | str) -> Column:
     return F.when(st.isin(*ROLES), st)
 
 
+def sent_by(role: str, app_type: Column | str = "senderAppType") -> Column:
+    """True when the sender type is exactly ``role`` (case-sensitive); NULL senders are
+    never a match."""
+    return F.coalesce(sender_type(app_type) == F.lit(role), F.lit(False))
+
+
 def stage_rank(stage: Column | str) -> Column:
     """1, 2, 3 for the known stages in delivery order, 0 for anything else or NULL."""
     s = _col(stage)

@@ -1,0 +1,89 @@
+"""Reproducible synthetic orders and chat messages at any size.
+
+Every random draw is a hash of (seed, draw name, order, position), so the same seed
+gives the same rows however the work is partitioned, and order ids never repeat up
+to 90 million orders. Distributions: ids uniform in 10,000,000–99,999,999; city
+uniform over the valid codes; one platform per party per conversation; 1–10
+messages per conversation; a fair coin for the sender of each message; 1–60 whole
+minutes before every message; a first stage weighted 10 : 4 : 1 and each later
+message advancing one stage with probability 1/11.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from parley.functions.text import CITY_CODES, STAGES
+
+DEFAULT_START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _draw(seed: int, name: str, *keys: Column, modulo: int) -> Column:
+    """A uniform integer in [0, modulo) from a hash of the seed, draw name and keys."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(name), *keys), F.lit(modulo))
+
+
+def generate_orders(spark: SparkSession, n: int, seed: int = 1) -> DataFrame:
+    """``n`` conversations: order id, city, both parties' ids and platforms."""
+    i = F.col("id")
+    cities = F.array(*[F.lit(c) for c in CITY_CODES])
+    platform = F.array(F.lit("iOS"), F.lit("Android"))
+    return spark.range(n).select(
+        (F.lit(10000000) + F.pmod(i * F.lit(48271) + F.lit(seed), F.lit(90000000))).alias("orderId"),
+        F.element_at(cities, (_draw(seed, "city", i, modulo=len(CITY_CODES)) + 1).cast("int")).alias("cityCode"),
+        (F.lit(10000000) + _draw(seed, "customer", i, modulo=90000000)).alias("customerId"),
+        (F.lit(10000000) + _draw(seed, "courier", i, modulo=90000000)).alias("courierId"),
+        F.element_at(platform, (_draw(seed, "customer_app", i, modulo=2) + 1).cast("int")).alias("customerPlatform"),
+        F.element_at(platform, (_draw(seed, "courier_app", i, modulo=2) + 1).cast("int")).alias("courierPlatform"),
+    )
+
+
+def generate_messages(orders: DataFrame, seed: int = 1, start: dt.datetime = DEFAULT_START) -> DataFrame:
+    """Messages of each generated conversation, with rising times and non-decreasing stages.
+
+    The running sums run over one conversation's at most ten messages.
+    """
+    o = F.col("orderId")
+    base = (F.lit(start).cast("long") + _draw(seed, "day", o, modulo=8) * 86400
+            + _draw(seed, "hour", o, modulo=13) * 3600 + _draw(seed, "extra", o, modulo=61) * 3600
+            + _draw(seed, "second", o, modulo=86400))
+    k = _draw(seed, "length", o, modulo=10) + 1
+    rows = orders.select("*", base.alias("_base"),
+                         F.explode(F.sequence(F.lit(1), k.cast("int"))).alias("_i"))
+    i = F.col("_i")
+    first = _draw(seed, "first_stage", o, modulo=15)
+    first_rank = F.when(first < 10, 1).when(first < 14, 2).otherwise(3)
+    step = F.when(i > 1, (_draw(seed, "advance", o, i, modulo=11) == 0).cast("int")).otherwise(0)
+    rows = rows.select("*", ((_draw(seed, "gap", o, i, modulo=60) + 1) * 60).alias("_gap"),
+                       step.alias("_step"), first_rank.alias("_first"),
+                       (_draw(seed, "sender", o, i, modulo=2) == 0).alias("_courier"))
+    upto = Window.partitionBy("orderId").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select("*", F.sum("_gap").over(upto).alias("_offset"),
+                       F.sum("_step").over(upto).alias("_steps"))
+    stages = F.array(*[F.lit(s) for s in STAGES])
+    rank = F.least(F.lit(3), F.col("_first") + F.col("_steps")).cast("int")
+    sent = F.timestamp_seconds(F.col("_base") + F.col("_offset"))
+    courier = F.col("_courier")
+    return rows.select(
+        F.when(courier, F.concat(F.lit("Courier "), F.col("courierPlatform")))
+         .otherwise(F.concat(F.lit("Customer "), F.col("customerPlatform"))).alias("senderAppType"),
+        "customerId",
+        F.when(courier, F.col("courierId")).otherwise(F.col("customerId")).alias("fromId"),
+        F.when(courier, F.col("customerId")).otherwise(F.col("courierId")).alias("toId"),
+        (i == 1).alias("chatStartedByMessage"),
+        "orderId",
+        F.element_at(stages, rank).alias("orderStage"),
+        "courierId",
+        F.date_format(F.to_utc_timestamp(sent, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+         .alias("messageSentTime"),
+    )
+
+
+def with_drop_files(df: DataFrame, prefix: str, stamp: Column) -> DataFrame:
+    """Adds ``source_file``: ``<prefix>_<yyyy_MM_dd_HH_mm_ss>.json`` of the UTC hour of ``stamp``."""
+    hour = F.date_trunc("hour", F.to_utc_timestamp(stamp, F.current_timezone()))
+    return df.withColumn("source_file", F.concat(F.lit(prefix + "_"),
+                                                 F.date_format(hour, "yyyy_MM_dd_HH_mm_ss"), F.lit(".json")))

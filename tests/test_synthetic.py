@@ -1,0 +1,69 @@
+"""Generated orders and messages are reproducible and satisfy every rule the landed
+data is checked against."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from parley.functions.time import parse_sent_time
+from parley.operators import audits, quality, synthetic
+from parley.operators.report import conversation_report
+from parley.sources import drops
+from parley.session import scratch_dir
+from parley.schemas import MESSAGE_FIELDS
+
+
+@pytest.fixture(scope="module")
+def generated(spark):
+    orders = synthetic.generate_orders(spark, 500, seed=9)
+    messages = synthetic.generate_messages(orders, seed=9)
+    return orders, messages
+
+
+def test_order_ids_are_unique_and_in_range(generated):
+    orders, _ = generated
+    stats = orders.agg(F.count_distinct("orderId").alias("d"), F.count(F.lit(1)).alias("n"),
+                       F.min("orderId").alias("lo"), F.max("orderId").alias("hi")).collect()[0]
+    assert stats.d == stats.n == 500 and stats.lo >= 10000000 and stats.hi <= 99999999
+
+
+def test_same_rows_for_any_partitioning(spark, generated):
+    orders, messages = generated
+    again = synthetic.generate_messages(orders.repartition(7), seed=9)
+    assert messages.exceptAll(again).count() == 0 and again.exceptAll(messages).count() == 0
+
+
+def test_conversation_shape(generated):
+    _, messages = generated
+    t = parse_sent_time("messageSentTime")
+    w = Window.partitionBy("orderId").orderBy("t")
+    ranks = F.when(F.col("orderStage") == "PICKING_UP", 1).when(F.col("orderStage") == "DELIVERING", 2).otherwise(3)
+    seq = messages.select("orderId", t.alias("t"), ranks.alias("r"), "chatStartedByMessage") \
+        .withColumn("prev_t", F.lag("t").over(w)).withColumn("prev_r", F.lag("r").over(w))
+    assert seq.where(F.col("prev_t") >= F.col("t")).count() == 0
+    assert seq.where(F.col("prev_r") > F.col("r")).count() == 0
+    per = messages.groupBy("orderId").agg(F.count(F.lit(1)).alias("n"),
+                                          F.count_if("chatStartedByMessage").alias("f"))
+    assert per.where((F.col("n") < 1) | (F.col("n") > 10) | (F.col("f") != 1)).count() == 0
+
+
+def test_quality_suites_pass(spark, generated):
+    orders, messages = generated
+    assert quality.messages_quality_report(messages).where(~F.col("passed")).count() == 0
+    assert quality.orders_quality_report(orders).where(~F.col("passed")).count() == 0
+    report = conversation_report(messages, orders)
+    assert quality.report_quality_report(report).where(~F.col("passed")).count() == 0
+    assert audits.participant_consistency_audit(messages).count() == 0
+    assert audits.chat_start_flag_audit(messages).count() == 0
+
+
+def test_generated_tables_round_trip_as_drops(spark, generated):
+    orders, messages = generated
+    dest = scratch_dir(spark, "generated-drops")
+    with_files = synthetic.with_drop_files(messages, "customer_courier_chat_messages",
+                                           parse_sent_time("messageSentTime"))
+    drops.write_json_drops(with_files, list(MESSAGE_FIELDS), dest)
+    back = drops.read_messages(spark, dest).select(*MESSAGE_FIELDS)
+    assert back.exceptAll(messages).count() == 0 and messages.exceptAll(back).count() == 0
