@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from parley.session import checkpoint_root
+
 _PID = "_scan_pid"
 _KIND = "_scan_kind"
 _ROW, _TAIL = 0, 1
@@ -29,8 +31,18 @@ def _ranged(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame
             .withColumn(_PID, F.spark_partition_id()))
 
 
+def _materialize(scanned: DataFrame, materialize: bool) -> DataFrame:
+    """The scan's output is read twice (rows, and partition tails); a checkpoint in the
+    session's shared checkpoint folder computes it once and cuts the lineage, so a
+    lost executor does not re-run the scan and everything below it."""
+    if not materialize:
+        return scanned
+    checkpoint_root(scanned.sparkSession)
+    return scanned.checkpoint(eager=True)
+
+
 def with_previous(df: DataFrame, group: str, order: list[str], carry: list[str],
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, materialize: bool = True) -> DataFrame:
     """Adds ``prev_<c>`` for each ``carry`` column: its value on the previous row of the
     same group in ``order`` order, NULL on a group's first row; plus ``has_prev``.
 
@@ -78,7 +90,7 @@ def with_previous(df: DataFrame, group: str, order: list[str], carry: list[str],
             tail.update({"has_prev": [None], _KIND: [_TAIL]})
             yield pd.DataFrame(tail)[cols + [f"prev_{c}" for c in carry] + ["has_prev", _KIND]]
 
-    scanned = ranged.mapInPandas(lag, out_schema)
+    scanned = _materialize(ranged.mapInPandas(lag, out_schema), materialize)
     rows = scanned.where(F.col(_KIND) == _ROW)
     # Each partition's last row, handed to the first row of the next non-empty partition.
     tails = (scanned.where(F.col(_KIND) == _TAIL)
@@ -98,7 +110,8 @@ def with_previous(df: DataFrame, group: str, order: list[str], carry: list[str],
 
 
 def running_count(df: DataFrame, group: str | None, order: list[str], value: str,
-                  partitions: int | None = None, output: str = "running") -> DataFrame:
+                  partitions: int | None = None, output: str = "running",
+                  materialize: bool = True) -> DataFrame:
     """Adds ``output``: the inclusive running sum of integer ``value`` within ``group``
     in ``order`` order (over all rows when ``group`` is None). With ``value`` 1 this is
     a row number; over +1 / -1 events it is the number of open intervals."""
@@ -147,7 +160,7 @@ def running_count(df: DataFrame, group: str | None, order: list[str], value: str
             tail.update({"_local": [carry], "_head": [False], _KIND: [_TAIL]})
             yield pd.DataFrame(tail)[cols + extra]
 
-    scanned = ranged.mapInPandas(cumulate, out_schema)
+    scanned = _materialize(ranged.mapInPandas(cumulate, out_schema), materialize)
     rows = scanned.where(F.col(_KIND) == _ROW)
     tails = scanned.where(F.col(_KIND) == _TAIL).select(
         F.col(_PID).alias("_seg_pid"), F.col(g).alias("_seg_group"),
