@@ -103,24 +103,9 @@ class ReportStore:
         A run that is already committed is skipped; returns whether it was applied."""
         if self.log.is_committed(run):
             return False
-        old_m, old_o = self.message_state(), self.order_state()
-        delta_m = message_state(messages).persist()
-        delta_o = order_state(orders).persist()
-        touched = delta_m.select("order_id").unionByName(delta_o.select("order_id")).distinct()
-        m, o = delta_m, delta_o
-        if old_m is not None:
-            m = m.unionByName(old_m.join(touched, "order_id", "left_semi"))
-        if old_o is not None:
-            o = o.unionByName(old_o.join(touched, "order_id", "left_semi"))
-        changes = report_from_states(merge_states(m), merge_order_states(o))
-        out = _pack(delta_m, "m").unionByName(_pack(delta_o, "o")).unionByName(_pack(changes, "r"))
-        if files is not None:
-            out = out.unionByName(_pack(files, "f"))
-        attempt = self.log.new_attempt()
-        self.log.write(out, run, attempt)
-        self.log.commit(run, attempt)
-        delta_m.unpersist()
-        delta_o.unpersist()
+        r = F.lit(run).cast("bigint")
+        run_files = None if files is None else files.select("file_name").withColumn("run", r)
+        catch_up(self, messages, orders, r, r, run_files)
         return True
 
 
@@ -248,11 +233,9 @@ def refresh_hour(store: ReportStore, landing: DataFrame, hour: dt.datetime) -> b
         start = start.replace(tzinfo=dt.timezone.utc)
     in_hour = landing.where((F.col("arrived_at") >= F.lit(start))
                             & (F.col("arrived_at") < F.lit(start + dt.timedelta(hours=1))))
-    files = in_hour.select("file_name").distinct()
     done = store.processed_files()
-    if done is not None:
-        files = files.join(done.select("file_name"), "file_name", "left_anti")
-    fresh = in_hour.join(files, "file_name", "left_semi")
+    fresh = in_hour if done is None else in_hour.join(done, "file_name", "left_anti")
+    files = fresh.select("file_name").distinct()
     return store.apply(read_message_drops(fresh), read_order_drops(fresh), _hour_run(start), files)
 
 
