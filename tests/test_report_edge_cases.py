@@ -91,3 +91,11 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(conversation_report(m, o).collect())
     b = sorted(conversation_report(m.repartition(7), o.repartition(3)).collect())
     assert a == b
+
+
+def test_summary_of_normalized_messages_matches_the_report_state(spark):
+    from parley.operators.report import message_state, summarize_by_order
+    m = spark.createDataFrame(MESSAGES, MESSAGE_SCHEMA)
+    a = summarize_by_order(normalize_messages(m))
+    b = message_state(m)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
