@@ -14,18 +14,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from parley.functions.time import utc_hour
 from parley.functions import sqltext as sql
-from parley.functions.time import seconds_apart
+from parley.functions.time import seconds_apart, utc_hour
 from parley.operators.report import (
-    merge_order_states, merge_states, message_keys, message_state, order_state,
-    report_from_states, state_aggregates,
+    KEY_TYPE, merge_order_states, merge_states, message_keys, state_aggregates,
 )
 from parley.plans.runlog import RunLog
 from parley.schemas import REPORT_COLUMNS, REPORT_SCHEMA
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
-from parley.operators.report import KEY_TYPE
 from parley.sources.drops import read_message_drops, read_order_drops
 
 BOOTSTRAP_RUN = 0
