@@ -472,3 +472,29 @@ o AS (SELECT orderId AS order_id, min(arrived_at) AS order_arrival
 SELECT order_id, first_message_arrival, order_arrival,
        {sql.epoch('order_arrival')} - {sql.epoch('first_message_arrival')} AS wait_seconds
 FROM m JOIN o USING (order_id) WHERE order_arrival > first_message_arrival"""
+
+
+def response_delay_by_city_group(report: DataFrame, cities: DataFrame) -> DataFrame:
+    """First response delay by city group (mainland / islands; NULL for a city code not
+    in the list) and by who opened: conversations, mean, median and maximum delay.
+
+    The city list is a fixed reference table joined with a broadcast hint.
+    """
+    groups = cities.select(F.col("city_code").alias("_code"), "city_group").distinct()
+    rows = (report.where(F.col(DELAY).isNotNull())
+            .join(F.broadcast(groups), F.col("city_code") == F.col("_code"), "left"))
+    return rows.groupBy("city_group", "first_message_by").agg(
+        F.count(F.lit(1)).alias("conversations"),
+        F.avg(DELAY).alias("mean_seconds"),
+        _discrete_percentile(DELAY, 0.5).cast("bigint").alias("p50_seconds"),
+        F.max(DELAY).alias("max_seconds"))
+
+
+RESPONSE_DELAY_BY_CITY_GROUP_SQL = f"""
+SELECT c.city_group, r.first_message_by, count(*) AS conversations,
+       avg(r.first_response_time_delay_seconds) AS mean_seconds,
+       quantile_disc(r.first_response_time_delay_seconds, 0.5) AS p50_seconds,
+       max(r.first_response_time_delay_seconds) AS max_seconds
+FROM {sql.REPORT} r LEFT JOIN city_codes c ON c.city_code = r.city_code
+WHERE r.first_response_time_delay_seconds IS NOT NULL
+GROUP BY ALL"""

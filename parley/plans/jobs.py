@@ -415,3 +415,9 @@ def sample_conversations_by_city(spark: SparkSession, folder: str, fraction: flo
 def response_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of a delay model next to a mean baseline."""
     return model.response_delay_model(_m(spark, folder), conversation_report(spark, folder))
+
+
+def response_delay_by_city_group(spark: SparkSession, folder: str) -> DataFrame:
+    """First response delay by mainland / islands and by opener."""
+    return stats.response_delay_by_city_group(conversation_report(spark, folder),
+                                              tables.city_codes(spark, folder))
