@@ -77,3 +77,26 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     back = {r.order_id: r for r in sinks.read_csv_text(spark, sinks.write_csv(full, dest)).collect()}
     assert back["1"].city_code == " BCN " and back["1"].first_message_by == ""
     assert back["2"].city_code is None
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_batch_job_over_drop_files(spark, data_root, fmt):
+    from parley.schemas import MESSAGE_FIELDS, ORDER_FIELDS
+    from parley.sources import drops
+    folder = folder_of(data_root, "sf0.001")
+    messages, orders = tables.chat_messages(spark, folder), tables.delivery_orders(spark, folder)
+    source, dest = scratch_dir(spark, "drops"), scratch_dir(spark, "out")
+    drops.write_json_drops(messages, list(MESSAGE_FIELDS), source)
+    drops.write_json_drops(orders, list(ORDER_FIELDS), source)
+    path = batch.run_batch(spark, source, dest, fmt)
+    assert path.endswith(f"{fmt}/customer_courier_conversations")
+    expected = conversation_report(messages, orders)
+    if fmt == "csv":
+        header = spark.read.text(path).where(F.col("value").startswith("order_id,")).count()
+        assert header >= 1
+        got = sinks.read_csv_text(spark, path)
+        assert got.count() == expected.count()
+        assert sorted(int(r.order_id) for r in got.collect()) == sorted(r.order_id for r in expected.collect())
+    else:
+        got = spark.read.parquet(path)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
