@@ -28,14 +28,17 @@ def conversation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages projected to order, parsed sending time, stage and sender type."""
     return normalize.normalize_messages(tables.chat_messages(spark, folder))
 
 
 def normalize_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order id: least city and number of order rows."""
     return normalize.normalize_orders(tables.delivery_orders(spark, folder))
 
 
 def messages_with_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages joined to every order row of their order, as a plain join does."""
     return report.attach_city(normalize.normalize_messages(tables.chat_messages(spark, folder)),
                               tables.delivery_orders(spark, folder))
 
@@ -76,50 +79,62 @@ def _o(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_sent_time_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How sending times are written: utc, offset, null, blank or invalid."""
     return audits.parse_sent_time_audit(_m(spark, folder))
 
 
 def sender_role_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sender app value with its sender type, role and message count."""
     return audits.sender_role_catalog(_m(spark, folder))
 
 
 def orphan_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Message order ids that are NULL or have no order row, with counts."""
     return audits.orphan_messages(_m(spark, folder), _o(spark, folder))
 
 
 def orders_without_chat(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders no message mentions, with city and row count."""
     return audits.orders_without_chat(_m(spark, folder), _o(spark, folder))
 
 
 def duplicate_order_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids with several rows and the cities they claim."""
     return audits.duplicate_order_keys(_o(spark, folder))
 
 
 def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Message values seen more than once, with copies and files."""
     return audits.duplicate_messages(_m(spark, folder))
 
 
 def chat_start_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose chat-start flag is missing, repeated or misplaced."""
     return audits.chat_start_flag_audit(_m(spark, folder))
 
 
 def participant_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with several customers or couriers or ids contradicting the role."""
     return audits.participant_consistency_audit(_m(spark, folder))
 
 
 def conversation_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders have each number of message rows."""
     return audits.conversation_length_histogram(_m(spark, folder))
 
 
 def customer_courier_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each customer and courier meet."""
     return audits.customer_courier_pairs(_m(spark, folder))
 
 
 def city_code_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw city codes, their cleaned form and whether it is valid."""
     return audits.city_code_cleanup(_o(spark, folder), tables.city_codes(spark, folder))
 
 
 def drop_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed drop file: rows, repeats, ingestion time and sending span."""
     return audits.drop_file_stats(_m(spark, folder), _o(spark, folder))
 
 
@@ -128,22 +143,27 @@ def drop_file_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose stage goes backwards between consecutive messages."""
     return sequences.stage_regressions(_m(spark, folder), tables.order_stages(spark, folder))
 
 
 def stage_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage-to-stage transitions between consecutive messages."""
     return sequences.stage_transition_counts(_m(spark, folder), tables.order_stages(spark, folder))
 
 
 def reply_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: switches between customer and courier, and runs per side."""
     return sequences.reply_turns(_m(spark, folder))
 
 
 def message_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: timed messages, mean and longest gap."""
     return sequences.message_gap_stats(_m(spark, folder))
 
 
 def courier_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier: most conversations open at once, and when first."""
     return sequences.courier_peak_concurrency(_m(spark, folder))
 
 
@@ -152,79 +172,98 @@ def courier_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and start date: conversations, messages, openers, mean delay."""
     return stats.city_daily_stats(conversation_report(spark, folder))
 
 
 def hourly_message_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC sending hour: messages by side and orders chatting."""
     return stats.hourly_message_volume(_m(spark, folder))
 
 
 def response_delay_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact delay distribution per city."""
     return stats.response_delay_by_city(conversation_report(spark, folder))
 
 
 def conversation_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversation length in time by last stage reached."""
     return stats.conversation_duration_stats(conversation_report(spark, folder))
 
 
 def opener_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Who opens conversations per city."""
     return stats.opener_share_by_city(conversation_report(spark, folder))
 
 
 def unanswered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations where one side never wrote."""
     return stats.unanswered_conversations(conversation_report(spark, folder))
 
 
 def rolling_weekly_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and day: conversations that day and in the last seven days."""
     return stats.rolling_weekly_conversations(conversation_report(spark, folder))
 
 
 def customer_repeat_rate_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city: customers chatting on two or more orders."""
     return stats.customer_repeat_rate_by_city(_m(spark, folder), _o(spark, folder))
 
 
 def platform_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per city, side and app platform."""
     return stats.platform_mix(_m(spark, folder), _o(spark, folder))
 
 
 def courier_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier: orders, messages, own messages, active days."""
     return stats.courier_workload(_m(spark, folder))
 
 
 def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: orders, messages, own messages, first and last time."""
     return stats.customer_activity(_m(spark, folder))
 
 
 def top_slowest_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 orders with the longest first response delay."""
     return stats.top_slowest_responses(conversation_report(spark, folder))
 
 
 def top_couriers_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, the five couriers with the most orders."""
     return stats.top_couriers_per_city(_m(spark, folder), _o(spark, folder))
 
 
 def hot_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 orders with the most message rows and their share."""
     return stats.hot_orders(_m(spark, folder))
 
 
 def report_rollup_city_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Report totals by city and last stage with subtotals."""
     return stats.report_rollup_city_stage(conversation_report(spark, folder))
 
 
 def report_invariant_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the report's internal laws."""
     return stats.report_invariant_check(conversation_report(spark, folder))
 
 
 def courier_delay_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Couriers with 20+ delayed conversations ranked by median delay."""
     return stats.courier_delay_ranking(_m(spark, folder), conversation_report(spark, folder))
 
 
 def late_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sending day: messages more than 1 h and 24 h late, worst lag."""
     return stats.late_arrival_lag(drops.landed_messages(_m(spark, folder),
                                                         tables.landing_records(spark, folder)))
 
 
 def orders_arriving_after_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose order row landed after their first message."""
     landing = tables.landing_records(spark, folder)
     return stats.orders_arriving_after_messages(drops.landed_messages(_m(spark, folder), landing),
                                                 drops.landed_orders(_o(spark, folder), landing))
@@ -235,26 +274,32 @@ def orders_arriving_after_messages(spark: SparkSession, folder: str) -> DataFram
 
 
 def read_message_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Message drop records under the declared schema."""
     return drops.read_message_drops(tables.landing_records(spark, folder))
 
 
 def read_order_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Order drop records under the declared schema."""
     return drops.read_order_drops(tables.landing_records(spark, folder))
 
 
 def infer_drop_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The schema a reader would infer per kind and field."""
     return drops.infer_drop_schema(tables.landing_records(spark, folder))
 
 
 def corrupt_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop records a strict reader must reject, with the reason."""
     return drops.corrupt_records(tables.landing_records(spark, folder))
 
 
 def landing_type_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw JSON type rules of drop records: rows checked and failed."""
     return quality.landing_type_audit(drops.field_kinds(tables.landing_records(spark, folder)))
 
 
 def conversation_report_file_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Report over drop records by file position, counts multiplied by order rows."""
     landing = tables.landing_records(spark, folder)
     return report.conversation_report_file_order(drops.read_message_drops(landing),
                                                  drops.read_order_drops(landing))
@@ -392,23 +437,28 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, dest: str | None =
 
 
 def approx_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate delay percentiles per city."""
     return approx.approx_delay_percentiles(conversation_report(spark, folder))
 
 
 def approx_distinct_customers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per city and day."""
     return approx.approx_distinct_customers_by_city(_m(spark, folder), _o(spark, folder))
 
 
 def approx_distinct_couriers_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct couriers per day."""
     return approx.approx_distinct_couriers_by_day(_m(spark, folder))
 
 
 def approx_heavy_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders holding at least 1% of messages, in bounded memory."""
     return approx.approx_heavy_orders(_m(spark, folder))
 
 
 def sample_conversations_by_city(spark: SparkSession, folder: str, fraction: float = 0.01,
                                  seed: int = 42) -> DataFrame:
+    """About one report row in a hundred per city, the same for the same seed."""
     return approx.sample_conversations_by_city(conversation_report(spark, folder), fraction, seed)
 
 
