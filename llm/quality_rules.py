@@ -7,64 +7,64 @@ length does not matter, and one fixed threshold decides on every document.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.tables import documents, text_rows
 
 SPACES = r"[\x20\x09-\x0D]+"
-# Word n-grams are taken over runs of letters and digits and runs of other signs.
-PIECES = r"[\x20\x09-\x0D]+|(?U:\b)"
-SYMBOLS = r"[#*$%&|<>]"
+BLANKS = " \t\n\x0b\x0c\r"
+SYMBOLS = "#*$%&|<>"
 BUCKETS = 16384
 TRUSTED_DOCUMENTS = 20_000
-LEAST_SCORE = -0.1
+LEAST_SCORE = -0.5
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _parts(text: Column, pattern: str) -> Column:
-    return F.filter(F.split(text, pattern), lambda part: part != "")
+# A window is one number: hash bits above, its place in the text below.
+PLACE_BITS = 24
 
 
 def _indexes(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def repeated_words(found: Column) -> Column:
-    """Number of words inside three-word windows that occur at least twice in the array."""
-    windows = F.array_sort(F.transform(_indexes(F.size(found) - 2), lambda i: F.struct(F.xxhash64(found[i], found[i + 1], found[i + 2]).alias("h"), i.alias("i"))))
+def word_list(text: Column) -> Column:
+    """The words of a text; a text without any gives an empty array."""
+    inner = F.btrim(text, F.lit(BLANKS))
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACES))
 
-    def again(ordered: Column) -> Column:
-        same = lambda j, k: F.coalesce(F.get(ordered, k)["h"] == ordered[j]["h"], F.lit(False))
-        places = F.filter(_indexes(F.size(ordered)), lambda j: same(j, j - 1) | same(j, j + 1))
-        return F.array_sort(F.transform(places, lambda j: ordered[j]["i"]))
 
-    # A window adds the words up to the next repeated window, three at most.
-    covered = lambda at: F.aggregate(_indexes(F.size(at)), F.lit(0).cast("long"), lambda total, j: total + F.least(F.lit(3), F.coalesce(F.get(at, j + 1) - at[j], F.lit(3))))
-    return _with(windows, lambda ordered: _with(again(ordered), covered))
+def with_repeated_words(rows: DataFrame) -> DataFrame:
+    """Add n_repeat_words: words inside three-word windows that occur at least twice."""
+    codes, mask = F.col("codes"), F.lit((1 << PLACE_BITS) - 1)
+    window = lambda i: F.shiftleft(F.xxhash64(codes[i], codes[i + 1], codes[i + 2]), PLACE_BITS).bitwiseOR(i.cast("long"))
+    ordered = rows.withColumn("ordered", F.sort_array(F.transform(_indexes(F.size(codes) - 2), window)))
 
+    # Equal windows are neighbours; the few pairs whose hash bits agree are compared word by word.
+    alike = F.filter(_indexes(F.size("ordered") - 1), lambda j: F.shiftrightunsigned(F.get("ordered", j).bitwiseXOR(F.get("ordered", j + 1)), PLACE_BITS) == 0)
+    place = lambda j: F.get("ordered", j).bitwiseAND(mask).cast("int")
+    same = lambda one, two: (codes[one] == codes[two]) & (codes[one + 1] == codes[two + 1]) & (codes[one + 2] == codes[two + 2])
+    twice = F.filter(F.transform(alike, lambda j: F.array(place(j), place(j + 1))), lambda pair: same(pair[0], pair[1]))
+    placed = ordered.withColumn("places", F.sort_array(F.array_distinct(F.flatten(twice))))
+    # A repeated window adds the words up to the next repeated one, three at most.
+    added = lambda total, j: total + F.least(F.lit(3), F.coalesce(F.get("places", j + 1) - F.get("places", j), F.lit(3)))
+    return placed.withColumn("n_repeat_words", F.aggregate(_indexes(F.size("places")), F.lit(0).cast("long"), added)).drop("ordered", "places")
 
-def text_statistics(text: Column) -> Column:
-    """Struct of n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words of one text."""
-    total = lambda parts: F.aggregate(parts, F.lit(0).cast("long"), lambda n, part: n + F.length(part))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return _with(_parts(text, SPACES), lambda found: F.struct(
-        F.size(found).cast("long").alias("n_words"), total(found).alias("word_chars"), F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        _with(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"), repeated_words(found).alias("n_repeat_words")))
+
+def ending_codes(parts: Column) -> Column:
+    """Hash of every word's last two characters, which carry both its ending and any signs after it."""
+    return F.transform(parts, lambda word: F.xxhash64(F.substring(word, -2, 2)))
 
 
-def ngram_buckets(text: Column) -> Column:
-    """Hash bucket of every one- and two-piece n-gram of a text."""
-    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
-    return _with(_parts(text, PIECES), lambda found: F.concat(F.transform(found, lambda x: bucket(x)), F.transform(_indexes(F.size(found) - 1), lambda i: bucket(found[i], found[i + 1]))))
+def pair_bucket(ending: Column, following: Column) -> Column:
+    return F.pmod(F.shiftrightunsigned(ending, 1).bitwiseXOR(following), F.lit(BUCKETS)).cast("int")
+
+
+def pair_buckets(endings: Column) -> Column:
+    """Hash bucket of every two-word n-gram of endings; the last word pairs with nothing."""
+    return F.transform(endings, lambda ending, i: pair_bucket(ending, F.coalesce(F.get(endings, i + 1), F.lit(0).cast("long"))))
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -73,7 +73,10 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     The counts of the raw side cover every document. The table has BUCKETS numbers at any
     corpus size.
     """
-    counted = lambda rows, name: rows.select(F.explode(ngram_buckets(F.col("text"))).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        endings = rows.select(ending_codes(word_list(F.col("text"))).alias("endings"))
+        return endings.select(F.explode(pair_buckets(F.col("endings"))).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
+
     ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     target = counted(docs.join(F.broadcast(ids), "doc_id", "left_semi"), "target")
@@ -95,10 +98,18 @@ def quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     # BUCKETS numbers, whatever the corpus: they travel with the plan as one constant.
     numbers = bucket_weights(rows, trusted).first()["weights"]
     weights = F.split(F.lit(",".join(f"{x:.6f}" for x in numbers)), ",").cast("array<double>")
-    mean = lambda found: F.when(F.size(found) == 0, 0.0).otherwise(F.aggregate(found, F.lit(0.0), lambda total, b: total + weights[b]) / F.size(found))
-    scored = rows.select("doc_id", text_statistics(F.col("text")).alias("s"), _with(ngram_buckets(F.col("text")), mean).alias("score"))
+    text, endings = F.col("text"), F.col("endings")
+    without = lambda signs: sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(sign), F.lit(""))) for sign in signs)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    listed = rows.withColumn("parts", word_list(text)).withColumn("lines", lines)
+    coded = listed.select("doc_id", text, "lines", F.size("parts").cast("long").alias("n_words"), F.transform("parts", lambda word: F.xxhash64(word)).alias("codes"), ending_codes(F.col("parts")).alias("endings"))
+    total = F.aggregate(pair_buckets(endings), F.lit(0.0), lambda total, bucket: total + weights[bucket])
+    scored = with_repeated_words(coded).select(
+        "doc_id", "n_words", (F.length(text) - without(BLANKS)).cast("long").alias("word_chars"), without(SYMBOLS).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
+        F.when(F.col("n_words") == 0, 0.0).otherwise(total / F.greatest("n_words", F.lit(1))).alias("score"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return scored.select("doc_id", "s.*", "score").withColumn("base_failed", failed).select(
+    return scored.withColumn("base_failed", failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & (F.col("score") >= LEAST_SCORE)).alias("kept"), "score")
 
 
