@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.tables import documents, over_texts, save, text_rows
-from llm.words import Words, slices, words
+from llm.words import Words, shingles, slices, words
 
 NEIGHBOURS = 16
 BLOCK = 64
@@ -28,14 +28,14 @@ MOST_TERMS = 4000
 LEAST_TERM_DOCUMENTS = 5
 LEAST_ASSOCIATION = 36.0
 TOXIC_FROM = 0.3
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7)
 # Votes of the whole sample that stand beside the neighbours' votes.
 PRIOR_WEIGHT = 0.5
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 
 
 def term_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Terms of every text as (row, code): the first 4, 5 and 6 bytes of a word, and the word."""
+    """Terms of every text as (row, code): the first 4 to 7 bytes of a word, and the word."""
     plain = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
     found: Words = words(pc.replace_substring_regex(plain, f"[{''.join(chr(92) + c for c in _MARKS)}]+", " "), lower=False)
     rows = np.repeat(np.arange(len(texts)), np.diff(found.first))
@@ -51,6 +51,11 @@ def term_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(kept_rows), np.concatenate(kept)
 
 
+def _with_sketch(part: pa.RecordBatch) -> dict:
+    least = [x[0] if len(x) else 0 for x in shingles(words(part["text"]))]
+    return {n: part[n] for n in ("doc_id", "text", "toxic")} | {"sketch": np.array(least, np.uint64).view(np.int64)}
+
+
 def _distinct_terms(part: pa.RecordBatch) -> dict:
     rows, codes = term_codes(part["text"])
     order = np.lexsort((codes, rows))
@@ -118,8 +123,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityIndex:
     known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
     counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     chosen = [known.filter(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES_PER_LABEL) for side in (0, 1)]
-    rows = text_rows(docs).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").dropDuplicates(["doc_id"]).dropDuplicates(["text"])
-    rows = save(rows, "examples")
+    rows = text_rows(docs).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").dropDuplicates(["doc_id"])
+    # Near copies of one text would tie all its words to its label. Most of them share their least shingle hash.
+    rows = save(over_texts(rows, _with_sketch, "doc_id long, text string, toxic int, sketch long").dropDuplicates(["sketch"]).drop("sketch"), "examples")
     terms = save(over_texts(rows, _distinct_terms, "doc_id long, toxic int, term long, times long"), "terms")
     taken = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
     share = taken.get(1, 0) / max(1, sum(taken.values()))
