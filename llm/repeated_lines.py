@@ -1,0 +1,85 @@
+"""Removal of lines that repeat across the corpus, with the places of all removed text.
+
+Lines are compared by a digest of their normalised words. Of every digest the earliest
+occurrence stays, by document id and then by place; the others go.
+"""
+
+from __future__ import annotations
+
+import hashlib
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from llm.tables import documents, over_texts, save, text_rows
+from llm.words import words
+
+# Shorter lines, such as headings and list marks, repeat without being copies.
+LEAST_WORDS = 5
+
+
+def line_digests(text: str) -> list[tuple[int, int, int, int]]:
+    """(start, end, two halves of the digest) of every line with enough words, in code points."""
+    out, at = [], 0
+    for line in text.split("\n"):
+        found = line.lower().split()
+        if len(found) >= LEAST_WORDS:
+            digest = hashlib.blake2b(" ".join(found).encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            out.append((at, at + len(line), int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True)))
+        at += len(line) + 1
+    return out
+
+
+def _line_columns(part: pa.RecordBatch) -> dict:
+    lines = [(row, *x) for row, text in enumerate(part["text"].to_pylist()) for x in line_digests(text or "")]
+    row, start, end, one, two = (pa.array([x[i] for x in lines], pa.int64()) for i in range(5))
+    return {"doc_id": part["doc_id"].take(row), "mark": part["mark"].take(row), "start": start, "end": end, "one": one, "two": two}
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Every removed line as (doc_id, start, end, first_doc_id, first_start).
+
+    The last two columns name the occurrence that stays. Offsets are code points of the
+    original text, end exclusive. Null and empty texts have no lines; rows without a doc_id
+    rank after all others. A repeated row counts once.
+    """
+    return _removed(docs).select("doc_id", "start", "end", "first_doc_id", "first_start")
+
+
+def _removed(docs: DataFrame) -> DataFrame:
+    marked = text_rows(docs).withColumn("mark", F.xxhash64("text"))
+    lines = save(over_texts(marked, _line_columns, "doc_id long, mark long, start long, end long, one long, two long"), "lines")
+    rank = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "start", "mark")
+    first = lines.groupBy("one", "two").agg(F.min(rank).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    # A common line has many occurrences but one first, so a skewed join can be split.
+    found = lines.join(first, ["one", "two"]).filter(~((F.col("doc_id").eqNullSafe(F.col("first.doc_id"))) & (F.col("start") == F.col("first.start")) & (F.col("mark") == F.col("first.mark"))))
+    return found.select("doc_id", "mark", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+
+
+def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text without whole lines, given by their bounds."""
+    out, at = [], 0
+    for start, end in sorted(set(spans)):
+        out.append(text[at:start])
+        at = min(len(text), end + 1)
+    return "".join(out) + text[at:]
+
+
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, the remaining text and the removed spans of every document."""
+    spans = _removed(docs).groupBy("doc_id", "mark").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
+    rows = text_rows(docs).withColumn("mark", F.xxhash64("text"))
+    joined = rows.join(spans, rows["doc_id"].eqNullSafe(spans["doc_id"]) & (rows["mark"] == spans["mark"]), "left").select(rows["doc_id"], "text", "removed")
+
+    def cut(part: pa.RecordBatch) -> dict:
+        pairs = zip(part["text"].to_pylist(), part["removed"].to_pylist())
+        texts = [text if not removed else without_spans(text, [(x["start"], x["end"]) for x in removed]) for text, removed in pairs]
+        return {"doc_id": part["doc_id"], "text": pa.array(texts, pa.string()), "removed": part["removed"]}
+
+    return over_texts(joined, cut, "doc_id long, text string, removed array<struct<start:bigint,end:bigint>>")
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the documents table that repeat an earlier one."""
+    return repeated_lines(documents(spark, folder))
