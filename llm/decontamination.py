@@ -69,7 +69,6 @@ class ItemIndex:
 
     ids: list[int]
     codes: list[np.ndarray]
-    sorted_codes: list[np.ndarray]
     stride: int
     keys: np.ndarray
     items: np.ndarray
@@ -94,7 +93,7 @@ class ItemIndex:
         order = np.argsort(keys, kind="stable")
         present = np.zeros(1 << 24, bool)
         present[keys >> np.uint64(40)] = True
-        return cls([i for i, _ in pairs], [c for _, c in pairs], [np.sort(c) for _, c in pairs], max(1, min(STRIDE, shortest - window + 1)), keys[order], items[order], places[order], present)
+        return cls([i for i, _ in pairs], [c for _, c in pairs], max(1, min(STRIDE, shortest - window + 1)), keys[order], items[order], places[order], present)
 
     def columns(self, part: pa.RecordBatch) -> dict:
         """Confirmed pairs of document and item."""
@@ -123,9 +122,9 @@ class ItemIndex:
             most = int(MOST_EDITS * len(code))
             first, end = found.first[row], found.first[row + 1]
             region = codes[max(first, hits[2, a] - most) : min(end, hits[2, b - 1] + len(code) + most)]
-            known = self.sorted_codes[item]
-            # Words that an alignment keeps are words of the item, so too few of them rule it out.
-            if (known[np.minimum(known.searchsorted(region), len(known) - 1)] == region).sum() < len(code) - most:
+            near = np.sort(region)
+            # An item with too few of its words nearby needs no alignment.
+            if not len(near) or (near[np.minimum(near.searchsorted(code), len(near) - 1)] == code).sum() < len(code) - most:
                 continue
             distance = least_edits(code, region)
             if distance <= most:
