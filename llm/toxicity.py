@@ -37,7 +37,7 @@ _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 def term_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Terms of every text as (row, code): the first 4 to 7 bytes of a word, and the word."""
     plain = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    found: Words = words(pc.replace_substring_regex(plain, f"[{''.join(chr(92) + c for c in _MARKS)}]+", " "), lower=False)
+    found: Words = words(plain, lower=False, blanks=_MARKS)
     rows = np.repeat(np.arange(len(texts)), np.diff(found.first))
     length = found.ends - found.starts
     padded = np.append(found.data, np.zeros(8, np.uint8)).astype(np.uint64)

@@ -73,14 +73,20 @@ def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES)
         yield batch.slice(begin)
 
 
-def words(texts: pa.Array, lower: bool = True) -> Words:
-    """The words of every text, in order; null texts have none. ``lower`` folds A-Z only."""
+def words(texts: pa.Array, lower: bool = True, blanks: str = "") -> Words:
+    """The words of every text, in order; null texts have none.
+
+    ``lower`` folds A-Z only. ``blanks`` names further ASCII characters that part words.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     rows = len(texts)
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + rows + 1]
     raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data else np.zeros(0, np.uint8)
     bounds = bounds - bounds[0]
+    fold = (_LOWER if lower else np.arange(256)).astype(np.uint8)
+    fold[list(blanks.encode())] = 32
+    raw = fold[raw]
     inside = ~_IS_SPACE[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -91,7 +97,7 @@ def words(texts: pa.Array, lower: bool = True) -> Words:
     last = bounds[1:][bounds[:-1] < bounds[1:]] - 1
     stops[last] = inside[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(_LOWER[raw] if lower else raw, starts, ends, np.searchsorted(starts, bounds))
+    return Words(raw, starts, ends, np.searchsorted(starts, bounds))
 
 
 def shingles(found: Words, size: int = 5) -> Iterator[np.ndarray]:
