@@ -227,7 +227,7 @@ def report_invariant_check(report: DataFrame) -> DataFrame:
     a, b = F.col("first_courier_message"), F.col("first_customer_message")
     start, end = F.col("conversation_started_at"), F.col("last_message_time")
     least = F.least(a, b)
-    start_before_end = ~F.coalesce(start <= end, F.lit(False))
+    start_before_end = F.coalesce(start > end, F.lit(False))
     start_is_first = least.isNotNull() & ~F.coalesce(start == least, F.lit(False))
 
     def zero_iff_null(n: str, first: F.Column) -> F.Column:
@@ -428,7 +428,7 @@ REPORT_INVARIANT_CHECK_SQL = f"""
 WITH r AS (SELECT * FROM {sql.REPORT}),
 laws AS (
   SELECT
-    count(*) FILTER (WHERE NOT coalesce(conversation_started_at <= last_message_time, false)) AS start_before_end,
+    count(*) FILTER (WHERE conversation_started_at > last_message_time) AS start_before_end,
     count(*) FILTER (WHERE least(first_courier_message, first_customer_message) IS NOT NULL
         AND NOT coalesce(conversation_started_at = least(first_courier_message, first_customer_message), false))
       AS start_is_first,

@@ -4,8 +4,9 @@ the report for the orders they touch, instead of recomputing all history.
 State is the mergeable per-order state of ``parley.operators.report`` (role minima,
 counts, extreme times and tie-break keys; least city and order row count). Each run
 appends its delta state and the new report rows of the orders it touched; the
-current report is the latest row per order. Runs go through a ``RunLog`` so a
-repeated or resumed run is not counted twice.
+current report is the latest row per order. What was processed is known by drop file,
+never by hour or batch: a file counts once, whenever it arrives and whoever delivers it
+again. Runs only number the commits in rising order, so the newest state is the highest.
 """
 
 from __future__ import annotations
@@ -93,17 +94,22 @@ class ReportStore:
         latest = rows.groupBy("order_id").agg(F.max_by("r", run_no).alias("r"))
         return latest.select("order_id", "r.*").select(*REPORT_COLUMNS)
 
-    def apply(self, messages: DataFrame, orders: DataFrame, run: int,
-              files: DataFrame | None = None) -> bool:
-        """Fold one run's message rows (nine fields) and order rows (orderId, cityCode)
-        into the state and upsert the touched orders' report rows, in one write.
-        A run that is already committed is skipped; returns whether it was applied."""
-        if self.log.is_committed(run):
-            return False
-        r = F.lit(run).cast("bigint")
-        run_files = None if files is None else files.select("file_name").withColumn("run", r)
-        catch_up(self, messages, orders, r, r, run_files)
-        return True
+    def next_run(self) -> int:
+        """A number above those of all committed runs."""
+        return max(self.log.committed(), default=BOOTSTRAP_RUN) + 1
+
+    def unprocessed(self, landing: DataFrame) -> DataFrame:
+        """Landed records of drop files that no committed run has counted."""
+        done = self.processed_files()
+        return landing if done is None else landing.join(done.distinct(), "file_name", "left_anti")
+
+    def fold(self, landing: DataFrame) -> bool:
+        """Fold the drop files not yet processed into the state and upsert the report rows
+        of the orders they touch, in one write. Returns whether there were any."""
+        fresh = self.unprocessed(landing)
+        run = F.lit(self.next_run()).cast("bigint")
+        files = fresh.select("file_name").distinct().withColumn("run", run)
+        return bool(catch_up(self, read_message_drops(fresh), read_order_drops(fresh), run, run, files))
 
 
 def catch_up(store: "ReportStore", messages: DataFrame, orders: DataFrame,
@@ -207,13 +213,6 @@ def _report_rows(state: DataFrame) -> DataFrame:
         seconds_apart("first_courier", "first_customer").alias("first_response_time_delay_seconds"))
 
 
-def _hour_run(hour: dt.datetime) -> int:
-    """Run number of an hourly refresh: hours since the epoch."""
-    if hour.tzinfo is None:
-        hour = hour.replace(tzinfo=dt.timezone.utc)
-    return int(hour.timestamp() // 3600)
-
-
 def bootstrap(store: ReportStore, messages: DataFrame, orders: DataFrame) -> bool:
     """Seed the store with the already landed tables as run 0."""
     files = (messages.select(F.col("source_file").alias("file_name"))
@@ -230,10 +229,7 @@ def refresh_hour(store: ReportStore, landing: DataFrame, hour: dt.datetime) -> b
         start = start.replace(tzinfo=dt.timezone.utc)
     in_hour = landing.where((F.col("arrived_at") >= F.lit(start))
                             & (F.col("arrived_at") < F.lit(start + dt.timedelta(hours=1))))
-    done = store.processed_files()
-    fresh = in_hour if done is None else in_hour.join(done, "file_name", "left_anti")
-    files = fresh.select("file_name").distinct()
-    return store.apply(read_message_drops(fresh), read_order_drops(fresh), _hour_run(start), files)
+    return store.fold(in_hour)
 
 
 def arrival_hours(landing: DataFrame) -> list[dt.datetime]:
@@ -245,9 +241,13 @@ def arrival_hours(landing: DataFrame) -> list[dt.datetime]:
 def catch_up_hours(store: ReportStore, landing: DataFrame) -> list[int]:
     """Fold every arrival hour not yet processed, in one job (see ``catch_up``); drop
     files already recorded as processed are skipped."""
-    done = store.processed_files()
-    fresh = landing if done is None else landing.join(done, "file_name", "left_anti")
-    run = (F.floor(F.unix_seconds("arrived_at") / 3600)).cast("bigint")
+    fresh = store.unprocessed(landing)
+    hour = F.floor(F.unix_seconds("arrived_at") / 3600)
+    first = fresh.agg(F.min(hour)).first()[0]
+    if first is None:
+        return []
+    # A file belongs to the run of its own arrival hour, counted on from the last commit.
+    run = (hour - first + store.next_run()).cast("bigint")
     files = fresh.select("file_name", run.alias("run")).distinct()
     return catch_up(store, read_message_drops(fresh), read_order_drops(fresh), run, run, files)
 

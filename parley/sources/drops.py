@@ -105,9 +105,12 @@ def read_drop_files(spark: SparkSession, source: str, prefix: str) -> DataFrame:
                      F.col("_metadata.file_modification_time").alias("arrived_at"),
                      F.col("value")))
     body = F.regexp_replace(F.regexp_replace("value", _ARRAY_OPEN, ""), _ARRAY_CLOSE, "")
-    parts = files.select(
-        "file_name", "arrived_at",
-        F.when(F.trim(body) != "", F.split(body, RECORD_SEPARATOR)).alias("parts"))
+    split = F.when(F.trim(body) != "", F.split(body, RECORD_SEPARATOR))
+    # Splitting keeps a record's text as it is and loses only a truncated record, but it needs one
+    # record per line or indented ones. A valid array of another layout is taken apart as JSON.
+    whole = files.select("file_name", "arrived_at", split.alias("split"), F.from_json("value", "array<string>").alias("whole"))
+    parts = whole.select("file_name", "arrived_at", F.when(F.size("whole") != F.size("split"), F.col("whole"))
+                         .otherwise(F.col("split")).alias("parts"))
     return parts.select("file_name", F.posexplode("parts").alias("record_no", "record"),
                         "arrived_at").select(
         "file_name", F.col("record_no").cast("bigint"), "record", "arrived_at")

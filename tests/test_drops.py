@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from parley.schemas import LANDING_SCHEMA, MESSAGE_FIELDS, ORDER_FIELDS
@@ -81,3 +82,14 @@ def test_truncated_record_in_a_file_loses_only_itself(spark):
     parsed = drops.parse_records(got, drops.MESSAGE_SCHEMA)
     assert sorted(r.record_no for r in parsed.collect()) == [0, 1]
     assert drops.read_orders(spark, dest).count() == 2
+
+
+@pytest.mark.parametrize("text", [
+    '[{"orderId": 1, "cityCode": "MAD"},{"orderId": 2, "cityCode": "BCN"}]',
+    '[{"orderId": 1, "cityCode": "MAD"},\r\n{"orderId": 2, "cityCode": "BCN"}]\r\n',
+    '[\n  {\n    "orderId": 1,\n    "tags": [\n      1,\n      2\n    ],\n    "cityCode": "MAD"\n  },\n  {\n    "orderId": 2,\n    "cityCode": "BCN"\n  }\n]',
+])
+def test_any_layout_of_a_json_array_gives_all_records(spark, tmp_path, text):
+    (tmp_path / "orders_2024_01_31_00_00_00.json").write_bytes(text.encode())
+    got = drops.read_orders(spark, str(tmp_path)).select("orderId", "cityCode").collect()
+    assert sorted(map(tuple, got)) == [(1, "MAD"), (2, "BCN")]

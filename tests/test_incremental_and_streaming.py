@@ -58,6 +58,23 @@ def test_replayed_micro_batch_counts_once(spark, inputs):
     assert same(store.report(), full_report(m, o, landing))
 
 
+def test_files_count_once_whatever_delivers_them(spark, inputs):
+    m, o, landing = inputs
+    names = [r.file_name for r in landing.select("file_name").distinct().orderBy("file_name").collect()]
+    late, hours = names[0], incremental.arrival_hours(landing)
+    store = incremental.ReportStore(spark, scratch_dir(spark, "store"))
+    incremental.bootstrap(store, m, o)
+    early = landing.where(F.col("file_name") != late)
+    # Hours out of order, then a file that lands after its hour was processed.
+    incremental.refresh_hour(store, early, hours[1])
+    incremental.refresh_hour(store, early, hours[0])
+    incremental.catch_up_hours(store, landing)
+    assert same(store.report(), full_report(m, o, landing))
+    # A stream with a new checkpoint delivers everything again, from batch 0 on.
+    streams.report_batch(store)(landing, 0)
+    assert same(store.report(), full_report(m, o, landing))
+
+
 def test_uncommitted_attempt_is_ignored(spark, inputs):
     m, o, landing = inputs
     root = scratch_dir(spark, "store")
