@@ -52,7 +52,9 @@ def _removed(docs: DataFrame) -> DataFrame:
     lines = save(over_texts(marked, _line_columns, "doc_id long, mark long, start long, end long, one long, two long"), "lines")
     rank = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "start", "mark")
     first = lines.groupBy("one", "two").agg(F.min(rank).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    # A common line has many occurrences but one first, so a skewed join can be split.
+    # A common line has many occurrences but one first. With the firsts as a table of their own,
+    # Spark can split the join's large partitions.
+    first = save(first, "firsts")
     found = lines.join(first, ["one", "two"]).filter(~((F.col("doc_id").eqNullSafe(F.col("first.doc_id"))) & (F.col("start") == F.col("first.start")) & (F.col("mark") == F.col("first.mark"))))
     return found.select("doc_id", "mark", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
 
