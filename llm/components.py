@@ -13,16 +13,18 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has long columns a and b. Each pass takes the least label among a node's
     neighbours and then the label of that label, so long chains shorten quickly; the
-    passes end when no label changes.
+    passes end when the sum of the labels, which only fall, stays as it is.
     """
-    both = save(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = save(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")), "labels")
+    own = lambda name: links.select(F.col(name).alias("a"), F.col(name).alias("b"))
+    # Every node is its own neighbour too, so its label can only fall.
+    both = links.select("a", "b").union(links.select("b", "a")).union(own("a")).union(own("b"))
+    labels = save(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")), "labels")
+    label_sum = lambda: labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
+    total = label_sum()
     while True:
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
-        lower = labels.join(near, F.col("node") == F.col("a")).select("node", F.least("component", "near").alias("lower"), F.col("component").alias("old"))
+        lower = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("lower"))
         ahead = labels.select(F.col("node").alias("via"), F.col("component").alias("further"))
-        new = save(lower.join(ahead, F.col("lower") == F.col("via")).select("node", F.least("lower", "further").alias("component"), "old"), "labels")
-        changed = new.filter("component <> old").limit(1).count()
-        labels = new.drop("old")
-        if not changed:
+        labels = save(lower.join(ahead, F.col("lower") == F.col("via")).select(F.col("a").alias("node"), F.least("lower", "further").alias("component")), "labels")
+        before, total = total, label_sum()
+        if total == before:
             return labels

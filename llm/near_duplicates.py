@@ -23,7 +23,8 @@ BANDS = 40
 BAND_ROWS = 5
 # A bucket whose open pairs number at most this many times its members is compared in full.
 PAIRS_PER_MEMBER = 16
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
+PIVOTS = 4
 
 _MASKS = np.random.default_rng(7).integers(0, 2**63, (2, BANDS * BAND_ROWS // 2), dtype=np.uint64)
 
@@ -78,25 +79,32 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(100 * common >= SIMILAR_PERCENT * union).select("a", "b")
 
 
-def _open_pairs(members: DataFrame, last: bool, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare within each bucket, and the buckets left for another turn.
+def _open_pairs(members: DataFrame, last: bool, turn: int) -> tuple[DataFrame | None, DataFrame | None]:
+    """Pairs to compare within each bucket, and the members left for another turn; None where there are none.
 
     Only members of different components form pairs. A bucket with few such pairs is
-    compared in full. In a large one every member first meets one pivot, which joins most
+    compared in full. In a large one every member first meets a few pivots, which join most
     of a group of near copies at a cost in proportion to its size.
     """
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n_shingles")).alias("pivot"))
-    buckets = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.min("pivot").alias("pivot"))
+    names = [f"pivot_{k}" for k in range(PIVOTS)]
+    pivots = [F.min(F.struct(F.xxhash64("node", F.lit(PIVOTS * turn + k)), "node", "component", "n_shingles")).alias(name) for k, name in enumerate(names)]
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), *pivots)
+    buckets = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.max(F.struct("n", "component")).alias("top"), *[F.min(name).alias(name) for name in names])
     buckets = buckets.withColumn("pairs", (F.col("n") * F.col("n") - F.col("squares")) / 2).filter("pairs > 0")
     full = F.lit(True) if last else F.col("pairs") <= PAIRS_PER_MEMBER * F.col("n")
-    buckets = save(buckets.select("bucket", full.alias("full"), F.col("pivot.node").alias("pivot"), F.col("pivot.n_shingles").alias("pivot_size")), "buckets")
+    buckets = save(buckets.select("bucket", full.alias("full"), F.col("top.component").alias("top"), F.when(~full, F.array(*names)).alias("pivots")), "buckets")
+    kinds = {row["full"] for row in buckets.select("full").distinct().collect()}
+    if not kinds:
+        return None, None
     inside = save(members.join(buckets, "bucket"), "members")
     near = lambda x, y: 100 * F.least(x, y) >= SIMILAR_PERCENT * F.greatest(x, y)
-    star = inside.filter("not full and node <> pivot").filter(near(F.col("n_shingles"), F.col("pivot_size"))).select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-    one, two = inside.filter("full").alias("x"), inside.filter("full").alias("y")
-    every = one.join(two, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
-                     & near(F.col("x.n_shingles"), F.col("y.n_shingles"))).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    return save(star.union(every).distinct(), "pairs"), inside.filter("not full").select("bucket", "node", "n_shingles")
+    star = inside.filter("not full").select("node", "component", "n_shingles", F.explode("pivots").alias("pivot")).filter("component <> pivot.component")
+    star = star.filter(near(F.col("n_shingles"), F.col("pivot.n_shingles"))).select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
+    # The largest component of a bucket meets the others and never itself, so the join looks at few more pairs than are open.
+    one, two = inside.filter("full and component <> top").alias("x"), inside.filter("full").alias("y")
+    every = one.join(two, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.top")) | (F.col("x.node") < F.col("y.node")))
+                     & near(F.col("x.n_shingles"), F.col("y.n_shingles"))).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    return star.union(every).distinct(), inside.filter("not full").select("bucket", "node", "n_shingles") if False in kinds else None
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -118,17 +126,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = save(members.join(shared, "bucket"), "members")
     wanted = texts.join(members.select("node").distinct(), "node").select(F.col("first_id").alias("doc_id"))
     sets = save(over_texts(rows.join(wanted, "doc_id", "left_semi"), _set_columns, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
-    links, labels = None, None
+    links, labels = None, texts.select("node", F.col("node").alias("component"))
     for turn in range(PIVOT_ROUNDS + 1):
-        if labels is None:
-            inside = members.withColumn("component", F.col("node"))
-        else:
-            inside = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        inside = members.withColumn("component", F.col("node")) if links is None else members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         pairs, members = _open_pairs(inside, turn == PIVOT_ROUNDS, turn)
+        if pairs is None:
+            break
         found = save(_verified(pairs, sets), "links")
-        links = found if links is None else links.union(found)
-        labels = components(links)
-        if members.limit(1).count() == 0:
+        if found.limit(1).count():
+            links = found if links is None else links.union(found)
+            labels = components(links)
+        if members is None:
             break
     merged = texts.join(labels, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
     least = merged.groupBy("component").agg(F.min("first_id").alias("component_id"))
