@@ -40,9 +40,6 @@ class RunLog:
             self._committed = {run: attempt for run, (_, attempt) in marks.items()}
         return self._committed
 
-    def is_committed(self, run: int) -> bool:
-        return run in self.committed()
-
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
 

@@ -107,3 +107,18 @@ def test_late_alerts_are_emitted_once_across_restarts(spark, inputs):
     streams.stream_late_message_alerts(spark, source, out, ckpt).awaitTermination()
     got = spark.read.parquet(out)
     assert same(got, streams.late_message_alerts(landing))
+
+
+def test_new_checkpoint_on_an_old_output_loses_and_repeats_nothing(spark, inputs):
+    _, orders, landing = inputs
+    source, hourly, quality = (scratch_dir(spark, n) for n in ("landing", "hourly", "quality"))
+    late = F.col("arrived_at") > landing.agg(F.min("arrived_at")).first()[0]
+    for part in (landing.where(~late), landing.where(late)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        # Every pass starts from a checkpoint of its own and is given all files again.
+        streams.stream_hourly_city_counts(spark, source, hourly, scratch_dir(spark, "ckpt")).awaitTermination()
+        streams.stream_drop_quality(spark, source, quality, scratch_dir(spark, "ckpt")).awaitTermination()
+    once = scratch_dir(spark, "once")
+    streams.stream_hourly_city_counts(spark, source, once, scratch_dir(spark, "ckpt")).awaitTermination()
+    assert same(streams.hourly_city_counts(spark, hourly, orders), streams.hourly_city_counts(spark, once, orders))
+    assert same(streams.drop_quality_results(spark, quality), streams.drop_quality(landing))
