@@ -14,10 +14,12 @@ from llm.tables import documents, text_rows
 
 SPACES = r"[\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
+# N-grams are taken over runs of letters and digits and runs of other signs, so that "word###" counts as the word and the signs.
+PIECES = r"[\x20\x09-\x0D]+|(?U:\b)"
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 16384
 TRUSTED_DOCUMENTS = 20_000
-LEAST_SCORE = -0.5
+LEAST_SCORE = -0.1
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
@@ -53,18 +55,13 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
     return placed.withColumn("n_repeat_words", F.aggregate(_indexes(F.size("places")), F.lit(0).cast("long"), added)).drop("ordered", "places")
 
 
-def ending_codes(parts: Column) -> Column:
-    """Hash of every word's last two characters, which carry both its ending and any signs after it."""
-    return F.transform(parts, lambda word: F.xxhash64(F.substring(word, -2, 2)))
-
-
-def pair_bucket(ending: Column, following: Column) -> Column:
-    return F.pmod(F.shiftrightunsigned(ending, 1).bitwiseXOR(following), F.lit(BUCKETS)).cast("int")
-
-
-def pair_buckets(endings: Column) -> Column:
-    """Hash bucket of every two-word n-gram of endings; the last word pairs with nothing."""
-    return F.transform(endings, lambda ending, i: pair_bucket(ending, F.coalesce(F.get(endings, i + 1), F.lit(0).cast("long"))))
+def ngram_buckets(text: Column) -> Column:
+    """Hash bucket of every piece of a text, alone and with the piece after it."""
+    codes = F.transform(F.filter(F.split(text, PIECES), lambda piece: piece != ""), lambda piece: F.xxhash64(piece))
+    bucket = lambda code: F.pmod(code, F.lit(BUCKETS)).cast("int")
+    # Shifting the first code keeps "a b" and "b a" apart; the last piece pairs with nothing.
+    pair = lambda code, following: bucket(F.shiftrightunsigned(code, 1).bitwiseXOR(following))
+    return F.transform(F.array(codes), lambda found: F.concat(F.transform(found, bucket), F.transform(_indexes(F.size(found) - 1), lambda i: pair(found[i], found[i + 1]))))[0]
 
 
 def bucket_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -73,10 +70,7 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     The counts of the raw side cover every document. The table has BUCKETS numbers at any
     corpus size.
     """
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        endings = rows.select(ending_codes(word_list(F.col("text"))).alias("endings"))
-        return endings.select(F.explode(pair_buckets(F.col("endings"))).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
-
+    counted = lambda rows, name: rows.select(F.explode(ngram_buckets(F.col("text"))).alias("bucket")).groupBy("bucket").agg(F.count("*").alias(name))
     ids = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     target = counted(docs.join(F.broadcast(ids), "doc_id", "left_semi"), "target")
@@ -98,16 +92,16 @@ def quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     # BUCKETS numbers, whatever the corpus: they travel with the plan as one constant.
     numbers = bucket_weights(rows, trusted).first()["weights"]
     weights = F.split(F.lit(",".join(f"{x:.6f}" for x in numbers)), ",").cast("array<double>")
-    text, endings = F.col("text"), F.col("endings")
+    text, buckets = F.col("text"), F.col("buckets")
     without = lambda signs: sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(sign), F.lit(""))) for sign in signs)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     listed = rows.withColumn("parts", word_list(text)).withColumn("lines", lines)
-    coded = listed.select("doc_id", text, "lines", F.size("parts").cast("long").alias("n_words"), F.transform("parts", lambda word: F.xxhash64(word)).alias("codes"), ending_codes(F.col("parts")).alias("endings"))
-    total = F.aggregate(pair_buckets(endings), F.lit(0.0), lambda total, bucket: total + weights[bucket])
+    coded = listed.select("doc_id", text, "lines", F.size("parts").cast("long").alias("n_words"), F.transform("parts", lambda word: F.xxhash64(word)).alias("codes"), ngram_buckets(text).alias("buckets"))
+    total = F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + weights[bucket])
     scored = with_repeated_words(coded).select(
         "doc_id", "n_words", (F.length(text) - without(BLANKS)).cast("long").alias("word_chars"), without(SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        F.when(F.col("n_words") == 0, 0.0).otherwise(total / F.greatest("n_words", F.lit(1))).alias("score"))
+        F.when(F.size(buckets) == 0, 0.0).otherwise(total / F.greatest(F.size(buckets), F.lit(1))).alias("score"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return scored.withColumn("base_failed", failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & (F.col("score") >= LEAST_SCORE)).alias("kept"), "score")

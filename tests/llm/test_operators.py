@@ -148,6 +148,15 @@ def test_quality_statistics_equal_brute_force(spark):
         assert (got[i].n_words, got[i].word_chars, got[i].n_symbols, got[i].n_dup_lines, got[i].n_repeat_words) == (len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
 
 
+def test_quality_tells_words_with_like_endings_apart(spark):
+    # The junk is made up for the test: other words that end as the trusted ones do.
+    good = [(i, prose(i, 80)) for i in range(60)]
+    junk = [(100 + i, " ".join(f"xq{i % 3}{word[-2:]}" for word in prose(i, 80).split())) for i in range(20)]
+    got = {r.doc_id: r for r in quality_rules.quality_rules(table(spark, good + junk), table(spark, good)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert {i for i, r in got.items() if r.kept} == {i for i, _ in good}
+
+
 def test_repeated_lines_go_and_can_be_put_back(spark):
     line = prose(1, 60)
     texts = {1: f"{prose(2, 9)}\n{line}", 2: f"{line}\n{prose(3, 9)}\n{line.upper()}"}
