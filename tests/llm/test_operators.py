@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import itertools
 import random
@@ -99,6 +100,22 @@ def test_secrets_in_nested_layers():
     assert secrets.secrets("secret: token: abcdefgh")[0] == []
 
 
+def test_secrets_in_layers_of_any_encoding_and_size():
+    # Made up for the test.
+    secret = "token: madeup9999"
+    encoded = lambda data: base64.b64encode(data).decode()
+    filler = b"nothing to see here, " * (70 * 2**20 // 21)
+    layers = [f"\u00a0{secret}".encode(), f"\ufeff{secret}".encode(), f"\f\x1b\0{secret}".encode(), f"caf\xe9 {secret}".encode("latin-1"), secret.encode("utf-16"), secret.encode("utf-16-be"),
+              gzip.compress(b"first") + gzip.compress(secret.encode()), bz2.compress(b"first") + bz2.compress(secret.encode()), gzip.compress(filler + secret.encode()), gzip.compress(gzip.compress(filler + secret.encode()))]
+    for data in layers:
+        assert secrets.secrets(f"see {encoded(data)} there")[1] == [(4, 0, 4 + len(encoded(data)))]
+    # Across the border of two pieces, and across two lines of text that is not UTF-8.
+    border = filler[: secrets.PIECE - 8] + b" " + secret.encode() + filler[: secrets.PIECE]
+    assert secrets.masked(encoded(gzip.compress(border))) == "[SECRET]"
+    text = encoded(b"\xe9" * 50 + secret.encode() + b"\xe9" * 50)
+    assert secrets.masked(f"{text[:76]}\n{text[76:]}") == "[SECRET]"
+
+
 def test_benchmark_items_with_edits(spark):
     draw, texts, items = random.Random(2), [], [(i, prose(100 + i, 16 + i)) for i in range(30)]
     for i, text in items:
