@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from llm.page_layouts import labelled_layouts
 from llm.tables import documents, over_texts
 
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -140,7 +141,7 @@ def layouts(html: str, seed: int) -> Iterator[str]:
     """
     draw = np.random.default_rng(seed)
     pick = lambda *x: x[draw.integers(len(x))]
-    quoted = re.findall(r"<p>([^<]{20,})", html) or ["Thanks for this."]
+    quoted = re.findall(r"(?i)<p>([^<]{20,})", html) or ["Thanks for this."]
     for number in range(LAYOUTS):
         holder = "article" if number == 0 else pick("article", "main", "div class='post-content'", "div id='content'", "section class='entry'", "div class='story-body'", "div")
         extra = {
@@ -151,11 +152,12 @@ def layouts(html: str, seed: int) -> Iterator[str]:
         } if number else dict.fromkeys(("top", "in", "after"), "")
         made = {k: re.sub(r"^<(\w+)", rf"<\1 {MARK}='0'", re.sub(r"\{\}", lambda _: pick(*quoted), v)) for k, v in extra.items()}
         end = f"</{holder.split()[0]}>"
-        page = re.sub(r"<article\b[^>]*>", lambda _: made["top"] + f"<{holder} {MARK}='1'>", html)
-        page = page.replace("</article>", (made["in"] + end if draw.random() < 0.5 else end) + made["after"])
+        page = re.sub(r"(?i)<article\b[^>]*>", lambda _: made["top"] + f"<{holder} {MARK}='1'>", html)
+        closed = (made["in"] + end if draw.random() < 0.5 else end) + made["after"]
+        page = re.sub(r"(?i)</article\s*>", lambda _: closed, page)
         if number:
-            page = re.sub(r"<(/?)nav\b", lambda m: f"<{m[1]}nav" if number == 1 else f"<{m[1]}div" + ("" if m[1] else " class='menu'"), page)
-            page = re.sub(r"<(/?)footer\b", lambda m: f"<{m[1]}footer" if number < 3 else f"<{m[1]}div" + ("" if m[1] else " id='footer'"), page)
+            page = re.sub(r"(?i)<(/?)nav\b", lambda m: f"<{m[1]}nav" if number == 1 else f"<{m[1]}div" + ("" if m[1] else " class='menu'"), page)
+            page = re.sub(r"(?i)<(/?)footer\b", lambda m: f"<{m[1]}footer" if number < 3 else f"<{m[1]}div" + ("" if m[1] else " id='footer'"), page)
         yield page
 
 
@@ -223,9 +225,13 @@ def train(pages: list[list[Block]], steps: int = 200, shrink: float = 2e-5) -> B
 
 
 def labelled_pages(pages: DataFrame) -> list[list[Block]]:
-    """Blocks of a bounded sample of pages that mark their article, each in several layouts."""
-    sample = pages.filter(F.col("html").contains("<article")).select("html").orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES).collect()
-    return [blocks(page) for seed, row in enumerate(sample) for page in layouts(row["html"], seed)]
+    """Blocks of a bounded sample of pages that mark their article, each in several layouts.
+
+    Where the table has fewer such pages than the bound, stored layouts take their places.
+    """
+    sample = pages.filter(F.col("html").rlike(r"(?i)<article[\s>]")).select("html").orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES).collect()
+    own = [blocks(page) for seed, row in enumerate(sample) for page in layouts(row["html"], seed)]
+    return own + [blocks(page) for page in labelled_layouts(LAYOUTS * (TRAINING_PAGES - len(sample)))]
 
 
 def main_text(html: str, model: BlockField) -> str:
@@ -248,6 +254,6 @@ def extract(pages: DataFrame, model: BlockField) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Main text of the pages table, by a field trained on pages of the same table."""
+    """Main text of the pages table, by a field trained on pages of the same table and, where few mark their article, on stored layouts."""
     pages = documents(spark, folder, "pages")
     return extract(pages, train(labelled_pages(pages)))

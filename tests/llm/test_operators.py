@@ -143,6 +143,16 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.main_text("", model) == ""
 
 
+def test_main_text_of_tables_without_article_elements(spark):
+    text = lambda i: [prose(i + 100, 5)] + [f"{prose(i * 9 + k, 8 + 9 * k)}." for k in range(4)]
+    inner = lambda i: f"<h1>{text(i)[0]}</h1>" + "".join(f"<p>{x}</p>" for x in text(i)[1:])
+    page = lambda i, start, end: f"<html><body><div class='nav'><ul><li><a href='/'>{prose(i, 1)}</a></li></ul></div>{start}{inner(i)}{end}<div class='footer'>&copy; {prose(i + 300, 3)}</div></body></html>"
+    for start, end in (("<div class='content'>", "</div>"), ("<div>", "</div>"), ("<ARTICLE>", "</ARTICLE>")):
+        pages = spark.createDataFrame([(i, "", page(i, start, end)) for i in range(10)], "page_id long, url string, html string")
+        got = main_text.extract(pages, main_text.train(main_text.labelled_pages(pages))).collect()
+        assert {r.page_id: r.text for r in got} == {i: "\n".join(text(i)) for i in range(10)}
+
+
 def test_mix_meets_targets_and_blocks_hold_what_sizes_say(spark):
     docs = table(spark, [(i, prose(i, 40 + i)) for i in range(300)])
     sizes = mixing.mix_sizes(docs).collect()
