@@ -11,29 +11,53 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, LongType, StringType
 
-# JSON number types a VARIANT reports for numbers that are not integers.
-_FRACTIONAL = r"^(DOUBLE|FLOAT|DECIMAL\(\d+,[1-9]\d*\))$"
-_INTEGRAL = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"
+# JSON number types a VARIANT reports. A number written with a fraction (7.0) or beyond 64 bits is no integer.
+INTEGRAL = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
+FRACTIONAL = r"^(DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
 
+# How deep the value of a field may nest.
+MOST_NESTED = 16
 
-def parse_object(record: Column | str) -> Column:
-    """VARIANT of the record when it is a JSON object, else NULL."""
-    rec = F.col(record) if isinstance(record, str) else record
-    v = F.try_parse_json(rec)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+# JSON text in patterns that never step back, so they take time in proportion to the text.
+_STRING = r'"(?:[^"\\\r\n]++|\\.)*+"'
+_SCALAR = r'[^\s,:"{}\[\]]++'
+
+
+def _value_pattern(depth: int) -> str:
+    nested = "(?!)"
+    for _ in range(depth):
+        nested = rf"[{{\[](?:[\s,:]++|{_STRING}|{_SCALAR}|{nested})*+[}}\]]"
+    return f"(?:{_STRING}|{_SCALAR}|{nested})"
+
+
+_VALUE = _value_pattern(MOST_NESTED)
+_OBJECT = rf'\{{\s*+(?:{_STRING}\s*+:\s*+{_VALUE}\s*+(?:,\s*+(?=")|(?=\}})))*+\}}'
+_ENDS = r"\s*+(?:,|\]?\s*+\z)"
+# A whole value up to the next comma or the array's end. Anything else is one broken record that
+# goes on to the next whole object, to a line that starts without indentation, or to the end.
+_RECORD = (rf"(?s)(?:{_OBJECT}|{_STRING}|{_SCALAR})(?={_ENDS})"
+           rf"|(?!\]\s*+\z)[^\s,].*?(?=\s*+,\s*+{_OBJECT}{_ENDS}|\s*+,[ \t]*+\r?\n(?=[^\s\"}}\]])|\s*+\]?\s*+\z)")
 
 
-def field_value(obj: Column, name: str) -> Column:
-    """The field as a VARIANT: SQL NULL when absent, a VOID variant for JSON null."""
-    return F.variant_get(obj, f"$.{name}", "variant")
+def array_records(text: Column) -> Column:
+    """The elements of a JSON array as an array of texts, each exactly as written.
 
+    Quotes and brackets part the elements, so line ends and indentation don't matter. A record
+    that was cut off anywhere costs only itself.
+    """
+    return F.regexp_extract_all(F.regexp_replace(text, r"^\uFEFF?\s*+\[", ""), F.lit(_RECORD), 0)
 
-def variant_type(obj: Column, name: str) -> Column:
-    """Raw VARIANT type name of a field (NULL when absent, 'VOID' for JSON null).
 
-    Select this once per field and derive kinds from the selected column; repeating
-    the whole expression per use bloats generated code."""
-    return F.schema_of_variant(field_value(obj, name))
+def parse_object(record: Column | str) -> Column:
+    """VARIANT of the record when it is one JSON object and nothing else, else NULL."""
+    rec = F.col(record) if isinstance(record, str) else record
+    return F.when(rec.rlike(rf"(?s)^\s*+{_OBJECT}\s*+\z"), F.try_parse_json(rec))
+
+
+def written_value(record: Column, name: str) -> Column:
+    """The number or boolean of a field of an object, exactly as the record writes it."""
+    before = rf"(?:\s*+{_STRING}\s*+:\s*+{_VALUE}\s*+,)*?"
+    return F.regexp_extract(record, rf'(?s)^\s*+\{{{before}\s*+"{name}"\s*+:\s*+({_SCALAR})', 1)
 
 
 def field_types(obj: Column) -> Column:
@@ -50,31 +74,24 @@ def kind_of_type(t: Column) -> Column:
             .when(t == "VOID", "null")
             .when(t == "STRING", "string")
             .when(t == "BOOLEAN", "boolean")
-            .when(t.rlike(_INTEGRAL), "integer")
-            .when(t.rlike(_FRACTIONAL), "number")
+            .when(t.rlike(INTEGRAL), "integer")
+            .when(t.rlike(FRACTIONAL), "number")
             .when(t.startswith("OBJECT"), "object")
             .when(t.startswith("ARRAY"), "array")
             .otherwise("other"))
 
 
-def json_type(obj: Column, name: str) -> Column:
-    """Coarse JSON type of a field (see ``kind_of_type``)."""
-    return kind_of_type(variant_type(obj, name))
-
-
-def typed_field(obj: Column, name: str, data_type: DataType, kind: Column | None = None) -> Column:
+def typed_field(obj: Column, record: Column, name: str, data_type: DataType, kind: Column) -> Column:
     """Field value under its declared type; a value of another JSON type is NULL,
-    except that numbers and booleans in text fields keep their JSON text.
-    ``kind`` is the field's already computed coarse type, when available."""
-    kind = json_type(obj, name) if kind is None else kind
-    value = field_value(obj, name)
+    except that numbers and booleans in text fields keep their JSON text. ``obj`` is the
+    parsed ``record`` and ``kind`` the field's coarse type."""
     if isinstance(data_type, LongType):
         return F.when(kind == "integer", F.try_variant_get(obj, f"$.{name}", "bigint"))
     if isinstance(data_type, BooleanType):
         return F.when(kind == "boolean", F.variant_get(obj, f"$.{name}", "boolean"))
     if isinstance(data_type, StringType):
         return (F.when(kind == "string", F.variant_get(obj, f"$.{name}", "string"))
-                .when(kind.isin("integer", "number", "boolean"), F.to_json(value)))
+                .when(kind.isin("integer", "number", "boolean"), written_value(record, name)))
     raise ValueError(f"unsupported declared type {data_type}")
 
 

@@ -422,8 +422,11 @@ def write_report_csv_local_zone(spark: SparkSession, folder: str, zone: str = "+
 def checked_conversation_report(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """All 59 rule results; the report is written only when every rule passes."""
     dest = dest or scratch_dir(spark, "checked-report")
-    return batch.run_checked(_m(spark, folder), _o(spark, folder), tables.city_codes(spark, folder),
-                             tables.order_stages(spark, folder), dest)
+    try:
+        return batch.run_checked(_m(spark, folder), _o(spark, folder), tables.city_codes(spark, folder),
+                                 tables.order_stages(spark, folder), dest)
+    except batch.QualityGateFailed as failed:
+        return failed.results
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:

@@ -1,10 +1,8 @@
 """JSON drop files: reading records under declared schemas, and writing drops.
 
-A drop file holds one JSON array of records. Records of the array start at the
-beginning of a line and are separated by ``,`` + newline; a record may continue
-over indented lines. Every record is parsed on its own, so one truncated record
-is set aside without losing the rest of its file. Nothing is inferred: each field
-is taken only when its JSON type matches the declared schema.
+A drop file holds one JSON array of records, in any layout. Every record is parsed on
+its own, so one truncated record is set aside without losing the rest of its file.
+Each field is taken only when its JSON type matches the declared schema.
 """
 
 from __future__ import annotations
@@ -15,18 +13,12 @@ from pyspark.sql.types import StructType
 
 from parley.functions import sqltext as sql
 from parley.functions.json_values import (
-    declared_kind, field_types, kind_of_type, parse_object, typed_field,
+    FRACTIONAL, INTEGRAL, array_records, declared_kind, field_types, kind_of_type, parse_object, typed_field,
 )
 from parley.schemas import (
     MESSAGE_PREFIX, MESSAGE_SCHEMA, ORDER_PREFIX, ORDER_SCHEMA,
 )
 
-# Separator between two records of a drop file: a comma ending a line, followed by
-# a line that does not continue the previous record (indented key lines do).
-RECORD_SEPARATOR = r",\n(?=[ \t]*[^ \t\"\n])"
-_ARRAY_OPEN = r"^\s*\[[ \t]*\n?"
-_ARRAY_CLOSE = r"\n?[ \t]*\]\s*$"
-
 
 def present(value: Column) -> Column:
     """Generator keeping a row only where ``value`` is not NULL, with that value.
@@ -42,22 +34,26 @@ def _records_of_kind(landing: DataFrame, prefix: str) -> DataFrame:
     return landing.where(F.col("file_name").startswith(prefix))
 
 
-def parse_records(landing: DataFrame, schema: StructType) -> DataFrame:
+def parse_records(landing: DataFrame, schema: StructType, with_broken: bool = False) -> DataFrame:
     """Typed rows from landed record text, one per record that is a JSON object.
 
     Keeps ``file_name``, ``record_no`` and ``arrived_at``; a field of the wrong JSON
     type or a JSON null is NULL, extra fields are ignored, text is kept exactly.
+    ``with_broken`` returns all records, with their text as ``record`` and whether it is
+    a JSON object as ``is_object``.
     """
-    obj = landing.select("file_name", "record_no", "arrived_at",
-                         present(parse_object(F.col("record"))).alias("_obj"))
+    parsed = parse_object(F.col("record"))
+    obj = landing.select("file_name", "record_no", "arrived_at", "record",
+                         (F.explode(F.array(parsed)) if with_broken else present(parsed)).alias("_obj"))
     o = F.col("_obj")
     # Field types are computed once per record, then used to pick or null each value.
     typed = obj.select("*", field_types(o).alias("_types"))
     kinds = typed.select("*", *[kind_of_type(F.element_at("_types", F.lit(f.name))).alias(f"_k_{f.name}")
                                 for f in schema.fields])
-    fields = [typed_field(o, f.name, f.dataType, F.col(f"_k_{f.name}")).alias(f.name)
+    fields = [typed_field(o, F.col("record"), f.name, f.dataType, F.col(f"_k_{f.name}")).alias(f.name)
               for f in schema.fields]
-    return kinds.select(*fields, "file_name", "record_no", "arrived_at")
+    broken = ["record", o.isNotNull().alias("is_object")] if with_broken else []
+    return kinds.select(*fields, "file_name", "record_no", "arrived_at", *broken)
 
 
 def read_message_drops(landing: DataFrame) -> DataFrame:
@@ -104,16 +100,8 @@ def read_drop_files(spark: SparkSession, source: str, prefix: str) -> DataFrame:
              .select(F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_modification_time").alias("arrived_at"),
                      F.col("value")))
-    body = F.regexp_replace(F.regexp_replace("value", _ARRAY_OPEN, ""), _ARRAY_CLOSE, "")
-    split = F.when(F.trim(body) != "", F.split(body, RECORD_SEPARATOR))
-    # Splitting keeps a record's text as it is and loses only a truncated record, but it needs one
-    # record per line or indented ones. A valid array of another layout is taken apart as JSON.
-    whole = files.select("file_name", "arrived_at", split.alias("split"), F.from_json("value", "array<string>").alias("whole"))
-    parts = whole.select("file_name", "arrived_at", F.when(F.size("whole") != F.size("split"), F.col("whole"))
-                         .otherwise(F.col("split")).alias("parts"))
-    return parts.select("file_name", F.posexplode("parts").alias("record_no", "record"),
-                        "arrived_at").select(
-        "file_name", F.col("record_no").cast("bigint"), "record", "arrived_at")
+    return (files.select("file_name", F.posexplode(array_records(F.col("value"))).alias("record_no", "record"), "arrived_at")
+            .select("file_name", F.col("record_no").cast("bigint"), "record", "arrived_at"))
 
 
 def read_all_drops(spark: SparkSession, source: str, prefix: str,
@@ -166,6 +154,14 @@ def write_drop_files(df: DataFrame, text: Column, dest: str, file_column: str,
     _promote_partition_files(spark, staging, dest)
 
 
+def write_file_texts(files: DataFrame, dest: str) -> None:
+    """Write each row's ``text`` as the file ``name`` under ``dest``."""
+    staging = f"{dest.rstrip('/')}/_staging"
+    (files.select(F.col("name").alias("_file"), F.col("text").alias("value")).repartition("_file")
+     .write.mode("errorifexists").partitionBy("_file").text(staging))
+    _promote_partition_files(files.sparkSession, staging, dest)
+
+
 def write_json_drops(table: DataFrame, fields: list[str], dest: str,
                      file_column: str = "source_file") -> DataFrame:
     """Write a landed table back out as drop files named by ``file_column``, each one
@@ -194,7 +190,10 @@ def _promote_partition_files(spark: SparkSession, staging: str, dest: str) -> No
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file under {name}, found {len(parts)}")
         file_name = unescape(name[len("_file="):])
-        fs.rename(parts[0].getPath(), jvm.org.apache.hadoop.fs.Path(target, file_name))
+        path = jvm.org.apache.hadoop.fs.Path(target, file_name)
+        # Some file systems answer a failed move with false instead of an error, others replace the file.
+        if fs.exists(path) or not fs.rename(parts[0].getPath(), path):
+            raise FileExistsError(f"could not move {file_name} to {dest}; its records stay under {staging}")
     fs.delete(root, True)
 
 
@@ -273,8 +272,8 @@ def infer_drop_schema(landing: DataFrame) -> DataFrame:
         "SELECT r.kind, e.key AS field, schema_of_variant(e.value) AS vtype "
         "FROM {recs} AS r, LATERAL variant_explode(r.obj) AS e", recs=recs)
     vt = F.col("vtype")
-    integral = vt.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$")
-    numeric = integral | vt.rlike(r"^(DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$")
+    integral = vt.rlike(INTEGRAL)
+    numeric = integral | vt.rlike(FRACTIONAL)
     agg = entries.groupBy("kind", "field").agg(
         F.count(F.lit(1)).alias("records_with_field"),
         F.count_if(vt != "VOID").alias("_values"),

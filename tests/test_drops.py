@@ -4,11 +4,14 @@ write → read round trip."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from parley.functions.json_values import array_records
 from parley.schemas import LANDING_SCHEMA, MESSAGE_FIELDS, ORDER_FIELDS
 from parley.session import scratch_dir
 from parley.sources import drops, tables
@@ -93,3 +96,52 @@ def test_any_layout_of_a_json_array_gives_all_records(spark, tmp_path, text):
     (tmp_path / "orders_2024_01_31_00_00_00.json").write_bytes(text.encode())
     got = drops.read_orders(spark, str(tmp_path)).select("orderId", "cityCode").collect()
     assert sorted(map(tuple, got)) == [(1, "MAD"), (2, "BCN")]
+
+
+def records_of(spark, texts):
+    """The elements found in each text, in order."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, value string").orderBy("n")
+    return [r.found for r in rows.select(array_records(F.col("value")).alias("found")).collect()]
+
+
+def made_up_record(draw, n, nested):
+    """A record made up for the test, with quotes, brackets and commas inside its texts."""
+    found = {"app": draw.choice(["Courier iOS", 'a"b', "x},{", "[1,{", "é\\", "\n", 5, 1.5]), "ok": draw.choice([1, None, True]), "orderId": n}
+    return found | ({"extra": draw.choice([{"a": [1, {"b": "]}"}]}, [], {}, [{"orderId": 1}, {"orderId": 2}]])} if nested else {})
+
+
+def test_arrays_are_taken_apart_in_every_layout(spark):
+    draw = random.Random(1)
+    arrays = [[made_up_record(draw, n, n % 2) for n in range(draw.randint(0, 6))] for _ in range(120)]
+    layouts = [{}, {"indent": 2}, {"indent": "\t"}, {"separators": (",", ":")}]
+    texts = [json.dumps(a, **layouts[n % 4]) for n, a in enumerate(arrays)]
+    texts += ["[\r\n" + ",\r\n".join(map(json.dumps, a)) + "\r\n]\r\n" for a in arrays]
+    assert [[json.loads(r) for r in found] for found in records_of(spark, texts)] == arrays + arrays
+
+
+def test_a_record_cut_off_anywhere_costs_only_itself_in_every_layout(spark):
+    draw = random.Random(2)
+    texts, expected = [], []
+    for n in range(400):
+        records = [json.dumps(made_up_record(draw, k, False)) for k in range(4)]
+        cut = draw.randrange(4)
+        records[cut] = records[cut][:draw.randrange(1, len(records[cut]))]
+        texts.append("[" + (",", ", ", ",\n", ",\r\n")[n % 4].join(records) + "]")
+        expected.append([r.rstrip(", ") for r in records])
+    assert [[r.rstrip(", ") for r in found] for found in records_of(spark, texts)] == expected
+
+
+def test_numbers_in_text_fields_keep_their_text_and_objects_stand_alone(spark):
+    texts = ['{"orderId": 7.0, "cityCode": 12.50}', '{"x": {"cityCode": 1}, "cityCode": 1e3, "orderId": 8}', '{"orderId": 9, "cityCode": "MAD"} trailing', '{"orderId": 9}{"orderId": 9}', '{"orderId": 12345678901234567890, "cityCode": true}']
+    rows = spark.createDataFrame([("orders_x.json", n, text, AT) for n, text in enumerate(texts)], LANDING_SCHEMA)
+    got = {r.record_no: (r.orderId, r.cityCode) for r in drops.read_order_drops(rows).collect()}
+    assert got == {0: (None, "12.50"), 1: (8, "1e3"), 4: (None, "true")}
+    assert {r.record_no: r.reason for r in drops.corrupt_records(rows).collect()} == {0: "wrong_type", 1: "wrong_type", 2: "not_json", 3: "not_json", 4: "wrong_type"}
+
+
+def test_a_drop_file_is_never_replaced(spark):
+    dest = scratch_dir(spark, "drops-again")
+    drops.write_drop_files(landing(spark), F.col("record"), dest, "file_name", ["record_no"])
+    with pytest.raises(FileExistsError):
+        drops.write_drop_files(landing(spark).limit(1), F.col("record"), dest, "file_name", ["record_no"])
+    assert drops.read_drop_files(spark, dest, "").count() == len(RECORDS)
