@@ -79,8 +79,8 @@ def merge_aggregates() -> list[Column]:
     return [
         F.min("first_courier").alias("first_courier"),
         F.min("first_customer").alias("first_customer"),
-        F.sum("n_courier").alias("n_courier"),
-        F.sum("n_customer").alias("n_customer"),
+        F.coalesce(F.sum("n_courier"), F.lit(0)).alias("n_courier"),
+        F.coalesce(F.sum("n_customer"), F.lit(0)).alias("n_customer"),
         F.min("started_at").alias("started_at"),
         F.max("last_at").alias("last_at"),
         F.min("first_key").alias("first_key"),
@@ -95,26 +95,20 @@ def message_state(messages: DataFrame, weight: str | None = None) -> DataFrame:
     return keyed.groupBy("order_id").agg(*state_aggregates(weight))
 
 
-def merge_states(states: DataFrame) -> DataFrame:
-    """Fold several states per order into one."""
-    return states.groupBy("order_id").agg(*merge_aggregates())
-
-
 def order_state(orders: DataFrame) -> DataFrame:
     """Mergeable per-order state of order rows: least city and row count."""
     return normalize_orders(orders)
 
 
-def merge_order_states(states: DataFrame) -> DataFrame:
-    return states.groupBy("order_id").agg(F.min("city_code").alias("city_code"),
-                                          F.sum("order_rows").alias("order_rows"))
-
-
 def report_from_states(msg_state: DataFrame, ord_state: DataFrame) -> DataFrame:
     """Report rows for orders present in both states."""
-    joined = msg_state.join(ord_state.select("order_id", "city_code"), "order_id", "inner")
-    return joined.select(
-        F.col("order_id"), F.col("city_code"),
+    return report_columns(msg_state.join(ord_state.select("order_id", "city_code"), "order_id", "inner"))
+
+
+def report_columns(states: DataFrame, *keep: str) -> DataFrame:
+    """The report's columns from merged states that also carry ``city_code``."""
+    return states.select(
+        *keep, F.col("order_id"), F.col("city_code"),
         F.col("first_courier").alias("first_courier_message"),
         F.col("first_customer").alias("first_customer_message"),
         F.col("n_courier").cast("bigint").alias("num_messages_courier"),

@@ -1,229 +1,200 @@
-"""Incremental report: fold newly arrived records into per-order state and upsert
-the report for the orders they touch, instead of recomputing all history.
-
-State is the mergeable per-order state of ``parley.operators.report`` (role minima,
-counts, extreme times and tie-break keys; least city and order row count). Each run
-appends its delta state and the new report rows of the orders it touched; the
-current report is the latest row per order. What was processed is known by drop file,
-never by hour or batch: a file counts once, whenever it arrives and whoever delivers it
-again. Runs only number the commits in rising order, so the newest state is the highest.
+"""Incremental report: fold newly arrived drop files into a store instead of recomputing all history.
+
+The store keeps, for every drop file, the mergeable per-order state of its records (role minima,
+counts, extreme times and tie-break keys; least city). States of different files merge in any
+order, so the report over all of them needs no log of runs. Every file has a folder of its own
+that is always replaced as a whole: writing a file twice changes nothing, and jobs that
+share a store never overwrite each other's files. A state also lists the records it counts, so a
+file may arrive in several parts, late, repeatedly, or from a stream and an hourly job alike.
+
+Compaction copies all states into a few files sorted by drop file. Later reads take those and
+only the folders written since. Withdrawing files recomputes the orders they name from the
+states of all other files, as minima and maxima can't be subtracted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.utils import AnalysisException
 
 from parley.functions import sqltext as sql
-from parley.functions.time import seconds_apart, utc_hour
-from parley.operators.report import (
-    KEY_TYPE, merge_order_states, merge_states, message_keys, state_aggregates,
-)
-from parley.plans.runlog import RunLog
-from parley.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from parley.functions.time import utc_hour
+from parley.operators.report import KEY_TYPE, merge_aggregates, message_keys, report_columns, state_aggregates
+from parley.schemas import REPORT_COLUMNS
+from parley.session import scratch_dir
 from parley.sources.drops import read_message_drops, read_order_drops
 
-BOOTSTRAP_RUN = 0
-
-# One table per run: ``part`` tells message state ('m'), order state ('o'), upserted
-# report rows ('r') and processed files ('f') apart; the other columns are NULL.
-_STATE_M = StructType([
+# One row per drop file and order. ``messages`` and ``order_rows`` count its records; ``records``
+# lists their positions in the file, or is NULL where the file was counted as a whole.
+STATE_SCHEMA = StructType([
+    StructField("order_id", LongType()),
     StructField("first_courier", TimestampType()), StructField("first_customer", TimestampType()),
     StructField("n_courier", LongType()), StructField("n_customer", LongType()),
     StructField("started_at", TimestampType()), StructField("last_at", TimestampType()),
-    StructField("first_key", KEY_TYPE), StructField("last_key", KEY_TYPE),
-])
-_STATE_O = StructType([StructField("city_code", StringType()), StructField("order_rows", LongType())])
-RUN_SCHEMA = StructType([
-    StructField("part", StringType()), StructField("order_id", LongType()),
-    StructField("m", _STATE_M), StructField("o", _STATE_O),
-    StructField("r", StructType([f for f in REPORT_SCHEMA.fields if f.name != "order_id"])),
-    StructField("file_name", StringType()),
+    StructField("first_key", KEY_TYPE), StructField("last_key", KEY_TYPE), StructField("messages", LongType()),
+    StructField("city_code", StringType()), StructField("order_rows", LongType()),
+    StructField("records", ArrayType(LongType())), StructField("source_file", StringType()),
 ])
+SNAPSHOT_FILES = 64
 
 
-def _pack(df: DataFrame, part: str, keep_run: bool = False) -> DataFrame:
-    """Rows of one part in the shared run layout."""
-    def struct_of(name: str) -> F.Column:
-        fields = RUN_SCHEMA[name].dataType.fields
-        if part != name:
-            return F.lit(None).cast(RUN_SCHEMA[name].dataType).alias(name)
-        return F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]).alias(name)
-    order_id = F.col("order_id") if "order_id" in df.columns else F.lit(None).cast("bigint")
-    file_name = F.col("file_name") if part == "f" else F.lit(None).cast("string")
-    run = [F.col("run").cast("bigint").alias("run")] if keep_run else []
-    return df.select(F.lit(part).alias("part"), order_id.alias("order_id"),
-                     struct_of("m"), struct_of("o"), struct_of("r"), file_name.alias("file_name"), *run)
+def _merged() -> list[F.Column]:
+    """Aggregates that merge several state rows into one, apart from ``records``."""
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("messages", "order_rows")]
+    return [*merge_aggregates(), *counts, F.min("city_code").alias("city_code")]
 
 
-class ReportStore:
-    """Per-order state and the upserted report under one root folder."""
+def file_states(messages: DataFrame, orders: DataFrame) -> DataFrame:
+    """The state of each drop file and order from rows with ``source_file`` and, where the
+    rows are records of a file, ``record_no``."""
+    def positions(df: DataFrame) -> F.Column:
+        return F.collect_list("record_no") if "record_no" in df.columns else F.lit(None).cast("array<long>")
+
+    keep = ("source_file", "record_no") if "record_no" in messages.columns else ("source_file",)
+    keyed = message_keys(messages, keep).where("order_id is not null")
+    of_messages = keyed.groupBy("source_file", "order_id").agg(*state_aggregates(), F.count("*").alias("messages"), positions(messages).alias("records"))
+    of_orders = (orders.where("orderId is not null").groupBy("source_file", F.col("orderId").alias("order_id"))
+                 .agg(F.min("cityCode").alias("city_code"), F.count("*").alias("order_rows"), positions(orders).alias("records")))
+    both = of_messages.unionByName(of_orders, allowMissingColumns=True)
+    return both.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields])
+
+
+def order_states(states: DataFrame) -> DataFrame:
+    """One row per order with the report's columns, each from the records that exist, and
+    whether any message and any order record names it."""
+    merged = states.where("order_id is not null").groupBy("order_id").agg(*_merged())
+    flags = merged.withColumns({"has_messages": F.col("messages") > 0, "has_order": F.col("order_rows") > 0})
+    return report_columns(flags, "has_messages", "has_order").select(*REPORT_COLUMNS, "has_messages", "has_order")
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.log = RunLog(spark, root)
 
-    def _runs(self) -> DataFrame | None:
-        return self.log.read(RUN_SCHEMA)
+def report_of(states: DataFrame) -> DataFrame:
+    """The report over the drop files of these states."""
+    return order_states(states).where("has_messages and has_order").select(*REPORT_COLUMNS)
 
-    def message_state(self) -> DataFrame | None:
-        runs = self._runs()
-        return None if runs is None else merge_states(
-            runs.where(F.col("part") == "m").select("order_id", "m.*"))
 
-    def order_state(self) -> DataFrame | None:
-        runs = self._runs()
-        return None if runs is None else merge_order_states(
-            runs.where(F.col("part") == "o").select("order_id", "o.*"))
+class ReportStore:
+    """The states of all drop files counted so far, below one root folder."""
 
-    def processed_files(self) -> DataFrame | None:
-        runs = self._runs()
-        return None if runs is None else runs.where(F.col("part") == "f").select("file_name")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _table(self, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None
+
+    def _snapshot(self) -> str | None:
+        """The folder of the latest finished compaction."""
+        made = self._table("snapshots")
+        return None if made is None else f"{self.root}/snapshot/{made.orderBy(F.desc('made_at'), 'name').first()['name']}"
+
+    def _written(self) -> list[str]:
+        """Names of all state files in the folders of drop files."""
+        files = self._table("files")
+        return [] if files is None else files.inputFiles()
+
+    def states(self) -> DataFrame:
+        """One row per drop file and order."""
+        snapshot, written = self._snapshot(), self._written()
+        # Spark never reuses the name of a file, so what was written since the snapshot is known by name.
+        copied = {row[0] for row in self.spark.read.parquet(f"{snapshot}/copied").collect()} if snapshot else set()
+        since = [path for path in written if path not in copied]
+        newer = self.spark.createDataFrame([], STATE_SCHEMA)
+        if since:
+            newer = self.spark.read.schema(STATE_SCHEMA).option("basePath", f"{self.root}/files").parquet(*since)
+        if snapshot is None:
+            return newer
+        older = self.spark.read.schema(STATE_SCHEMA).parquet(f"{snapshot}/states")
+        return older.join(newer.select("source_file").distinct(), "source_file", "left_anti").unionByName(newer)
 
     def report(self) -> DataFrame:
-        """Current report: the latest upserted row of every order."""
-        runs = self._runs()
-        if runs is None:
-            return self.spark.createDataFrame([], REPORT_SCHEMA)
-        rows = runs.where(F.col("part") == "r").select(
-            "order_id", F.input_file_name().alias("_f"), "r")
-        run_no = F.regexp_extract("_f", r"/run=(\d+)/", 1).cast("bigint")
-        latest = rows.groupBy("order_id").agg(F.max_by("r", run_no).alias("r"))
-        return latest.select("order_id", "r.*").select(*REPORT_COLUMNS)
-
-    def next_run(self) -> int:
-        """A number above those of all committed runs."""
-        return max(self.log.committed(), default=BOOTSTRAP_RUN) + 1
-
-    def unprocessed(self, landing: DataFrame) -> DataFrame:
-        """Landed records of drop files that no committed run has counted."""
-        done = self.processed_files()
-        return landing if done is None else landing.join(done.distinct(), "file_name", "left_anti")
+        """The current report."""
+        return report_of(self.states())
+
+    def _replace(self, states: DataFrame) -> None:
+        (states.repartition("source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("source_file").parquet(f"{self.root}/files"))
+
+    def add_tables(self, messages: DataFrame, orders: DataFrame) -> None:
+        """Count the rows of landed tables, whose drop files are complete, in one large write."""
+        copied, added = self._written(), file_states(messages, orders)
+        self._copy(self.states().join(added.select("source_file").distinct(), "source_file", "left_anti").unionByName(added), copied)
 
     def fold(self, landing: DataFrame) -> bool:
-        """Fold the drop files not yet processed into the state and upsert the report rows
-        of the orders they touch, in one write. Returns whether there were any."""
-        fresh = self.unprocessed(landing)
-        run = F.lit(self.next_run()).cast("bigint")
-        files = fresh.select("file_name").distinct().withColumn("run", run)
-        return bool(catch_up(self, read_message_drops(fresh), read_order_drops(fresh), run, run, files))
-
-
-def catch_up(store: "ReportStore", messages: DataFrame, orders: DataFrame,
-             run_of_messages: F.Column, run_of_orders: F.Column,
-             files: DataFrame | None = None) -> list[int]:
-    """Apply many pending runs in one job, with the same result and layout as applying
-    them one by one in run order.
-
-    Deltas are aggregated per (run, order); the state of an order as of each run is a
-    running merge over its runs (a window over at most one row per run, however many
-    messages the order has); report rows are emitted for every (run, order) touched.
-    Already committed runs are left out. Returns the runs written.
-    """
-    done = sorted(store.log.committed())
-    m = messages.withColumn("run", run_of_messages)
-    o = orders.withColumn("run", run_of_orders)
-    if done:
-        m = m.where(~F.col("run").isin(done))
-        o = o.where(~F.col("run").isin(done))
-    keyed = message_keys(m, ("run",)).where(F.col("order_id").isNotNull())
-    delta_m = keyed.groupBy("run", "order_id").agg(*state_aggregates())
-    delta_o = (o.where(F.col("orderId").isNotNull())
-               .groupBy("run", F.col("orderId").alias("order_id"))
-               .agg(F.min("cityCode").alias("city_code"), F.count(F.lit(1)).alias("order_rows")))
-    delta_m = delta_m.persist()
-    delta_o = delta_o.persist()
-    runs = sorted(r.run for r in delta_m.select("run").union(delta_o.select("run")).distinct().collect())
-    if files is not None:
-        files_runs = [r.run for r in files.select("run").distinct().collect()]
-        runs = sorted(set(runs) | {r for r in files_runs if r not in done})
-    if not runs:
-        return []
-    # Merge prior committed state with the pending deltas, per (run, order).
-    both = (delta_m.select("run", "order_id", F.struct(*delta_m.columns[2:]).alias("ms"),
-                           F.lit(None).cast(_STATE_O).alias("os"))
-            .unionByName(delta_o.select("run", "order_id", F.lit(None).cast(_STATE_M).alias("ms"),
-                                        F.struct("city_code", "order_rows").alias("os"))))
-    old_m, old_o = store.message_state(), store.order_state()
-    if old_m is not None:
-        touched = both.select("order_id").distinct()
-        prior_m = old_m.join(touched, "order_id", "left_semi")
-        both = both.unionByName(prior_m.select(F.lit(-1).cast("bigint").alias("run"), "order_id",
-                                               F.struct(*prior_m.columns[1:]).alias("ms"),
-                                               F.lit(None).cast(_STATE_O).alias("os")))
-    if old_o is not None:
-        touched = both.select("order_id").distinct()
-        prior_o = old_o.join(touched, "order_id", "left_semi")
-        both = both.unionByName(prior_o.select(F.lit(-1).cast("bigint").alias("run"), "order_id",
-                                               F.lit(None).cast(_STATE_M).alias("ms"),
-                                               F.struct("city_code", "order_rows").alias("os")))
-    per_run = both.groupBy("run", "order_id").agg(
-        F.min("ms.first_courier").alias("first_courier"), F.min("ms.first_customer").alias("first_customer"),
-        F.sum("ms.n_courier").alias("n_courier"), F.sum("ms.n_customer").alias("n_customer"),
-        F.min("ms.started_at").alias("started_at"), F.max("ms.last_at").alias("last_at"),
-        F.min("ms.first_key").alias("first_key"), F.max("ms.last_key").alias("last_key"),
-        F.count("ms").alias("_has_m"),
-        F.min("os.city_code").alias("city_code"), F.sum("os.order_rows").alias("order_rows"),
-        F.count("os").alias("_has_o"))
-    upto = Window.partitionBy("order_id").orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_run.select(
-        "run", "order_id",
-        *[F.min(c).over(upto).alias(c) for c in ("first_courier", "first_customer", "started_at", "first_key")],
-        *[F.max(c).over(upto).alias(c) for c in ("last_at", "last_key")],
-        *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(c) for c in ("n_courier", "n_customer")],
-        F.sum("_has_m").over(upto).alias("_seen_m"),
-        F.min("city_code").over(upto).alias("city_code"),
-        F.sum("_has_o").over(upto).alias("_seen_o")).where(F.col("run") >= 0)
-    ready = cum.where((F.col("_seen_m") > 0) & (F.col("_seen_o") > 0))
-    changes = _report_rows(ready)
-    parts = [_pack(delta_m, "m", keep_run=True), _pack(delta_o, "o", keep_run=True),
-             _pack(changes, "r", keep_run=True)]
-    if files is not None:
-        parts.append(_pack(files.where(~F.col("run").isin(done)) if done else files, "f", keep_run=True))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    attempts = {run: store.log.new_attempt() for run in runs}
-    attempt_of = F.element_at(F.create_map(*[x for run, a in attempts.items()
-                                             for x in (F.lit(run), F.lit(a))]), F.col("run"))
-    (out.withColumn("attempt", attempt_of)
-     .write.mode("append").partitionBy("run", "attempt").parquet(store.log.root))
-    for run in runs:
-        store.log.commit(run, attempts[run])
-    delta_m.unpersist()
-    delta_o.unpersist()
-    return runs
-
-
-def _report_rows(state: DataFrame) -> DataFrame:
-    """Report columns from a merged message state that also carries ``city_code``."""
-    return state.select(
-        "run", "order_id", "city_code",
-        F.col("first_courier").alias("first_courier_message"),
-        F.col("first_customer").alias("first_customer_message"),
-        F.col("n_courier").cast("bigint").alias("num_messages_courier"),
-        F.col("n_customer").cast("bigint").alias("num_messages_customer"),
-        F.col("first_key.sender_type").alias("first_message_by"),
-        F.col("started_at").alias("conversation_started_at"),
-        F.col("last_at").alias("last_message_time"),
-        F.col("last_key.order_stage").alias("last_message_order_stage"),
-        seconds_apart("first_courier", "first_customer").alias("first_response_time_delay_seconds"))
-
-
-def bootstrap(store: ReportStore, messages: DataFrame, orders: DataFrame) -> bool:
-    """Seed the store with the already landed tables as run 0."""
-    files = (messages.select(F.col("source_file").alias("file_name"))
-             .unionByName(orders.select(F.col("source_file").alias("file_name")))
-             .distinct().withColumn("run", F.lit(BOOTSTRAP_RUN).cast("bigint")))
-    zero = F.lit(BOOTSTRAP_RUN).cast("bigint")
-    return bool(catch_up(store, messages, orders, zero, zero, files))
+        """Count all landed records that are not counted yet. Returns whether there were any."""
+        # One name for each drop file at hand; their folders are then all that is read.
+        names = [row[0] for row in landing.select("file_name").distinct().collect()]
+        known = self.states().where(F.col("source_file").isin(names))
+        counted = known.select("source_file", F.explode_outer("records").alias("record_no"))
+
+        def fresh(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumnRenamed("file_name", "source_file")
+            whole = counted.where("record_no is null").select("source_file").distinct()
+            return rows.join(whole, "source_file", "left_anti").join(counted, ["source_file", "record_no"], "left_anti")
+
+        path = scratch_dir(self.spark, "fresh-states")
+        file_states(fresh(read_message_drops(landing)), fresh(read_order_drops(landing))).write.parquet(path)
+        added = self.spark.read.schema(STATE_SCHEMA).parquet(path)
+        changed = [row[0] for row in added.select("source_file").distinct().collect()]
+        if changed:
+            both = known.where(F.col("source_file").isin(changed)).unionByName(added)
+            records = F.flatten(F.collect_list("records")).alias("records")
+            self._replace(both.groupBy("source_file", "order_id").agg(*_merged(), records).select(*STATE_SCHEMA.names))
+        return bool(changed)
+
+    def compact(self) -> DataFrame:
+        """Copy the states of all files into a few large files that later reads take instead.
+
+        Returns the states by order. A compaction that stops half way is never read, and files
+        counted meanwhile stay in their own folders until the next one.
+        """
+        # Listed first: what is written from here on counts as newer than the copy.
+        copied = self._written()
+        self._copy(self.states(), copied)
+        return order_states(self.states())
+
+    def _copy(self, states: DataFrame, copied: list[str]) -> None:
+        """Make ``states`` the snapshot that later reads take instead of the ``copied`` files."""
+        name = uuid.uuid4().hex
+        by_file = states.repartitionByRange(SNAPSHOT_FILES, "source_file", "order_id").sortWithinPartitions("source_file", "order_id")
+        by_file.select(*STATE_SCHEMA.names).write.parquet(f"{self.root}/snapshot/{name}/states")
+        paths = self.spark.createDataFrame([(path,) for path in copied], "path string")
+        paths.coalesce(1).write.parquet(f"{self.root}/snapshot/{name}/copied")
+        made = self.spark.range(1).select(F.lit(name).alias("name"), F.current_timestamp().alias("made_at"))
+        made.coalesce(1).write.mode("append").parquet(f"{self.root}/snapshots")
+
+    def withdraw(self, names: list[str]) -> DataFrame:
+        """Take the records of these drop files out again.
+
+        Returns the change of every order whose report row differs afterwards: 'update' with
+        its new row, or 'delete'. Withdrawn files stay known and are not counted when they
+        arrive again; a corrected file comes under a new name. Unknown names change nothing.
+        """
+        states, gone = self.states(), F.col("source_file").isin(names)
+        touched = states.join(states.where(gone).select("order_id").distinct(), "order_id", "left_semi")
+        path = scratch_dir(self.spark, "withdrawn")
+        report_changes(report_of(touched), report_of(touched.where(~gone))).write.parquet(path)
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields[:-1]]
+        self._replace(states.where(gone).select("source_file").distinct().select(*empty, "source_file"))
+        return self.spark.read.parquet(path)
+
+
+def bootstrap(store: ReportStore, messages: DataFrame, orders: DataFrame) -> None:
+    """Seed the store with the already landed tables."""
+    store.add_tables(messages, orders)
 
 
 def refresh_hour(store: ReportStore, landing: DataFrame, hour: dt.datetime) -> bool:
-    """Process drop files that arrived in one clock hour and were not processed yet."""
+    """Count the drop files that arrived in one clock hour and were not counted yet."""
     start = hour.replace(minute=0, second=0, microsecond=0)
     if start.tzinfo is None:
         start = start.replace(tzinfo=dt.timezone.utc)
@@ -238,51 +209,36 @@ def arrival_hours(landing: DataFrame) -> list[dt.datetime]:
     return [r.h.replace(tzinfo=dt.timezone.utc) if r.h.tzinfo is None else r.h for r in hours]
 
 
-def catch_up_hours(store: ReportStore, landing: DataFrame) -> list[int]:
-    """Fold every arrival hour not yet processed, in one job (see ``catch_up``); drop
-    files already recorded as processed are skipped."""
-    fresh = store.unprocessed(landing)
-    hour = F.floor(F.unix_seconds("arrived_at") / 3600)
-    first = fresh.agg(F.min(hour)).first()[0]
-    if first is None:
-        return []
-    # A file belongs to the run of its own arrival hour, counted on from the last commit.
-    run = (hour - first + store.next_run()).cast("bigint")
-    files = fresh.select("file_name", run.alias("run")).distinct()
-    return catch_up(store, read_message_drops(fresh), read_order_drops(fresh), run, run, files)
-
-
 def hourly_report_refresh(spark: SparkSession, root: str, messages: DataFrame,
                           orders: DataFrame, landing: DataFrame, one_by_one: bool = False) -> DataFrame:
-    """Bootstrap from the landed tables, then fold in every arrival hour in time order:
-    one Spark job per hour (``one_by_one``, the hourly cadence) or all pending hours
-    in one catch-up job. Both leave the same runs, files log and report."""
+    """Start from the landed tables, then count every arrival hour in time order: one Spark job
+    per hour (``one_by_one``, the hourly cadence) or all pending hours at once."""
     store = ReportStore(spark, root)
     bootstrap(store, messages, orders)
     if one_by_one:
         for hour in arrival_hours(landing):
             refresh_hour(store, landing, hour)
     else:
-        catch_up_hours(store, landing)
+        store.fold(landing)
     return store.report()
 
 
 def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert rows turning ``old`` into ``new``: 'insert' for new orders, 'update' for
-    orders whose row differs in any column (NULL equal to NULL)."""
+    """Rows turning ``old`` into ``new``: 'insert' for new orders, 'update' for orders whose row
+    differs in any column (NULL equal to NULL), 'delete' for orders that are gone."""
     cols = [c for c in REPORT_COLUMNS if c != "order_id"]
-    o = old.select("order_id", F.struct(*cols).alias("_old"))
-    joined = new.join(o, "order_id", "left")
-    same = F.col("_old").eqNullSafe(F.struct(*[F.col(c) for c in cols]))
-    action = F.when(F.col("_old").isNull(), "insert").when(~same, "update")
-    return (joined.select(action.alias("action"), *REPORT_COLUMNS)
-            .where(F.col("action").isNotNull()))
+    before = old.select("order_id", F.struct(*cols).alias("_old"))
+    after = new.select("order_id", F.struct(*cols).alias("_new"))
+    action = (F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete")
+              .when(~F.col("_old").eqNullSafe(F.col("_new")), "update"))
+    return (before.join(after, "order_id", "full").withColumn("action", action).where("action is not null")
+            .select("action", "order_id", "_new.*"))
 
 
 def apply_changes(report: DataFrame, changes: DataFrame) -> DataFrame:
     """The report with a change set applied by order id."""
     kept = report.join(changes.select("order_id"), "order_id", "left_anti")
-    return kept.unionByName(changes.select(*REPORT_COLUMNS))
+    return kept.unionByName(changes.where("action <> 'delete'").select(*REPORT_COLUMNS))
 
 
 # ---------------------------------------------------------------------------
@@ -318,3 +274,23 @@ late AS (SELECT {sql.utc_date(sql.t())} AS d, count(*) AS late_messages
          FROM {sql.MESSAGE_RECORDS} GROUP BY ALL)
 SELECT per.*, coalesce(late.late_messages, 0) AS late_messages
 FROM per LEFT JOIN late ON late.d IS NOT DISTINCT FROM per.conversation_date"""
+
+_FAULTY = "timezone('UTC', arrived_at)::DATE = DATE '2024-01-15' AND source_file IN (SELECT source_file FROM chat_messages UNION SELECT source_file FROM delivery_orders)"
+_WITHOUT_FAULTY = sql.report_over(f"(SELECT * FROM {sql.ALL_MESSAGES} WHERE NOT ({_FAULTY}))", f"(SELECT * FROM {sql.ALL_ORDERS} WHERE NOT ({_FAULTY}))")
+
+# The default withdrawal: the files of the landed tables that were read on 2024-01-15.
+RETRACT_DROP_FILES_SQL = f"""
+SELECT CASE WHEN n.order_id IS NULL THEN 'delete' ELSE 'update' END AS action, o.order_id,
+       {", ".join(f"n.{c}" for c in REPORT_COLUMNS if c != "order_id")}
+FROM {sql.FULL_REPORT} o LEFT JOIN {_WITHOUT_FAULTY} n ON n.order_id = o.order_id
+WHERE n.order_id IS NULL OR ({", ".join(f"n.{c}" for c in REPORT_COLUMNS)}) IS DISTINCT FROM ({", ".join(f"o.{c}" for c in REPORT_COLUMNS)})"""
+
+# Orders that lack one side appear in a report that gives them an empty record of that side.
+STORE_COMPACTION_SQL = f"""
+WITH m AS (SELECT DISTINCT orderId AS order_id FROM {sql.ALL_MESSAGES} WHERE orderId IS NOT NULL),
+o AS (SELECT DISTINCT orderId AS order_id FROM {sql.ALL_ORDERS} WHERE orderId IS NOT NULL),
+every AS (SELECT order_id FROM m UNION SELECT order_id FROM o)
+SELECT r.*, r.order_id IN (SELECT order_id FROM m) AS has_messages, r.order_id IN (SELECT order_id FROM o) AS has_order
+FROM {sql.report_over(
+    f"(SELECT {sql.MESSAGE_COLUMNS} FROM {sql.ALL_MESSAGES} UNION ALL SELECT NULL, NULL, NULL, NULL, NULL, order_id, NULL, NULL, NULL FROM every)",
+    f"(SELECT orderId, cityCode FROM {sql.ALL_ORDERS} UNION ALL SELECT order_id, NULL FROM every)")} r"""

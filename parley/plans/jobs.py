@@ -383,6 +383,34 @@ def hourly_report_refresh(spark: SparkSession, folder: str, root: str | None = N
                                              tables.landing_records(spark, folder))
 
 
+def _whole_store(spark: SparkSession, folder: str) -> incremental.ReportStore:
+    """A new report store that has counted every landed file."""
+    store = incremental.ReportStore(spark, scratch_dir(spark, "report-store"))
+    incremental.bootstrap(store, _m(spark, folder), _o(spark, folder))
+    store.fold(tables.landing_records(spark, folder))
+    return store
+
+
+def retract_drop_files(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
+    """Withdraw faulty drop files, by default those of one day, and return the changed orders."""
+    store = _whole_store(spark, folder)
+    if names is None:
+        files = _m(spark, folder).select("source_file", "ingested_at").unionByName(_o(spark, folder).select("source_file", "ingested_at"))
+        faulty = files.where(utc_date("ingested_at") == F.lit("2024-01-15").cast("date")).select("source_file").distinct()
+        names = [row[0] for row in faulty.collect()]
+    return store.withdraw(names)
+
+
+def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact a report store that has counted every landed file; return its state by order."""
+    return _whole_store(spark, folder).compact()
+
+
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each order's report row with the time it held."""
+    return layers.report_history(_m(spark, folder), _o(spark, folder), tables.landing_records(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Writers
 

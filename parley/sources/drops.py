@@ -34,16 +34,16 @@ def _records_of_kind(landing: DataFrame, prefix: str) -> DataFrame:
     return landing.where(F.col("file_name").startswith(prefix))
 
 
-def parse_records(landing: DataFrame, schema: StructType, with_broken: bool = False) -> DataFrame:
+def parse_records(landing: DataFrame, schema: StructType, with_broken: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows from landed record text, one per record that is a JSON object.
 
-    Keeps ``file_name``, ``record_no`` and ``arrived_at``; a field of the wrong JSON
-    type or a JSON null is NULL, extra fields are ignored, text is kept exactly.
-    ``with_broken`` returns all records, with their text as ``record`` and whether it is
+    Keeps ``file_name``, ``record_no``, ``arrived_at`` and the columns named in ``keep``; a
+    field of the wrong JSON type or a JSON null is NULL, extra fields are ignored, text is
+    kept exactly. ``with_broken`` returns all records, with their text as ``record`` and whether it is
     a JSON object as ``is_object``.
     """
     parsed = parse_object(F.col("record"))
-    obj = landing.select("file_name", "record_no", "arrived_at", "record",
+    obj = landing.select("file_name", "record_no", "arrived_at", *keep, "record",
                          (F.explode(F.array(parsed)) if with_broken else present(parsed)).alias("_obj"))
     o = F.col("_obj")
     # Field types are computed once per record, then used to pick or null each value.
@@ -53,17 +53,17 @@ def parse_records(landing: DataFrame, schema: StructType, with_broken: bool = Fa
     fields = [typed_field(o, F.col("record"), f.name, f.dataType, F.col(f"_k_{f.name}")).alias(f.name)
               for f in schema.fields]
     broken = ["record", o.isNotNull().alias("is_object")] if with_broken else []
-    return kinds.select(*fields, "file_name", "record_no", "arrived_at", *broken)
+    return kinds.select(*fields, "file_name", "record_no", "arrived_at", *keep, *broken)
 
 
-def read_message_drops(landing: DataFrame) -> DataFrame:
+def read_message_drops(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Message records of landed drop files under the nine-field schema."""
-    return parse_records(_records_of_kind(landing, MESSAGE_PREFIX), MESSAGE_SCHEMA)
+    return parse_records(_records_of_kind(landing, MESSAGE_PREFIX), MESSAGE_SCHEMA, keep=keep)
 
 
-def read_order_drops(landing: DataFrame) -> DataFrame:
+def read_order_drops(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order records of landed drop files under (orderId, cityCode)."""
-    return parse_records(_records_of_kind(landing, ORDER_PREFIX), ORDER_SCHEMA)
+    return parse_records(_records_of_kind(landing, ORDER_PREFIX), ORDER_SCHEMA, keep=keep)
 
 
 def landed_messages(messages: DataFrame, landing: DataFrame) -> DataFrame:
@@ -210,10 +210,10 @@ def schema_for(kind: str) -> StructType:
     return MESSAGE_SCHEMA if kind == "messages" else ORDER_SCHEMA
 
 
-def field_kinds(landing: DataFrame) -> DataFrame:
+def field_kinds(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per landed record: its kind, the parsed object (NULL when not a JSON object) and
     the JSON type of every declared field of that kind."""
-    recs = landing.select("file_name", "record_no", "record", "arrived_at",
+    recs = landing.select("file_name", "record_no", "record", "arrived_at", *keep,
                           kind_of(F.col("file_name")).alias("kind"),
                           parse_object(F.col("record")).alias("_obj"))
     recs = recs.where(F.col("kind").isNotNull())
@@ -233,15 +233,15 @@ def _faults(kind: str) -> tuple[Column, Column]:
     return missing, wrong
 
 
-def record_faults(landing: DataFrame) -> DataFrame:
+def record_faults(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per landed record: ``not_json``, ``missing_field`` and ``wrong_type`` flags."""
-    typed = field_kinds(landing)
+    typed = field_kinds(landing, keep)
     m_missing, m_wrong = _faults("messages")
     o_missing, o_wrong = _faults("orders")
     is_msg = F.col("kind") == "messages"
     not_json = F.col("_obj").isNull()
     return typed.select(
-        "file_name", "record_no", "record", "arrived_at", "kind",
+        "file_name", "record_no", "record", "arrived_at", *keep, "kind",
         not_json.alias("not_json"),
         (~not_json & F.when(is_msg, m_missing).otherwise(o_missing)).alias("missing_field"),
         (~not_json & F.when(is_msg, m_wrong).otherwise(o_wrong)).alias("wrong_type"))

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from parley.operators.report import conversation_report, message_state
+from parley.operators.report import conversation_report
 from parley.plans import incremental
 from parley.session import scratch_dir
 from parley.sources import drops, tables
@@ -43,8 +43,8 @@ def test_hour_by_hour_equals_catch_up_and_recompute(spark, inputs):
     assert same(store.report(), full_report(m, o, first))
     # Rerunning a committed hour changes nothing.
     assert not incremental.refresh_hour(store, landing, hours[0])
-    # The remaining hours in one catch-up job reach the full report.
-    incremental.catch_up_hours(incremental.ReportStore(spark, root), landing)
+    # The remaining hours at once reach the full report.
+    incremental.ReportStore(spark, root).fold(landing)
     assert same(incremental.ReportStore(spark, root).report(), full_report(m, o, landing))
 
 
@@ -68,22 +68,69 @@ def test_files_count_once_whatever_delivers_them(spark, inputs):
     # Hours out of order, then a file that lands after its hour was processed.
     incremental.refresh_hour(store, early, hours[1])
     incremental.refresh_hour(store, early, hours[0])
-    incremental.catch_up_hours(store, landing)
+    store.fold(landing)
     assert same(store.report(), full_report(m, o, landing))
     # A stream with a new checkpoint delivers everything again, from batch 0 on.
     streams.report_batch(store)(landing, 0)
     assert same(store.report(), full_report(m, o, landing))
 
 
-def test_uncommitted_attempt_is_ignored(spark, inputs):
+def test_two_jobs_on_one_store_lose_no_file(spark, inputs):
     m, o, landing = inputs
+    names = [r.file_name for r in landing.select("file_name").distinct().orderBy("file_name").collect()]
     root = scratch_dir(spark, "store")
-    store = incremental.ReportStore(spark, root)
+    stream, hourly = incremental.ReportStore(spark, root), incremental.ReportStore(spark, root)
+    incremental.bootstrap(stream, m, o)
+    half = F.col("file_name").isin(names[::2])
+    assert stream.fold(landing.where(half)) and hourly.fold(landing.where(~half))
+    assert same(stream.report(), full_report(m, o, landing)) and same(hourly.report(), full_report(m, o, landing))
+
+
+def test_a_drop_file_may_arrive_in_parts(spark, inputs):
+    m, o, landing = inputs
+    store = incremental.ReportStore(spark, scratch_dir(spark, "store"))
+    incremental.bootstrap(store, m, o)
+    parts = [landing.where(F.col("record_no") % 3 == k) for k in range(3)]
+    assert store.fold(parts[0]) and store.fold(parts[1])
+    store.compact()
+    # The rest comes after a compaction, together with records that were counted before.
+    assert store.fold(parts[2].unionByName(parts[1])) and not store.fold(landing)
+    assert same(store.report(), full_report(m, o, landing))
+
+
+def test_compaction_keeps_the_report_and_what_was_counted(spark, inputs):
+    m, o, landing = inputs
+    store = incremental.ReportStore(spark, scratch_dir(spark, "store"))
+    incremental.bootstrap(store, m, o)
+    hours = incremental.arrival_hours(landing)
+    early = landing.where(F.col("arrived_at") < F.lit(hours[len(hours) // 2]))
+    store.fold(early)
+    state = store.compact()
+    assert same(state.where("has_messages and has_order").drop("has_messages", "has_order"), full_report(m, o, early))
+    assert same(store.compact(), state) and state.where("not has_messages").count() and state.where("not has_order").count()
+    # A copy that was never finished is not read.
+    store.states().limit(3).write.parquet(f"{store.root}/snapshot/unfinished/states")
+    read = store.states().inputFiles()
+    assert len(read) <= incremental.SNAPSHOT_FILES and not any("unfinished" in path for path in read)
+    assert not store.fold(early) and store.fold(landing)
+    assert same(store.report(), full_report(m, o, landing))
+
+
+def test_withdrawn_files_leave_the_report(spark, inputs):
+    m, o, landing = inputs
+    store = incremental.ReportStore(spark, scratch_dir(spark, "store"))
     incremental.bootstrap(store, m, o)
-    # An attempt that wrote its data but crashed before committing.
-    crashed = message_state(drops.read_message_drops(landing))
-    store.log.write(incremental._pack(crashed, "m"), 5, "crashed")
-    assert same(incremental.ReportStore(spark, root).report(), conversation_report(m, o))
+    store.fold(landing)
+    old = spark.createDataFrame(store.report().collect(), store.report().schema)
+    names = [r[0] for r in m.select("source_file").distinct().orderBy("source_file").limit(30).collect()]
+    names += [r[0] for r in o.select("source_file").distinct().orderBy("source_file").limit(30).collect()]
+    names += [r[0] for r in landing.select("file_name").distinct().orderBy("file_name").limit(5).collect()]
+    changes = store.withdraw([*names, "unknown.json"])
+    gone, arrived = F.col("source_file").isin(names), ~F.col("file_name").isin(names)
+    expected = full_report(m.where(~gone), o.where(~gone), landing.where(arrived))
+    assert same(store.report(), expected) and same(incremental.apply_changes(old, changes), expected)
+    assert {r.action for r in changes.select("action").distinct().collect()} == {"update", "delete"}
+    assert store.withdraw(names).count() == 0 and not store.fold(landing)
 
 
 def test_stream_with_restart_equals_recompute(spark, inputs):
