@@ -55,9 +55,10 @@ def parse_object(record: Column | str) -> Column:
 
 
 def written_value(record: Column, name: str) -> Column:
-    """The number or boolean of a field of an object, exactly as the record writes it."""
+    """The value of an object's field exactly as the record writes it, without white space between tokens."""
     before = rf"(?:\s*+{_STRING}\s*+:\s*+{_VALUE}\s*+,)*?"
-    return F.regexp_extract(record, rf'(?s)^\s*+\{{{before}\s*+"{name}"\s*+:\s*+({_SCALAR})', 1)
+    value = F.regexp_extract(record, rf'(?s)^\s*+\{{{before}\s*+"\Q{name}\E"\s*+:\s*+({_VALUE})', 1)
+    return F.regexp_replace(value, rf"({_STRING})|\s++", "$1")
 
 
 def field_types(obj: Column) -> Column:

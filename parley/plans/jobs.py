@@ -17,7 +17,7 @@ from parley.functions.time import parse_sent_time, utc_date
 from parley.plans import batch, incremental, layers
 from parley.schemas import MESSAGE_FIELDS, ORDER_FIELDS
 from parley.session import scratch_dir
-from parley.sources import drops, sinks, tables
+from parley.sources import drops, inference, sinks, tables
 
 
 
@@ -285,7 +285,13 @@ def read_order_drops(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_drop_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The schema a reader would infer per kind and field."""
-    return drops.infer_drop_schema(tables.landing_records(spark, folder))
+    types = inference.field_types(tables.landing_records(spark, folder))
+    return types.select("kind", "field", "records_with_field", F.coalesce("type", F.lit("string")).alias("inferred_type"))
+
+
+def inferred_drop_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store drop records with a typed column for every field found; return all their values."""
+    return inference.store_inferred(tables.landing_records(spark, folder), scratch_dir(spark, "inferred"))
 
 
 def corrupt_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from parley.functions import sqltext as sql
 from parley.functions.json_values import (
-    FRACTIONAL, INTEGRAL, array_records, declared_kind, field_types, kind_of_type, parse_object, typed_field,
+    array_records, declared_kind, field_types, kind_of_type, parse_object, typed_field,
 )
 from parley.schemas import (
     MESSAGE_PREFIX, MESSAGE_SCHEMA, ORDER_PREFIX, ORDER_SCHEMA,
@@ -104,20 +104,14 @@ def read_drop_files(spark: SparkSession, source: str, prefix: str) -> DataFrame:
             .select("file_name", F.col("record_no").cast("bigint"), "record", "arrived_at"))
 
 
-def read_all_drops(spark: SparkSession, source: str, prefix: str,
-                   schema: StructType) -> DataFrame:
-    """Every record of all ``<prefix>*.json`` drops under a declared schema, repeats kept."""
-    return parse_records(read_drop_files(spark, source, prefix), schema)
-
-
 def read_messages(spark: SparkSession, source: str) -> DataFrame:
     """All message drops (``customer_courier_chat_messages*.json``)."""
-    return read_all_drops(spark, source, "customer_courier_chat_messages", MESSAGE_SCHEMA)
+    return parse_records(read_drop_files(spark, source, "customer_courier_chat_messages"), MESSAGE_SCHEMA)
 
 
 def read_orders(spark: SparkSession, source: str) -> DataFrame:
     """All order drops (``orders*.json``)."""
-    return read_all_drops(spark, source, "orders", ORDER_SCHEMA)
+    return parse_records(read_drop_files(spark, source, "orders"), ORDER_SCHEMA)
 
 
 def _json_elements(df: DataFrame, fields: list[str]) -> Column:
@@ -256,39 +250,6 @@ def corrupt_records(landing: DataFrame) -> DataFrame:
     return faults.select("file_name", "record_no", "record", present(reason).alias("reason"))
 
 
-def infer_drop_schema(landing: DataFrame) -> DataFrame:
-    """The schema a reader would infer per kind, field by field, over JSON-object records.
-
-    Field names come from every record's own keys, so extra fields show up too.
-    ``inferred_type`` over non-null values: 'bigint' when all are integers, 'double'
-    when all are numbers and some are not integers, 'boolean' when all are booleans,
-    else 'string' (strings, mixed kinds, or nothing but nulls).
-    """
-    spark = landing.sparkSession
-    recs = (landing.where(kind_of(F.col("file_name")).isNotNull())
-            .select(kind_of(F.col("file_name")).alias("kind"),
-                    present(parse_object(F.col("record"))).alias("obj")))
-    entries = spark.sql(
-        "SELECT r.kind, e.key AS field, schema_of_variant(e.value) AS vtype "
-        "FROM {recs} AS r, LATERAL variant_explode(r.obj) AS e", recs=recs)
-    vt = F.col("vtype")
-    integral = vt.rlike(INTEGRAL)
-    numeric = integral | vt.rlike(FRACTIONAL)
-    agg = entries.groupBy("kind", "field").agg(
-        F.count(F.lit(1)).alias("records_with_field"),
-        F.count_if(vt != "VOID").alias("_values"),
-        F.count_if(integral).alias("_ints"),
-        F.count_if(numeric).alias("_nums"),
-        F.count_if(vt == "BOOLEAN").alias("_bools"))
-    values = F.col("_values")
-    inferred = (F.when(values == 0, "string")
-                .when(F.col("_ints") == values, "bigint")
-                .when(F.col("_nums") == values, "double")
-                .when(F.col("_bools") == values, "boolean")
-                .otherwise("string"))
-    return agg.select("kind", "field", "records_with_field", inferred.alias("inferred_type"))
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) of the record readers and audits
 
