@@ -163,6 +163,19 @@ def customer_activity(messages: DataFrame) -> DataFrame:
         F.max("t").alias("last_message_at"))
 
 
+def courier_reply_sla(messages: DataFrame, report: DataFrame, target_seconds: int = 1800) -> DataFrame:
+    """Per courier and start date: how many customers who wrote first had an answer within
+    ``target_seconds``. A conversation never answered counts as missed."""
+    couriers = (messages.where("orderId is not null").groupBy(F.col("orderId").alias("order_id"))
+                .agg(F.min("courierId").alias("courier_id")))
+    delay = F.col("first_response_time_delay_seconds")
+    opened = F.coalesce(F.col("first_message_by") == CUSTOMER, F.lit(False))
+    counts = (report.join(couriers, "order_id").groupBy("courier_id", utc_date("conversation_started_at").alias("conversation_date"))
+              .agg(F.count("*").alias("conversations"), F.count_if(opened).alias("customer_opened"),
+                   F.count_if(opened & delay.isNotNull()).alias("replied"), F.count_if(opened & (delay <= target_seconds)).alias("within_target")))
+    return counts.withColumn("share_within_target", F.try_divide("within_target", "customer_opened"))
+
+
 def top_slowest_responses(report: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` orders with the longest first response delay, ranked.
 
@@ -498,3 +511,13 @@ SELECT c.city_group, r.first_message_by, count(*) AS conversations,
 FROM {sql.REPORT} r LEFT JOIN city_codes c ON c.city_code = r.city_code
 WHERE r.first_response_time_delay_seconds IS NOT NULL
 GROUP BY ALL"""
+
+COURIER_REPLY_SLA_SQL = f"""
+WITH c AS (SELECT orderId AS order_id, min(courierId) AS courier_id FROM chat_messages WHERE orderId IS NOT NULL GROUP BY orderId),
+g AS (
+  SELECT courier_id, {sql.utc_date('conversation_started_at')} AS conversation_date, count(*) AS conversations,
+         count(*) FILTER (WHERE first_message_by = 'Customer') AS customer_opened,
+         count(*) FILTER (WHERE first_message_by = 'Customer' AND first_response_time_delay_seconds IS NOT NULL) AS replied,
+         count(*) FILTER (WHERE first_message_by = 'Customer' AND first_response_time_delay_seconds <= 1800) AS within_target
+  FROM {sql.REPORT} JOIN c USING (order_id) GROUP BY ALL)
+SELECT *, within_target / nullif(customer_opened, 0) AS share_within_target FROM g"""

@@ -226,6 +226,11 @@ def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
     return stats.customer_activity(_m(spark, folder))
 
 
+def courier_reply_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """Per courier and day: share of first replies within the target delay."""
+    return stats.courier_reply_sla(_m(spark, folder), conversation_report(spark, folder))
+
+
 def top_slowest_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 orders with the longest first response delay."""
     return stats.top_slowest_responses(conversation_report(spark, folder))
