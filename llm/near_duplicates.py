@@ -22,9 +22,9 @@ SIMILAR_PERCENT = 75
 BANDS = 40
 BAND_ROWS = 5
 # A bucket whose open pairs number at most this many times its members is compared in full.
-PAIRS_PER_MEMBER = 16
+PAIRS_PER_MEMBER = 2
 PIVOT_ROUNDS = 2
-PIVOTS = 4
+PIVOTS = 3
 
 _MASKS = np.random.default_rng(7).integers(0, 2**63, (2, BANDS * BAND_ROWS // 2), dtype=np.uint64)
 
@@ -79,15 +79,30 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(100 * common >= SIMILAR_PERCENT * union).select("a", "b")
 
 
+def _able_to_link(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members that some other set can resemble at all, with the number of their shingles
+    that others hold too (``shared``).
+
+    A link needs SIMILAR_PERCENT of a set's shingles in the other set, and those that occur in
+    no other set can't be among them. An edit leaves several such shingles, so far copies drop out.
+    """
+    each = sets.join(members.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    alone = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node")).filter("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    shared = members.drop("shared").join(alone, "node", "left").withColumn("shared", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone")
+    return shared.filter(100 * F.col("shared") >= SIMILAR_PERCENT * F.col("n_shingles"))
+
+
 def _open_pairs(members: DataFrame, last: bool, turn: int) -> tuple[DataFrame | None, DataFrame | None]:
     """Pairs to compare within each bucket, and the members left for another turn; None where there are none.
 
     Only members of different components form pairs. A bucket with few such pairs is
     compared in full. In a large one every member first meets a few pivots, which join most
-    of a group of near copies at a cost in proportion to its size.
+    of a group of near copies at a cost in proportion to its size. The first pivot of all is the
+    member that meets most others over all buckets: the text that the copies were made from.
     """
     names = [f"pivot_{k}" for k in range(PIVOTS)]
-    pivots = [F.min(F.struct(F.xxhash64("node", F.lit(PIVOTS * turn + k)), "node", "component", "n_shingles")).alias(name) for k, name in enumerate(names)]
+    chance = lambda k: F.xxhash64("node", F.lit(PIVOTS * turn + k))
+    pivots = [F.min(F.struct(F.lit(0).cast("long") if k or turn else -F.col("weight"), chance(k), "node", "component", "n_shingles")).alias(name) for k, name in enumerate(names)]
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), *pivots)
     buckets = parts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.max(F.struct("n", "component")).alias("top"), *[F.min(name).alias(name) for name in names])
     buckets = buckets.withColumn("pairs", (F.col("n") * F.col("n") - F.col("squares")) / 2).filter("pairs > 0")
@@ -101,10 +116,11 @@ def _open_pairs(members: DataFrame, last: bool, turn: int) -> tuple[DataFrame |
     star = inside.filter("not full").select("node", "component", "n_shingles", F.explode("pivots").alias("pivot")).filter("component <> pivot.component")
     star = star.filter(near(F.col("n_shingles"), F.col("pivot.n_shingles"))).select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
     # The largest component of a bucket meets the others and never itself, so the join looks at few more pairs than are open.
+    enough = (100 + SIMILAR_PERCENT) * F.least("x.shared", "y.shared") >= SIMILAR_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles"))
     one, two = inside.filter("full and component <> top").alias("x"), inside.filter("full").alias("y")
     every = one.join(two, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.top")) | (F.col("x.node") < F.col("y.node")))
-                     & near(F.col("x.n_shingles"), F.col("y.n_shingles"))).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-    return star.union(every).distinct(), inside.filter("not full").select("bucket", "node", "n_shingles") if False in kinds else None
+                     & near(F.col("x.n_shingles"), F.col("y.n_shingles")) & enough).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    return star.union(every).distinct(), inside.filter("not full").select("bucket", "node", "n_shingles", "weight", "shared") if False in kinds else None
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -122,12 +138,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # One row per distinct set stands for all its copies.
     texts = save(known.groupBy(F.col("set_code").alias("node")).agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "texts")
     members = texts.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = save(members.join(shared, "bucket"), "members")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    members = save(members.join(shared, "bucket").withColumn("shared", F.col("n_shingles")), "members")
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    members = members.drop("n").join(weights, "node")
     wanted = texts.join(members.select("node").distinct(), "node").select(F.col("first_id").alias("doc_id"))
     sets = save(over_texts(rows.join(wanted, "doc_id", "left_semi"), _set_columns, "node long, shingles array<long>").dropDuplicates(["node"]), "sets")
     links, labels = None, texts.select("node", F.col("node").alias("component"))
     for turn in range(PIVOT_ROUNDS + 1):
+        if turn == PIVOT_ROUNDS:
+            members = _able_to_link(members, sets)
         inside = members.withColumn("component", F.col("node")) if links is None else members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         pairs, members = _open_pairs(inside, turn == PIVOT_ROUNDS, turn)
         if pairs is None:
