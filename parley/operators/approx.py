@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from typing import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from parley.functions.time import parse_sent_time, utc_date
 from parley.operators.normalize import normalize_orders
-from parley.operators.ordered import running_count
+from parley.operators.ranking import ranked
 
 DELAY = "first_response_time_delay_seconds"
 
@@ -33,15 +31,19 @@ def approx_delay_percentiles(report: DataFrame, accuracy: int = 10000) -> DataFr
 def approx_distinct_customers_by_city(messages: DataFrame, orders: DataFrame,
                                       rsd: float = 0.01) -> DataFrame:
     """Per city and UTC sending date: HyperLogLog++ estimate of distinct customers
-    (relative standard deviation ``rsd``) and the exact message count."""
+    (relative standard deviation ``rsd``) and the exact message count.
+
+    Messages are counted per order, customer and date before they meet the order's city, so an
+    order with very many messages joins as a few rows."""
     t = parse_sent_time("messageSentTime")
     rows = (messages.where(F.col("customerId").isNotNull() & F.col("orderId").isNotNull())
             .select(F.col("orderId").alias("order_id"), "customerId", utc_date(t).alias("sent_date"))
-            .where(F.col("sent_date").isNotNull()))
+            .where(F.col("sent_date").isNotNull())
+            .groupBy("order_id", "customerId", "sent_date").agg(F.count(F.lit(1)).alias("messages")))
     cities = normalize_orders(orders).select("order_id", "city_code")
     return rows.join(cities, "order_id").groupBy("city_code", "sent_date").agg(
         F.approx_count_distinct("customerId", rsd).alias("customers"),
-        F.count(F.lit(1)).alias("messages"))
+        F.sum("messages").alias("messages"))
 
 
 def approx_distinct_couriers_by_day(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -54,52 +56,18 @@ def approx_distinct_couriers_by_day(messages: DataFrame, rsd: float = 0.01) -> D
                                          F.count(F.lit(1)).alias("messages"))
 
 
-_SUMMARY = StructType([StructField("order_id", LongType()), StructField("messages", LongType()),
-                       StructField("rows", LongType())])
-
-
-def heavy_order_summaries(messages: DataFrame, counters: int = 2000) -> DataFrame:
-    """One Misra–Gries summary of at most ``counters`` order ids per partition, plus the
-    partition's row count (as a row with NULL order id and ``rows`` set).
+def approx_heavy_orders(messages: DataFrame, share: float = 0.01, counters: int = 10000) -> DataFrame:
+    """Orders holding at least ``share`` of all message rows, found in one bounded-memory
+    pass, with estimated counts.
 
-    Each kept count underestimates the true count by at most rows / (counters + 1);
-    summaries of all partitions merge by summing, so the total error stays within
-    N / (counters + 1) while memory per task stays bounded by ``counters``.
+    ``approx_top_k`` tracks at most ``counters`` orders per task and errs by less than
+    4 / ``counters`` of all rows. The cut-off sits at three quarters of ``share``: every order
+    at ``share`` or above is reported and none below half of it.
     """
-    k = counters
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            counts = pdf["orderId"].dropna().astype("int64").value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({"order_id": summary.index.astype("int64"),
-                            "messages": summary.values.astype("int64"),
-                            "rows": pd.Series([None] * len(summary), dtype="Int64")})
-        total = pd.DataFrame({"order_id": pd.Series([None], dtype="Int64"),
-                              "messages": pd.Series([None], dtype="Int64"),
-                              "rows": pd.Series([rows], dtype="Int64")})
-        yield pd.concat([out.astype({"order_id": "Int64", "messages": "Int64"}), total])
-
-    return messages.select("orderId").mapInPandas(summarize, _SUMMARY)
-
-
-def approx_heavy_orders(messages: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Orders holding at least ``share`` of all message rows, found in one bounded-memory
-    pass, with estimated counts. The cut-off sits at three quarters of ``share``, so
-    with the summary's error bound every order at ``share`` or above is reported and
-    none below half of it."""
-    summaries = heavy_order_summaries(messages, counters)
-    total = summaries.agg(F.sum("rows")).scalar()
-    merged = (summaries.where(F.col("order_id").isNotNull())
-              .groupBy("order_id").agg(F.sum("messages").alias("messages")))
-    return merged.where(F.col("messages") >= F.lit(0.75 * share) * total)
+    most = math.ceil(2 / share)
+    found = messages.agg(F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(orderId, {most}, {counters})").alias("top"))
+    each = found.select("rows", F.explode("top").alias("top")).select("rows", F.col("top.item").alias("order_id"), F.col("top.count").alias("messages"))
+    return each.where(F.col("order_id").isNotNull() & (F.col("messages") >= F.lit(0.75 * share) * F.col("rows"))).select("order_id", "messages")
 
 
 def sample_conversations_by_city(report: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -107,13 +75,12 @@ def sample_conversations_by_city(report: DataFrame, fraction: float = 0.01, seed
     the smallest seeded hash of their order id, each row at most once.
 
     The hash makes the choice repeatable for the same seed and input however the data
-    is partitioned; the per-city rank is a skew-safe running count, so a city holding
-    most of the rows is still spread over many tasks.
+    is partitioned. Each city is ranked in 4,096 parts by the hash's first bits, so a city
+    holding most of the rows is still spread over many tasks.
     """
-    keyed = report.withColumn("_u", F.xxhash64(F.lit(seed), F.col("order_id"))) \
-        .withColumn("_one", F.lit(1))
-    ranked = running_count(keyed, "city_code", ["_u", "order_id"], "_one", output="_rank")
+    keyed = report.withColumn("_u", F.xxhash64(F.lit(seed), F.col("order_id")))
+    places = ranked(keyed, F.col("city_code"), F.shiftright("_u", 52), ["_u", "order_id"], "_rank")
     sizes = report.groupBy(F.col("city_code").alias("_city")).agg(F.count(F.lit(1)).alias("_n"))
-    joined = ranked.join(sizes, ranked["city_code"].eqNullSafe(sizes["_city"]))
+    joined = places.join(sizes, places["city_code"].eqNullSafe(sizes["_city"]))
     kept = joined.where(F.col("_rank") <= F.round(F.col("_n") * F.lit(fraction)))
     return kept.select(*report.columns)

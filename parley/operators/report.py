@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 
 from parley.functions.text import COURIER, CUSTOMER, sender_type, stage_rank
 from parley.functions.time import parse_sent_time, seconds_apart
+from parley.operators.joins import join_hot
 from parley.operators.normalize import normalize_orders
 from parley.schemas import REPORT_COLUMNS
 
@@ -147,10 +148,10 @@ def attach_city(normalized: DataFrame, orders: DataFrame) -> DataFrame:
     """Inner equi-join of normalized messages to raw order rows on the order id.
 
     A message matching k order rows appears k times, as a plain join does; NULL keys
-    never match.
+    never match. Messages of orders that hold a large share of them are split over many tasks.
     """
     o = orders.select(F.col("orderId").alias("order_id"), F.col("cityCode").alias("city_code"))
-    return normalized.join(o, "order_id", "inner").select(
+    return join_hot(normalized, o, "order_id").select(
         "order_id", "message_sent_time", "order_stage", "sender_type", "city_code")
 
 

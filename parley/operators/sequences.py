@@ -1,54 +1,70 @@
 """Per-order sequences in time order: stage changes, reply turns, gaps, and
 per-courier overlap of open conversations.
 
-All of them need each message's predecessor within its order. They use the
-skew-safe scans of ``parley.operators.ordered`` rather than a window partitioned
-by order, because one order can hold a large share of all messages.
+One order can hold a large share of all messages, so no window covers a whole order.
+Windows run within an order's hours (a courier's days), each of which becomes a few
+summary rows; a second window over these summaries joins each hour to the one before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions import sqltext as sql
 from parley.functions.text import sender_role, sender_type
 from parley.functions.time import epoch_seconds, parse_sent_time
-from parley.operators.ordered import running_count, with_previous
 
+HOUR, DAY = 3600, 86400
 
-def _stage_sequence(messages: DataFrame, stages: DataFrame) -> DataFrame:
-    """Rows with an order id, a time and a known stage (joined to the fixed stage
-    table with a broadcast hint), with their stage rank."""
-    ranks = stages.select(F.col("stage").alias("_stage"), F.col("stage_rank").alias("rank"))
-    rows = (messages.where(F.col("orderId").isNotNull())
-            .select(F.col("orderId").alias("order_id"),
-                    parse_sent_time("messageSentTime").alias("t"),
-                    sender_type("senderAppType").alias("sender_type"),
-                    F.col("orderStage").alias("stage"))
-            .where(F.col("t").isNotNull()))
-    return rows.join(F.broadcast(ranks), F.col("stage") == F.col("_stage"), "inner").drop("_stage")
 
+def _span(t: Column | str, seconds: int) -> Column:
+    """Number of the hour or day that an instant lies in."""
+    return F.floor(epoch_seconds(t) / F.lit(seconds)).cast("bigint")
 
-def _stage_pairs(messages: DataFrame, stages: DataFrame) -> DataFrame:
-    seq = _stage_sequence(messages, stages)
-    return with_previous(seq, "order_id", ["t", "rank", "sender_type", "stage"], ["rank", "stage"])
+
+def transitions(rows: DataFrame, group: str, order: list[str], value: str) -> DataFrame:
+    """How often each value follows each other one within a group: (group, before, after, pairs).
+
+    ``order`` starts with a timestamp; ``value`` is never null. A group's first row counts as a
+    pair whose ``before`` is null, so the pairs of a group add up to its rows.
+    """
+    hour = Window.partitionBy(group, "hour").orderBy(*order)
+    steps = rows.withColumn("hour", _span(order[0], HOUR)).select(
+        group, "hour", F.lag(value).over(hour).alias("before"), F.col(value).alias("after"),
+        F.when(F.lead(value).over(hour).isNull(), F.col(value)).alias("closing"))
+    counted = steps.groupBy(group, "hour", "before", "after").agg(
+        F.count(F.lit(1)).alias("pairs"), F.max("closing").alias("closing"))
+    earlier = Window.partitionBy(group).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+    joined = counted.withColumn("before", F.coalesce("before", F.last("closing", ignorenulls=True).over(earlier)))
+    return joined.select(group, "before", "after", "pairs")
+
+
+def _stage_transitions(messages: DataFrame, stages: DataFrame) -> DataFrame:
+    """Transitions between (rank, stage) pairs, over messages with a time and a known stage."""
+    known = stages.select(F.col("stage").alias("orderStage"), "stage_rank")
+    rows = (messages.where(F.col("orderId").isNotNull())
+            .select(F.col("orderId").alias("order_id"), parse_sent_time("messageSentTime").alias("t"),
+                    sender_type("senderAppType").alias("sender_type"), "orderStage")
+            .where(F.col("t").isNotNull())
+            .join(F.broadcast(known), "orderStage")
+            .withColumn("at", F.struct(F.col("stage_rank").alias("rank"), F.col("orderStage").alias("stage"))))
+    return transitions(rows, "order_id", ["t", "stage_rank", "sender_type", "orderStage"], "at")
 
 
 def stage_regressions(messages: DataFrame, stages: DataFrame) -> DataFrame:
     """Orders whose stage rank drops between consecutive messages, with how often."""
-    pairs = _stage_pairs(messages, stages)
-    per = pairs.groupBy("order_id").agg(
-        F.count_if(F.col("has_prev") & (F.col("prev_rank") > F.col("rank"))).alias("regressions"),
-        F.count(F.lit(1)).alias("messages"))
+    drops = F.when(F.col("before.rank") > F.col("after.rank"), F.col("pairs")).otherwise(0)
+    per = _stage_transitions(messages, stages).groupBy("order_id").agg(
+        F.sum(drops).alias("regressions"), F.sum("pairs").alias("messages"))
     return per.where(F.col("regressions") > 0)
 
 
 def stage_transition_counts(messages: DataFrame, stages: DataFrame) -> DataFrame:
     """Stage-to-stage transitions between consecutive messages, over all orders."""
-    pairs = _stage_pairs(messages, stages).where(F.col("has_prev"))
-    return pairs.groupBy(F.col("prev_stage").alias("from_stage"), F.col("stage").alias("to_stage")) \
-        .agg(F.count(F.lit(1)).alias("pairs"))
+    return (_stage_transitions(messages, stages).where(F.col("before").isNotNull())
+            .groupBy(F.col("before.stage").alias("from_stage"), F.col("after.stage").alias("to_stage"))
+            .agg(F.sum("pairs").alias("pairs")))
 
 
 def reply_turns(messages: DataFrame) -> DataFrame:
@@ -58,31 +74,34 @@ def reply_turns(messages: DataFrame) -> DataFrame:
                     parse_sent_time("messageSentTime").alias("t"),
                     sender_role("senderAppType").alias("role"))
             .where(F.col("t").isNotNull() & F.col("role").isNotNull()))
-    pairs = with_previous(rows, "order_id", ["t", "role"], ["role"])
-    new_run = ~F.col("has_prev") | (F.col("prev_role") != F.col("role"))
-    return pairs.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("has_prev") & (F.col("prev_role") != F.col("role"))).alias("turns"),
-        F.count_if(new_run & (F.col("role") == "Courier")).alias("courier_runs"),
-        F.count_if(new_run & (F.col("role") == "Customer")).alias("customer_runs"))
+
+    def total(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("pairs")).otherwise(0))
+
+    new_run = ~F.col("before").eqNullSafe(F.col("after"))
+    return transitions(rows, "order_id", ["t", "role"], "role").groupBy("order_id").agg(
+        F.sum("pairs").alias("messages"),
+        total(F.col("before") != F.col("after")).alias("turns"),
+        total(new_run & (F.col("after") == "Courier")).alias("courier_runs"),
+        total(new_run & (F.col("after") == "Customer")).alias("customer_runs"))
 
 
 def message_gap_stats(messages: DataFrame) -> DataFrame:
     """Per order: timed messages, mean gap (span over gaps) and the longest gap."""
+    t = parse_sent_time("messageSentTime")
     rows = (messages.where(F.col("orderId").isNotNull())
-            .select(F.col("orderId").alias("order_id"),
-                    epoch_seconds(parse_sent_time("messageSentTime")).alias("s"))
+            .select(F.col("orderId").alias("order_id"), epoch_seconds(t).alias("s"), _span(t, HOUR).alias("hour"))
             .where(F.col("s").isNotNull()))
-    pairs = with_previous(rows, "order_id", ["s"], ["s"])
-    per = pairs.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("timed_messages"),
-        F.min("s").alias("_lo"), F.max("s").alias("_hi"),
-        F.max(F.col("s") - F.col("prev_s")).alias("max_gap_seconds"))
+    gap = F.col("s") - F.lag("s").over(Window.partitionBy("order_id", "hour").orderBy("s"))
+    hours = rows.withColumn("gap", gap).groupBy("order_id", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.min("s").alias("lo"), F.max("s").alias("hi"), F.max("gap").alias("gap"))
+    between = F.col("lo") - F.lag("hi").over(Window.partitionBy("order_id").orderBy("hour"))
+    per = hours.withColumn("gap", F.greatest("gap", between)).groupBy("order_id").agg(
+        F.sum("n").alias("timed_messages"), (F.max("hi") - F.min("lo")).alias("span"), F.max("gap").alias("gap"))
     n = F.col("timed_messages")
-    return per.select(
-        "order_id", "timed_messages",
-        F.when(n > 1, (F.col("_hi") - F.col("_lo")) / (n - 1)).cast("double").alias("mean_gap_seconds"),
-        F.when(n > 1, F.col("max_gap_seconds")).cast("bigint").alias("max_gap_seconds"))
+    return per.select("order_id", "timed_messages",
+                      F.when(n > 1, F.col("span") / (n - 1)).alias("mean_gap_seconds"),
+                      F.col("gap").alias("max_gap_seconds"))
 
 
 def courier_intervals(messages: DataFrame) -> DataFrame:
@@ -99,20 +118,24 @@ def courier_peak_concurrency(messages: DataFrame) -> DataFrame:
     """Per courier: the most conversations open at one instant and when that first
     happened. Closed intervals: an opening at the instant another closes overlaps it.
 
-    A sweep over +1 / -1 events per courier, with openings before closings at equal
-    times, run as a skew-safe running sum.
+    Openings count +1 and closings -1, openings first at equal times. Each day yields its
+    peak over the conversations that were open when it began.
     """
     iv = courier_intervals(messages)
     events = iv.select("courier_id", F.explode(F.array(
         F.struct(F.col("start").alias("ts"), F.lit(1).alias("delta")),
         F.struct(F.col("end").alias("ts"), F.lit(-1).alias("delta")))).alias("e")) \
-        .select("courier_id", "e.ts", "e.delta", (-F.col("e.delta")).alias("closing"))
-    run = running_count(events, "courier_id", ["ts", "closing"], "delta", output="open")
-    best = F.min(F.struct((-F.col("open")).alias("neg_open"), F.col("ts").alias("ts")))
-    per = run.groupBy("courier_id").agg(F.count_if(F.col("delta") == 1).alias("orders"),
-                                        best.alias("_best"))
-    return per.select("courier_id", "orders", (-F.col("_best.neg_open")).alias("peak_open"),
-                      F.col("_best.ts").alias("peak_at"))
+        .select("courier_id", "e.ts", "e.delta", _span("e.ts", DAY).alias("day"))
+    within = (Window.partitionBy("courier_id", "day").orderBy("ts", F.desc("delta"))
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    days = events.withColumn("open", F.sum("delta").over(within)).groupBy("courier_id", "day").agg(
+        F.count_if(F.col("delta") == 1).alias("orders"), F.sum("delta").alias("change"),
+        F.min(F.struct((-F.col("open")).alias("fewer"), "ts")).alias("peak"))
+    earlier = Window.partitionBy("courier_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opened = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    peaks = days.select("courier_id", "orders", F.struct((F.col("peak.fewer") - opened).alias("fewer"), "peak.ts").alias("peak"))
+    return peaks.groupBy("courier_id").agg(F.sum("orders").alias("orders"), F.min("peak").alias("peak")).select(
+        "courier_id", "orders", (-F.col("peak.fewer")).alias("peak_open"), F.col("peak.ts").alias("peak_at"))
 
 
 # ---------------------------------------------------------------------------

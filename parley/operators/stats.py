@@ -1,7 +1,7 @@
 """Figures over the report and the messages: per city, day, hour, courier and customer.
 
 Everything here is a grouped aggregation (partial aggregation before the shuffle)
-or a bounded top-k; rankings over unbounded sets use the skew-safe running count.
+or a bounded top-k; rankings over unbounded sets are cut into buckets.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from parley.functions import sqltext as sql
 from parley.functions.text import APP_TYPES, COURIER, CUSTOMER, sender_role
 from parley.functions.time import epoch_seconds, parse_sent_time, utc_date, utc_hour
 from parley.operators.normalize import normalize_orders
-from parley.operators.ordered import running_count
+from parley.operators.ranking import ranked
 
 DELAY = "first_response_time_delay_seconds"
 
@@ -262,7 +262,7 @@ def report_invariant_check(report: DataFrame) -> DataFrame:
 
 def courier_delay_ranking(messages: DataFrame, report: DataFrame, min_orders: int = 20) -> DataFrame:
     """Couriers with at least ``min_orders`` delayed conversations, ranked by median
-    delay then courier id. The global rank is a skew-safe running count."""
+    delay then courier id. Couriers are sorted by minute of median delay, in parallel."""
     couriers = (messages.where(F.col("orderId").isNotNull())
                 .groupBy(F.col("orderId").alias("order_id"))
                 .agg(F.min("courierId").alias("courier_id"))
@@ -271,9 +271,9 @@ def courier_delay_ranking(messages: DataFrame, report: DataFrame, min_orders: in
     per = rows.groupBy("courier_id").agg(
         F.count(F.lit(1)).alias("orders"),
         _discrete_percentile(DELAY, 0.5).cast("bigint").alias("median_seconds"))
-    kept = per.where(F.col("orders") >= min_orders).withColumn("_one", F.lit(1))
-    ranked = running_count(kept, None, ["median_seconds", "courier_id"], "_one", output="rank")
-    return ranked.select(F.col("rank").cast("int").alias("rank"), "courier_id", "orders", "median_seconds")
+    minute = F.floor(F.col("median_seconds") / 60)
+    places = ranked(per.where(F.col("orders") >= min_orders), F.lit(0), minute, ["median_seconds", "courier_id"])
+    return places.select(F.col("rank").cast("int").alias("rank"), "courier_id", "orders", "median_seconds")
 
 
 def late_arrival_lag(all_messages: DataFrame) -> DataFrame:
