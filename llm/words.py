@@ -29,12 +29,14 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 
 @dataclass
 class Words:
-    """Words of a run of rows: byte bounds in ``data`` and, per row, the range of its words."""
+    """Words of a run of rows: byte bounds in ``data`` and, per row, the range of its words
+    (``first``) and of its bytes (``bounds``)."""
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    bounds: np.ndarray
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word's bytes."""
@@ -97,7 +99,24 @@ def words(texts: pa.Array, lower: bool = True, blanks: str = "") -> Words:
     last = bounds[1:][bounds[:-1] < bounds[1:]] - 1
     stops[last] = inside[last]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(raw, starts, ends, np.searchsorted(starts, bounds))
+    return Words(raw, starts, ends, np.searchsorted(starts, bounds), bounds)
+
+
+def split_unspaced(found: Words) -> Words:
+    """The same words, with each character of a script written without spaces as a word of its own.
+
+    These are the three-byte characters from U+0E00 to U+0EFF (Thai, Lao), U+3040 to U+30FF (kana)
+    and U+3400 to U+9FFF (Chinese characters).
+    """
+    data = found.data
+    lead = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    if not len(lead):
+        return found
+    point = ((data[lead].astype(np.int32) & 15) << 12) | ((data[lead + 1].astype(np.int32) & 63) << 6) | (data[lead + 2] & 63)
+    alone = lead[((point >= 0xE00) & (point < 0xF00)) | ((point >= 0x3040) & (point < 0x3100)) | ((point >= 0x3400) & (point < 0xA000))]
+    starts = np.unique(np.concatenate([found.starts, alone, np.setdiff1d(alone + 3, found.ends)]))
+    ends = np.unique(np.concatenate([found.ends, alone + 3, np.setdiff1d(alone, found.starts)]))
+    return Words(data, starts, ends, np.searchsorted(starts, found.bounds), found.bounds)
 
 
 def shingles(found: Words, size: int = 5) -> Iterator[np.ndarray]:

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from llm import decontamination, language_model, licenses, main_text, mixing, near_duplicates, quality_rules, repeated_lines, secrets, toxicity
+from llm import decontamination, language_model, licenses, main_text, mixing, near_duplicates, quality_rules, repeated_passages, secrets, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, size long, start long, component_id long"
@@ -54,12 +54,12 @@ def test_odd_rows_and_empty_tables(spark, odd, labels, items):
     whole = {
         "score": lambda d: language_model.score_documents(d, F.col("doc_id") != 4), "secrets": secrets.scan_documents, "near": near_duplicates.near_duplicates,
         "mix": mixing.mix_sizes, "quality": lambda d: quality_rules.quality_rules(d, labels.filter("quality = 1")), "toxic": lambda d: toxicity.toxicity(d, labels),
-        "lines": repeated_lines.remove_repeated_lines,
+        "lines": repeated_passages.remove_repeated_passages,
     }
     for name, operator in whole.items():
         assert operator(odd).count() == every, name
         assert operator(odd.limit(0)).count() == 0, name
-    for operator in (licenses.license_notices, repeated_lines.repeated_lines, lambda d: decontamination.contaminated(d, items)):
+    for operator in (licenses.license_notices, repeated_passages.repeated_passages, lambda d: decontamination.contaminated(d, items)):
         assert operator(odd.limit(0)).count() == 0
     assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(odd, items).collect()} == {(7, 1)}
 
@@ -184,14 +184,34 @@ def test_quality_tells_words_with_like_endings_apart(spark):
     assert {i for i, r in got.items() if r.kept} == {i for i, _ in good}
 
 
-def test_repeated_lines_go_and_can_be_put_back(spark):
+def test_repeated_passages_go_and_the_first_stays(spark):
     line = prose(1, 60)
     texts = {1: f"{prose(2, 9)}\n{line}", 2: f"{line}\n{prose(3, 9)}\n{line.upper()}"}
-    got = {r.doc_id: r for r in repeated_lines.remove_repeated_lines(table(spark, list(texts.items()))).collect()}
+    got = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(table(spark, list(texts.items()))).collect()}
     assert got[1].text == texts[1] and got[2].text.strip() == prose(3, 9)
     assert [texts[2][x["start"] : x["end"]] for x in got[2].removed] == [line, line.upper()]
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    # Passages of 20 to 120 words in longer texts, their lines broken anew in every copy.
+    draw, texts, chinese = random.Random(8), [], "".join(chr(0x4E00 + i * 37 % 9000) for i in range(80))
+    passages = [prose(100 + k, length).split() for k, length in enumerate((20, 25, 50, 50, 60, 90, 120))]
+    for i in range(60):
+        found = prose(1000 + i, draw.randint(0, 80)).split() + (passages[i % 9] if i % 9 < 7 else []) + prose(2000 + i, draw.randint(0, 80)).split()
+        texts.append("".join(w + draw.choice(["\n", " ", " ", " ", "  "]) for w in found))
+    texts += [f"\u4e00{chinese}\u4e8c", f"x {chinese}"]
+    windows = {}
+    for i, text in enumerate(texts):
+        found = text.split() if i < 60 else list(text.replace("x ", ""))
+        for k in range(len(found) - 49):
+            windows.setdefault(tuple(found[k : k + 50]), set()).add(i)
+    expected = {i for held in windows.values() if len(held) > 1 for i in held}
+    rows = repeated_passages.repeated_passages(table(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id for r in rows} == expected
+    assert {r.doc_id for r in rows if r.kept} == {r.first_doc_id for r in rows}
+    assert all(len(texts[r.doc_id][r.start : r.end].split()) == r.words for r in rows if r.doc_id < 60)
+
+
 def test_toxic_words_are_learnt(spark):
     # The insult is made up for the test.
     texts = [(i, prose(i, 40) + (" you zorgle " if i % 5 == 0 else " ") + prose(i + 999, 40)) for i in range(400)]
