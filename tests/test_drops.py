@@ -145,3 +145,25 @@ def test_a_drop_file_is_never_replaced(spark):
     with pytest.raises(FileExistsError):
         drops.write_drop_files(landing(spark).limit(1), F.col("record"), dest, "file_name", ["record_no"])
     assert drops.read_drop_files(spark, dest, "").count() == len(RECORDS)
+
+
+def test_line_ends_and_order_of_written_files(spark):
+    """Rows come from several partitions; each file has them in order, framed for its line end."""
+    rows = spark.range(3000).repartition(7).select(F.concat(F.lit("f"), F.col("id") % 3).alias("name"), "id")
+    for line_end in (" ", "\n", "\r\n"):
+        dest = scratch_dir(spark, "line-ends")
+        drops.write_drop_files(rows, F.concat(F.lit('{"id":'), F.col("id"), F.lit("}")), dest, "name", ["id"], line_end)
+        for k in range(3):
+            with open(os.path.join(dest.replace("file:", ""), f"f{k}"), newline="") as file:
+                text = file.read()
+            elements = f",{line_end}".join(f'{{"id":{i}}}' for i in range(k, 3000, 3))
+            assert text == f"[{line_end}{elements}{line_end}]{line_end}"
+
+
+def test_writing_drop_files_shuffles_rows_once(spark, monkeypatch):
+    """The text of a record is made after its fields have travelled to the file's task."""
+    plans = []
+    monkeypatch.setattr(drops, "_promote_partition_files", lambda session, staging, dest: None)
+    monkeypatch.setattr(type(spark.range(1).write), "text", lambda writer, path, **_: plans.append(writer._df._jdf.queryExecution().executedPlan().toString()))
+    drops.write_drop_files(spark.range(9).withColumn("name", F.lit("f")), F.col("id").cast("string"), "unused", "name", ["id"])
+    assert len(plans) == 1 and plans[0].count("Exchange") == 1
