@@ -163,6 +163,12 @@ def test_mix_meets_targets_and_blocks_hold_what_sizes_say(spark):
     assert mixing.source_targets([10, 1000]) == [30.0, 980.0]
 
 
+def test_mix_of_small_sources_comes_near_its_targets(spark):
+    sizes = mixing.mix_sizes(table(spark, [(i, prose(i, 100)) for i in range(3)])).collect()
+    assert sorted(r.target for r in sizes) == [50, 100, 150]
+    assert all(r.taken == pytest.approx(r.target, abs=2) for r in sizes)
+
+
 def test_quality_statistics_equal_brute_force(spark):
     texts = [(i, "\n".join(random.Random(i).choice(["a b c d", "x #1 | y", prose(i, 7), ""]) for _ in range(i))) for i in range(30)]
     got = {r.doc_id: r for r in quality_rules.quality_rules(table(spark, texts), table(spark, texts)).collect()}
