@@ -165,5 +165,5 @@ def test_writing_drop_files_shuffles_rows_once(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(drops, "_promote_partition_files", lambda session, staging, dest: None)
     monkeypatch.setattr(type(spark.range(1).write), "text", lambda writer, path, **_: plans.append(writer._df._jdf.queryExecution().executedPlan().toString()))
-    drops.write_drop_files(spark.range(9).withColumn("name", F.lit("f")), F.col("id").cast("string"), "unused", "name", ["id"])
+    drops.write_drop_files(spark.range(9).withColumn("name", F.concat(F.lit("f"), F.col("id") % 3)), F.col("id").cast("string"), "unused", "name", ["id"])
     assert len(plans) == 1 and plans[0].count("Exchange") == 1
