@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 
 from parley.session import scratch_dir
-from parley.streaming.waits import WaitAlerts, stream_overdue_replies
+from parley.streaming.waits import WaitAlerts, instants, stream_overdue_replies, waits
 
 DROP = "file_name string, record_no long, record string, arrived_at timestamp"
 MESSAGES = "orderId long, messageSentTime string, senderAppType string"
@@ -60,3 +61,20 @@ def test_a_replayed_micro_batch_changes_nothing(spark, alerts):
     once = alerts.changes().collect()
     alerts.publish(counted, 0)
     assert _rows(alerts) == [] and alerts.changes().collect() == once
+
+
+def test_counts_are_kept_in_no_more_parts_than_asked_for(spark, alerts):
+    source, checkpoint = scratch_dir(spark, "landing"), scratch_dir(spark, "ckpt")
+    _land(spark, source, "a", [(5, 0, "Customer")])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream_overdue_replies(alerts, source, checkpoint, state_partitions=2).awaitTermination()
+    parts = os.listdir(f"{checkpoint.removeprefix('file:')}/state/0")
+    assert sorted(p for p in parts if p.isdigit()) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_waits_of_a_long_conversation_take_one_step_a_message(spark, capsys):
+    """A window that ends at the last row is searched anew from every row."""
+    waits(instants(spark.createDataFrame([(1, _at(0), "Customer iOS")], MESSAGES))).explain()
+    plan = capsys.readouterr().out
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
