@@ -11,8 +11,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from parley.functions.json_values import array_records
-from parley.schemas import LANDING_SCHEMA, MESSAGE_FIELDS, ORDER_FIELDS
+from parley.functions.json_values import array_records, is_plain
+from parley.schemas import LANDING_SCHEMA, MESSAGE_FIELDS, ORDER_FIELDS, ORDER_SCHEMA
 from parley.session import scratch_dir
 from parley.sources import drops, tables
 from tests.conftest import folder_of
@@ -167,3 +167,18 @@ def test_writing_drop_files_shuffles_rows_once(spark, monkeypatch):
     monkeypatch.setattr(type(spark.range(1).write), "text", lambda writer, path, **_: plans.append(writer._df._jdf.queryExecution().executedPlan().toString()))
     drops.write_drop_files(spark.range(9).withColumn("name", F.concat(F.lit("f"), F.col("id") % 3)), F.col("id").cast("string"), "unused", "name", ["id"])
     assert len(plans) == 1 and plans[0].count("Exchange") == 1
+
+
+def test_plain_records_are_told_apart_from_those_that_need_a_closer_look(spark):
+    plain = ['{"orderId": 7, "cityCode": "BCN"}', ' {"orderId":-12,"cityCode":null}\n', '{"orderId": null, "cityCode": "Málaga"}']
+    # Made up for the test: each of these breaks the schema, or can be read in more than one way.
+    others = ['{"cityCode": "BCN", "orderId": 7}', '{"orderId": "7", "cityCode": "BCN"}', '{"orderId": 7.0, "cityCode": "BCN"}', '{"orderId": 07, "cityCode": "BCN"}',
+              '{"orderId": 7, "cityCode": "B\\u0043N"}', '{"orderId": 7, "cityCode": "BCN"} x', '{"orderId": 7, "orderId": 8, "cityCode": "BCN"}',
+              '{"orderId": 7,\x0b"cityCode": "BCN"}', '{"orderId": 99999999999999999999, "cityCode": "BCN"}', '{"orderId": 7, "cityCode": 5}', "7"]
+    rows = [("orders_a.json", i, r, None) for i, r in enumerate(plain + others)]
+    landing = spark.createDataFrame(rows, "file_name string, record_no long, record string, arrived_at timestamp")
+    found = landing.select(is_plain(F.col("record"), ORDER_SCHEMA).alias("p"), "record_no").orderBy("record_no").collect()
+    assert [r.p for r in found] == [True] * len(plain) + [False] * len(others)
+    read = {r.record_no: (r.orderId, r.cityCode) for r in drops.read_order_drops(landing).collect()}
+    assert read == {0: (7, "BCN"), 1: (-12, None), 2: (None, "Málaga"), 3: (7, "BCN"), 4: (None, "BCN"), 5: (None, "BCN"),
+                    7: (7, "BCN"), 11: (None, "BCN"), 12: (7, "5")}
