@@ -127,7 +127,11 @@ class ReportStore:
     def add_tables(self, messages: DataFrame, orders: DataFrame) -> None:
         """Count the rows of landed tables, whose drop files are complete, in one large write."""
         copied, added = self._written(), file_states(messages, orders)
-        self._copy(self.states().join(added.select("source_file").distinct(), "source_file", "left_anti").unionByName(added), copied)
+        if copied or self._snapshot():
+            # The names come from the tables, so that their states are worked out once.
+            names = [rows.where("orderId is not null").select("source_file") for rows in (messages, orders)]
+            added = self.states().join(names[0].unionByName(names[1]).distinct(), "source_file", "left_anti").unionByName(added)
+        self._copy(added, copied)
 
     def fold(self, landing: DataFrame) -> bool:
         """Count all landed records that are not counted yet. Returns whether there were any."""

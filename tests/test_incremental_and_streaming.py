@@ -169,3 +169,16 @@ def test_new_checkpoint_on_an_old_output_loses_and_repeats_nothing(spark, inputs
     streams.stream_hourly_city_counts(spark, source, once, scratch_dir(spark, "ckpt")).awaitTermination()
     assert same(streams.hourly_city_counts(spark, hourly, orders), streams.hourly_city_counts(spark, once, orders))
     assert same(streams.drop_quality_results(spark, quality), streams.drop_quality(landing))
+
+
+def test_the_first_tables_are_stored_without_a_search_for_earlier_states(spark, monkeypatch):
+    messages = spark.createDataFrame([(1, "2024-01-01T00:00:00Z", "Courier iOS", "DELIVERED", "m")],
+                                     "orderId long, messageSentTime string, senderAppType string, orderStage string, source_file string")
+    orders = spark.createDataFrame([(1, "BCN", "o"), (None, "MAD", "p")], "orderId long, cityCode string, source_file string")
+    store = incremental.ReportStore(spark, scratch_dir(spark, "store"))
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "states", lambda: pytest.fail("searched an empty store"))
+        store.add_tables(messages, orders)
+    # Files that come again replace their own states only.
+    store.add_tables(messages.limit(0), orders.withColumn("cityCode", F.lit("VLC")))
+    assert [(r.order_id, r.city_code, r.num_messages_courier) for r in store.report().collect()] == [(1, "VLC", 1)]
