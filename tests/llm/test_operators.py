@@ -234,6 +234,18 @@ def test_model_predicts_held_out_texts_better_than_counts(spark):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_model_knows_the_order_of_words(spark):
+    phrases = [prose(i, 6) for i in range(60)]
+    texts = [(i, " ".join(random.Random(i).choices(phrases, k=12))) for i in range(150)]
+    # Held out: each text in its own order, and the same words sorted.
+    texts += [(1000 + i, text) for i, text in texts[:30]] + [(2000 + i, " ".join(sorted(text.split()))) for i, text in texts[:30]]
+    got = {r.doc_id: r for r in language_model.score_documents(table(spark, texts), F.col("doc_id").between(30, 999)).collect()}
+    for i in range(30):
+        text, mixed = got[1000 + i], got[2000 + i]
+        assert text.base_score == pytest.approx(mixed.base_score)
+        assert text.score > mixed.score + 10 and text.spelled_score > mixed.spelled_score + 10
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     copy, item = prose(1, 80), prose(2, 20)
     texts = [(i, prose(100 + i, 60)) for i in range(40)] + [(50, copy), (51, copy + " end"), (60, f"{prose(3, 20)} {item} {prose(4, 20)}")]
