@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from parley.functions import sqltext as sql
 from parley.functions.text import sender_role, sender_type
 from parley.functions.time import epoch_seconds, parse_sent_time
+from parley.session import deal_out
 
 HOUR, DAY = 3600, 86400
 
@@ -30,13 +31,13 @@ def transitions(rows: DataFrame, group: str, order: list[str], value: str) -> Da
     pair whose ``before`` is null, so the pairs of a group add up to its rows.
     """
     hour = Window.partitionBy(group, "hour").orderBy(*order)
-    steps = rows.withColumn("hour", _span(order[0], HOUR)).select(
+    steps = deal_out(rows.withColumn("hour", _span(order[0], HOUR)), group, "hour").select(
         group, "hour", F.lag(value).over(hour).alias("before"), F.col(value).alias("after"),
         F.when(F.lead(value).over(hour).isNull(), F.col(value)).alias("closing"))
     counted = steps.groupBy(group, "hour", "before", "after").agg(
         F.count(F.lit(1)).alias("pairs"), F.max("closing").alias("closing"))
     earlier = Window.partitionBy(group).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
-    joined = counted.withColumn("before", F.coalesce("before", F.last("closing", ignorenulls=True).over(earlier)))
+    joined = deal_out(counted, group).withColumn("before", F.coalesce("before", F.last("closing", ignorenulls=True).over(earlier)))
     return joined.select(group, "before", "after", "pairs")
 
 

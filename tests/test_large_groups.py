@@ -84,3 +84,15 @@ def test_join_splits_a_hot_key_and_equals_a_plain_join(spark):
 def test_join_of_an_empty_table_is_empty(spark):
     empty = spark.createDataFrame([], "k long, v long")
     assert join_hot(empty, empty.select("k"), "k").count() == 0
+
+
+@pytest.fixture
+def stored(spark, messages):
+    """The messages as rows of a landed table, and how many tasks should share them."""
+    rows = messages.select("*", *[F.lit(1).cast("long").alias(c) for c in ("customerId", "fromId", "toId")], F.lit(False).alias("chatStartedByMessage"), F.lit("a.json").alias("source_file"))
+    return rows, int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_sequences_use_all_tasks(stored):
+    rows, tasks = stored
+    assert sequences.transitions(rows.withColumn("t", F.to_timestamp("messageSentTime")), "orderId", ["t"], "orderStage").rdd.getNumPartitions() == tasks
