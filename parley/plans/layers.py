@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parley.functions import sqltext as sql
 from parley.operators.report import conversation_report, message_keys, report_columns, state_aggregates
 from parley.schemas import MESSAGE_FIELDS, REPORT_COLUMNS
+from parley.session import deal_out
 from parley.sources.drops import landed_messages, landed_orders
 
 DEFAULT_AS_OF = dt.datetime(2024, 1, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -55,7 +56,8 @@ def merge_layers(batch: DataFrame, speed: DataFrame) -> DataFrame:
     fields = list(MESSAGE_FIELDS)
     tagged = (batch.select(*fields, F.lit(1).alias("_b"), F.lit(0).alias("_s"))
               .unionByName(speed.select(*fields, F.lit(0).alias("_b"), F.lit(1).alias("_s"))))
-    counts = tagged.groupBy(*fields).agg(F.sum("_b").alias("_m"), F.sum("_s").alias("_n"))
+    # Nearly all values are different, so counting them before the shuffle would only fill memory.
+    counts = deal_out(tagged, *fields).groupBy(*fields).agg(F.sum("_b").alias("_m"), F.sum("_s").alias("_n"))
     return counts.select(*fields, F.greatest("_m", "_n").cast("bigint").alias("copies"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parley.operators import sequences
 from parley.operators.joins import hot_keys, join_hot
 from parley.operators.ranking import ranked
+from parley.plans import layers
 
 MESSAGES = "orderId long, messageSentTime string, senderAppType string, orderStage string, courierId long"
 
@@ -96,3 +97,8 @@ def stored(spark, messages):
 def test_sequences_use_all_tasks(stored):
     rows, tasks = stored
     assert sequences.transitions(rows.withColumn("t", F.to_timestamp("messageSentTime")), "orderId", ["t"], "orderStage").rdd.getNumPartitions() == tasks
+
+
+def test_merged_layers_use_all_tasks(stored):
+    rows, tasks = stored
+    assert layers.merge_layers(rows, rows).rdd.getNumPartitions() == tasks
