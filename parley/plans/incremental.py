@@ -26,7 +26,7 @@ from parley.functions import sqltext as sql
 from parley.functions.time import utc_hour
 from parley.operators.report import KEY_TYPE, merge_aggregates, message_keys, report_columns, state_aggregates
 from parley.schemas import REPORT_COLUMNS
-from parley.session import scratch_dir
+from parley.session import deal_out, scratch_dir
 from parley.sources.drops import read_message_drops, read_order_drops
 
 # One row per drop file and order. ``messages`` and ``order_rows`` count its records; ``records``
@@ -57,6 +57,9 @@ def file_states(messages: DataFrame, orders: DataFrame) -> DataFrame:
 
     keep = ("source_file", "record_no") if "record_no" in messages.columns else ("source_file",)
     keyed = message_keys(messages, keep).where("order_id is not null")
+    if "record_no" not in messages.columns:
+        # A whole table: its rows are sorted to be grouped, which takes little memory only where a task has few of them.
+        keyed = deal_out(keyed, "source_file", "order_id")
     of_messages = keyed.groupBy("source_file", "order_id").agg(*state_aggregates(), F.count("*").alias("messages"), positions(messages).alias("records"))
     of_orders = (orders.where("orderId is not null").groupBy("source_file", F.col("orderId").alias("order_id"))
                  .agg(F.min("cityCode").alias("city_code"), F.count("*").alias("order_rows"), positions(orders).alias("records")))
@@ -67,7 +70,7 @@ def file_states(messages: DataFrame, orders: DataFrame) -> DataFrame:
 def order_states(states: DataFrame) -> DataFrame:
     """One row per order with the report's columns, each from the records that exist, and
     whether any message and any order record names it."""
-    merged = states.where("order_id is not null").groupBy("order_id").agg(*_merged())
+    merged = deal_out(states.where("order_id is not null"), "order_id").groupBy("order_id").agg(*_merged())
     flags = merged.withColumns({"has_messages": F.col("messages") > 0, "has_order": F.col("order_rows") > 0})
     return report_columns(flags, "has_messages", "has_order").select(*REPORT_COLUMNS, "has_messages", "has_order")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parley.operators import sequences
 from parley.operators.joins import hot_keys, join_hot
 from parley.operators.ranking import ranked
-from parley.plans import layers
+from parley.plans import incremental, layers
 
 MESSAGES = "orderId long, messageSentTime string, senderAppType string, orderStage string, courierId long"
 
@@ -102,3 +102,9 @@ def test_sequences_use_all_tasks(stored):
 def test_merged_layers_use_all_tasks(stored):
     rows, tasks = stored
     assert layers.merge_layers(rows, rows).rdd.getNumPartitions() == tasks
+
+
+def test_report_states_use_all_tasks(stored):
+    rows, tasks = stored
+    orders = rows.select("orderId", F.lit("BCN").alias("cityCode"), "source_file")
+    assert incremental.order_states(incremental.file_states(rows, orders)).rdd.getNumPartitions() == tasks
