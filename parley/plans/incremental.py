@@ -172,7 +172,9 @@ class ReportStore:
     def _copy(self, states: DataFrame, copied: list[str]) -> None:
         """Make ``states`` the snapshot that later reads take instead of the ``copied`` files."""
         name = uuid.uuid4().hex
-        by_file = states.repartitionByRange(SNAPSHOT_FILES, "source_file", "order_id").sortWithinPartitions("source_file", "order_id")
+        # Parting by ranges of files would work out all states twice, first to find the ranges.
+        # A large file goes to several parts.
+        by_file = states.repartition(SNAPSHOT_FILES, "source_file", F.expr("pmod(order_id, 16)")).sortWithinPartitions("source_file", "order_id")
         by_file.select(*STATE_SCHEMA.names).write.parquet(f"{self.root}/snapshot/{name}/states")
         paths = self.spark.createDataFrame([(path,) for path in copied], "path string")
         paths.coalesce(1).write.parquet(f"{self.root}/snapshot/{name}/copied")

@@ -182,3 +182,17 @@ def test_the_first_tables_are_stored_without_a_search_for_earlier_states(spark,
     # Files that come again replace their own states only.
     store.add_tables(messages.limit(0), orders.withColumn("cityCode", F.lit("VLC")))
     assert [(r.order_id, r.city_code, r.num_messages_courier) for r in store.report().collect()] == [(1, "VLC", 1)]
+
+
+def test_snapshot_works_out_states_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(order_id):
+        seen.add(1)
+        return order_id
+
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in incremental.STATE_SCHEMA.fields[1:-1]]
+    states = spark.range(100).select(F.udf(count, "long")("id").alias("order_id"), *empty, F.lit("a.json").alias("source_file"))
+    store = incremental.ReportStore(spark, str(tmp_path))
+    store._copy(states, [])
+    assert store.states().count() == 100 and seen.value == 100
