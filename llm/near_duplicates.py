@@ -113,8 +113,10 @@ def _open_pairs(members: DataFrame, last: bool, turn: int) -> tuple[DataFrame |
         return None, None
     inside = save(members.join(buckets, "bucket"), "members")
     near = lambda x, y: 100 * F.least(x, y) >= SIMILAR_PERCENT * F.greatest(x, y)
-    star = inside.filter("not full").select("node", "component", "n_shingles", F.explode("pivots").alias("pivot")).filter("component <> pivot.component")
-    star = star.filter(near(F.col("n_shingles"), F.col("pivot.n_shingles"))).select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
+    # Near copies share most of their buckets, so the least pivots over all of them are the same few for a whole group.
+    able = lambda pivot: (F.col("component") != pivot["component"]) & near(F.col("n_shingles"), pivot["n_shingles"])
+    met = inside.filter("not full").groupBy("node").agg(*[F.min(F.when(able(F.col("pivots")[k]), F.col("pivots")[k])).alias(name) for k, name in enumerate(names)])
+    star = met.select("node", F.explode(F.array_compact(F.array(*names))).alias("pivot")).select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
     # The largest component of a bucket meets the others and never itself, so the join looks at few more pairs than are open.
     enough = (100 + SIMILAR_PERCENT) * F.least("x.shared", "y.shared") >= SIMILAR_PERCENT * (F.col("x.n_shingles") + F.col("y.n_shingles"))
     one, two = inside.filter("full and component <> top").alias("x"), inside.filter("full").alias("y")

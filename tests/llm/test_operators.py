@@ -86,6 +86,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (label[i], len(sets[i]), label[i] == i) for i in range(len(texts))}
 
 
+def test_near_copies_meet_few_pivots_over_all_their_buckets(spark):
+    draw = random.Random(3)
+    members = [(bucket, node, node, 50, 50, 50) for bucket in range(40) for node in draw.sample(range(60), 30)]
+    members = spark.createDataFrame(members, "bucket long, node long, component long, n_shingles long, weight long, shared long")
+    pairs, left = near_duplicates._open_pairs(members, False, 0)
+    assert {x for pair in pairs.collect() for x in pair} == set(range(60))
+    assert pairs.count() <= 60 * near_duplicates.PIVOTS
+    assert left.count() == members.count()
+
+
 def test_secrets_in_nested_layers():
     # Made up for the test.
     secret = "token: madeup9999"
