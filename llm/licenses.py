@@ -80,8 +80,12 @@ class TemplateIndex:
         found = []
         for length in np.unique(self.lengths) if len(hits) else ():
             step = max(1, length // 6)
-            # Windows without any template shingle cannot match and are left out.
             starts = np.unique((hits[:, None] // step - np.arange(-(-length // step) + 1)).clip(0)) * step
+            # A match holds most shingles of its template, so windows with fewer template shingles are left out.
+            least = CONTAINED * min(len(self.shingles[template]) for template in np.flatnonzero(self.lengths == length))
+            starts = starts[hits.searchsorted(starts + length) - hits.searchsorted(starts) >= least]
+            if not len(starts):
+                continue
             padded = np.append(values, np.full(length, values[-1]))
             # A window that runs over the end repeats the last shingle, which leaves its set as it is.
             windows = padded[starts[:, None] + np.arange(length)]

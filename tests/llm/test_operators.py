@@ -11,6 +11,7 @@ import re
 import urllib.parse
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -144,6 +145,16 @@ def test_license_notices_with_their_places(spark):
     assert got == [("MIT", "Released under the MIT License"), ("GPL-3.0", "under the GNU General Public License, version 3")]
 
 
+def test_license_windows_are_signed_only_where_a_notice_fits(monkeypatch):
+    signed, index = [], licenses.TemplateIndex.of(licenses.NOTICES)
+    keys = licenses.band_keys
+    monkeypatch.setattr(licenses, "band_keys", lambda windows: signed.append(len(windows)) or keys(windows))
+    found = lambda text: index.columns(pa.record_batch({"doc_id": [1], "text": [text]}))["license"].to_pylist()
+    assert found(f"{prose(1, 40)} under the {prose(2, 40)} terms of the {prose(3, 40)}") == [] and not signed
+    # Three of four word pairs are enough.
+    assert found(f"{prose(1, 40)} under the MIT License {prose(2, 40)}") == ["MIT"] and signed
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     pages = [f"<html><body><nav><ul><li><a href='/'>{prose(i, 1)}</a></li></ul></nav><div class='ad'>{prose(i + 50, 9)}</div><article><h1>{prose(i + 100, 5)}</h1>"
              + "".join(f"<p>{prose(i * 9 + k, 8 + 9 * k)}.</p>" for k in range(4)) + f"</article><footer>&copy; {prose(i + 300, 3)}</footer></body></html>" for i in range(40)]
