stream_overdue_replies: find a micro-batch's orders without shuffling all stored counts

Symptom: Every micro-batch shuffled all stored message counts and alerts, even when it brought only a few dozen messages.
Evidence: Spark took the size of the whole store for the size of the new micro-batch, planned a sort-merge join and shuffled about 94 MB in each of 16 micro-batches over 4.4 million stored messages.
Fix: The orders of a micro-batch are read from the folder of their own, whose size Spark knows, so they are broadcast while they are few; what is stored is filtered where it is read.
Effect: at 1 GB of input CPU 2027 -> 1533 s, shuffle 18.62 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 15.45 -> 15.45 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 2182 -> 2182 MB; at 6 GB of input CPU 8285 -> 6026 s, shuffle 109.08 -> 23.25 GB, spill 0.01 -> 0.01 GB, read 90.45 -> 90.45 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 2954 -> 2954 MB; with hot keys, at 1 GB of input CPU 1597 -> 1436 s, shuffle 16.63 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 13.82 -> 13.82 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 1813 -> 1813 MB.

@@ -93,8 +93,14 @@ class WaitAlerts:
     def publish(self, counted: DataFrame, batch_id: int) -> None:
         """foreachBatch function: store the counts that changed, and how that changes the alerts."""
         counted.write.mode("overwrite").parquet(f"{self.root}/instants/batch={batch_id}")
+        self.corrections(batch_id).write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+
+    def corrections(self, batch_id: int) -> DataFrame:
+        """How the stored counts of this micro-batch change the alerts published before it."""
         stored = self._read("instants", _INSTANTS, F.col("batch") <= batch_id)
-        touched = stored.where(F.col("batch") == batch_id).select("order_id").distinct()
+        # Read from the folder of their own, so Spark knows that they are few and broadcasts them.
+        # It would otherwise shuffle all stored counts and alerts to find theirs.
+        touched = self.spark.read.schema("order_id long").parquet(f"{self.root}/instants/batch={batch_id}").distinct()
         streamed = F.col("batch") >= 0
 
         def total(side: str) -> Column:
@@ -108,7 +114,7 @@ class WaitAlerts:
         both = now.select(*keys, F.struct(*values).alias("now")).join(before.select(*keys, F.struct(*values).alias("before")), keys, "full")
         action = F.when(F.col("before").isNull(), "new").when(F.col("now").isNull(), "withdrawn").otherwise("changed")
         changes = both.where(~F.col("now").eqNullSafe(F.col("before"))).select(*keys, F.coalesce("now", "before").alias("alert"), action.alias("action"))
-        changes.select(*keys, "alert.*", "action").write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id}")
+        return changes.select(*keys, "alert.*", "action")
 
     def changes(self) -> DataFrame:
         """All published changes, with the micro-batch that made each."""

@@ -13,6 +13,7 @@ from parley.streaming.waits import WaitAlerts, instants, stream_overdue_replies,
 
 DROP = "file_name string, record_no long, record string, arrived_at timestamp"
 MESSAGES = "orderId long, messageSentTime string, senderAppType string"
+COUNTS = "order_id long, t timestamp, courier long, customer long"
 
 
 def _land(spark, folder, name, rows):
@@ -56,13 +57,33 @@ def test_alerts_follow_each_micro_batch(spark, alerts):
 
 
 def test_a_replayed_micro_batch_changes_nothing(spark, alerts):
-    counted = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 0, 12), 1, 0)], "order_id long, t timestamp, courier long, customer long")
+    counted = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 0, 12), 1, 0)], COUNTS)
     alerts.publish(counted, 0)
     once = alerts.changes().collect()
     alerts.publish(counted, 0)
     assert _rows(alerts) == [] and alerts.changes().collect() == once
 
 
+def test_an_empty_micro_batch_changes_nothing(spark, alerts):
+    alerts.publish(spark.createDataFrame([], COUNTS), 0)
+    assert _rows(alerts) == [(1, 2, None)] and alerts.changes().where("batch = 0").count() == 0
+
+
+def test_a_small_micro_batch_does_not_shuffle_what_is_stored(spark, capsys):
+    made, threshold = WaitAlerts(spark, scratch_dir(spark, "alerts")), "spark.sql.autoBroadcastJoinThreshold"
+    made.start_from(spark.range(20_000).selectExpr("id AS orderId", f"'{_at(0)}' AS messageSentTime", "'Customer iOS' AS senderAppType"))
+    made.publish(spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 0, 12), 1, 0)], COUNTS), 0)
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "20k")  # less than the stored counts, more than those of the micro-batch
+    try:
+        capsys.readouterr()
+        made.corrections(0).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert len(joins) == 2 and all("BroadcastHashJoin" in join for join in joins)
+
+
 def test_counts_are_kept_in_no_more_parts_than_asked_for(spark, alerts):
     source, checkpoint = scratch_dir(spark, "landing"), scratch_dir(spark, "ckpt")
     _land(spark, source, "a", [(5, 0, "Customer")])
