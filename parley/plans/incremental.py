@@ -117,6 +117,8 @@ class ReportStore:
         if snapshot is None:
             return newer
         older = self.spark.read.schema(STATE_SCHEMA).parquet(f"{snapshot}/states")
+        if not since:
+            return older
         return older.join(newer.select("source_file").distinct(), "source_file", "left_anti").unionByName(newer)
 
     def report(self) -> DataFrame:

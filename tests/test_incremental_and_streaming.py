@@ -116,6 +116,16 @@ def test_compaction_keeps_the_report_and_what_was_counted(spark, inputs):
     assert same(store.report(), full_report(m, o, landing))
 
 
+def test_a_compacted_store_is_shuffled_once_for_its_report(spark, inputs, capsys):
+    m, o, _ = inputs
+    store = incremental.ReportStore(spark, scratch_dir(spark, "store"))
+    incremental.bootstrap(store, m, o)
+    capsys.readouterr()
+    store.report().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_withdrawn_files_leave_the_report(spark, inputs):
     m, o, landing = inputs
     store = incremental.ReportStore(spark, scratch_dir(spark, "store"))
