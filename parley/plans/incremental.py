@@ -87,9 +87,10 @@ class ReportStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _table(self, name: str) -> DataFrame | None:
+    def _table(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
+            return reader.parquet(f"{self.root}/{name}")
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
@@ -100,25 +101,29 @@ class ReportStore:
         made = self._table("snapshots")
         return None if made is None else f"{self.root}/snapshot/{made.orderBy(F.desc('made_at'), 'name').first()['name']}"
 
+    def _files(self) -> DataFrame:
+        """The states in the folders of drop files."""
+        files = self._table("files", STATE_SCHEMA)
+        return self.spark.createDataFrame([], STATE_SCHEMA) if files is None else files
+
     def _written(self) -> list[str]:
         """Names of all state files in the folders of drop files."""
-        files = self._table("files")
-        return [] if files is None else files.inputFiles()
+        return self._files().inputFiles()
 
     def states(self) -> DataFrame:
         """One row per drop file and order."""
-        snapshot, written = self._snapshot(), self._written()
-        # Spark never reuses the name of a file, so what was written since the snapshot is known by name.
-        copied = {row[0] for row in self.spark.read.parquet(f"{snapshot}/copied").collect()} if snapshot else set()
-        since = [path for path in written if path not in copied]
-        newer = self.spark.createDataFrame([], STATE_SCHEMA)
-        if since:
-            newer = self.spark.read.schema(STATE_SCHEMA).option("basePath", f"{self.root}/files").parquet(*since)
+        snapshot, newer = self._snapshot(), self._files()
         if snapshot is None:
             return newer
         older = self.spark.read.schema(STATE_SCHEMA).parquet(f"{snapshot}/states")
+        # Spark never reuses the name of a file, so what was written since the snapshot is known by name.
+        copied = {row[0] for row in self.spark.read.parquet(f"{snapshot}/copied").collect()}
+        written = newer.inputFiles()
+        since = [path for path in written if path not in copied]
         if not since:
             return older
+        if len(since) < len(written):
+            newer = self.spark.read.schema(STATE_SCHEMA).option("basePath", f"{self.root}/files").parquet(*since)
         return older.join(newer.select("source_file").distinct(), "source_file", "left_anti").unionByName(newer)
 
     def report(self) -> DataFrame:

@@ -126,6 +126,14 @@ def test_a_compacted_store_is_shuffled_once_for_its_report(spark, inputs, capsys
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_stored_files_are_listed_once(spark, inputs, capsys):
+    store = incremental.ReportStore(spark, scratch_dir(spark, "store"))
+    assert store.states().count() == 0 and store.fold(inputs[2])
+    capsys.readouterr()
+    store.states().explain()
+    assert len(store.states().inputFiles()) > 1 and "InMemoryFileIndex(1 paths)" in capsys.readouterr().out
+
+
 def test_withdrawn_files_leave_the_report(spark, inputs):
     m, o, landing = inputs
     store = incremental.ReportStore(spark, scratch_dir(spark, "store"))
